@@ -17,7 +17,7 @@ at most 254 x 254 rows) gives
 cell; the denominator removes it explicitly).  M is built from pairs
 inside each member's own train list, so the cost is sum_u |T(u)|^2 plus
 one row per member and condition, linear in members, where the pairwise
-form costs members squared.  Whether the divisor is 0 is decided exactly:
+form costs members squared.  Scores are rounded to ``SCORE_DECIMALS``.  Whether the divisor is 0 is decided exactly:
 it is positive if and only if u has a train condition with idf > 0 that
 another member also holds in train.
 """
@@ -29,6 +29,11 @@ from pyspark.sql import functions as F
 
 from affinity.sources.tables import NUM_CONDITIONS
 
+SCORE_DECIMALS = 12
+"""Scores are rounded to 12 decimals: far below any threshold step, far above the
+rounding noise of the two summation orders, so a score that is 1 (or a threshold)
+in exact arithmetic compares as such."""
+
 
 def member_profiles(members: DataFrame, cells: DataFrame, weights: DataFrame,
                     norms: DataFrame) -> DataFrame:
@@ -59,9 +64,16 @@ def cooccurrence_weights(profiles: DataFrame, weights: DataFrame) -> DataFrame:
     return mw.where(F.col("w") != 0).select("k", "h", "w").unionByName(diag)
 
 
-def neighborhood_scores(profiles: DataFrame, weights: DataFrame) -> DataFrame:
-    """(eci, hcc_id, is_train, held_out, score) for every member and condition 1..254."""
+def neighborhood_scores(profiles: DataFrame, weights: DataFrame,
+                        score_members: DataFrame | None = None) -> DataFrame:
+    """(eci, hcc_id, is_train, held_out, score) for every member and condition 1..254.
+
+    Neighbours always come from all ``profiles``; ``score_members`` (eci)
+    restricts which members' cells are produced.
+    """
     cw = F.broadcast(cooccurrence_weights(profiles, weights))
+    if score_members is not None:
+        profiles = profiles.join(score_members.select("eci"), "eci", "left_semi")
     idf2 = F.broadcast(weights.select(F.col("hcc_id").alias("k"), (F.col("idf") * F.col("idf")).alias("idf2")))
     terms = (profiles.where(F.col("inv_norm") > 0)
              .select("eci", "inv_norm", F.explode("train_ids").alias("k"))
@@ -85,7 +97,7 @@ def neighborhood_scores(profiles: DataFrame, weights: DataFrame) -> DataFrame:
                inv * F.coalesce(F.col("wsum"), F.lit(0.0)) / denominator)
     is_train = F.array_contains(F.col("train_ids"), F.col("hcc_id"))
     score = F.when(is_train, F.lit(0.0)).otherwise(
-        F.col("base_rate") + (F.lit(1.0) - F.col("base_rate")) * s)
+        F.bround(F.col("base_rate") + (F.lit(1.0) - F.col("base_rate")) * s, SCORE_DECIMALS))
     return cells.select(
         "eci", F.col("hcc_id").cast("int").alias("hcc_id"),
         is_train.alias("is_train"),
