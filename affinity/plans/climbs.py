@@ -555,3 +555,18 @@ def ratings_wide_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = [r.climb_id for r in routes.orderBy("climb_id").collect()]
     wide = pairs.groupBy("user_id").pivot("climb_id", ids).agg(F.first("rating"))
     return wide.fillna(0.0).select("user_id", *[F.col(str(i)) for i in ids])
+
+
+ROUTE_LOG_TO_RATINGS_INGEST_SQL = ROUTE_LOG_TO_RATINGS_SQL
+"""The incremental ingest ends in the same table as the batch conversion."""
+
+DAILY_LOG_COUNTS_SQL = """
+with e as (select distinct on (entry_id) * from route_log order by entry_id),
+s as (select cast(logged_at at time zone 'UTC' as date) as day, entry_id,
+        (user_stars1 is not null and user_id1 is not null)::int + (user_stars2 is not null and user_id2 is not null)::int as n,
+        case when user_stars1 is not null and user_id1 is not null then user_stars1 else 0 end
+        + case when user_stars2 is not null and user_id2 is not null then user_stars2 else 0 end as s
+      from e)
+select day, count(*) as n_entries, sum(n)::bigint as n_ratings, sum(s) / nullif(sum(n), 0) as mean_stars
+from s group by day
+"""

@@ -8,6 +8,8 @@ without such a setting (unit tests, local runs) set it themselves first.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,8 +45,10 @@ def build_session(master: str | None = None, app_name: str = "affinity",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; registers it with the context.
 
-    Raises ``RuntimeError`` when the session names none: a machine-local
-    default would break on a cluster, so none is invented here.
+    On a cluster the folder must be named by ``spark.checkpoint.dir``
+    (``RuntimeError`` otherwise: a machine-local default would break when an
+    executor on another machine reads it).  A local-mode session without
+    the setting runs on one machine, so it gets a fresh scratch folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,8 +56,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not path:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder shared by all executors before running this job")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder shared by all executors before running this job")
+        path = os.path.join(tempfile.mkdtemp(prefix="affinity-local-"), "checkpoints")
+        spark.conf.set(CHECKPOINT_CONF, path)
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
 
