@@ -35,6 +35,11 @@ rounding noise of the two summation orders, so a score that is 1 (or a threshold
 in exact arithmetic compares as such."""
 
 
+def _denoise(x):
+    scale = F.lit(10.0 ** SCORE_DECIMALS)
+    return F.rint(x * scale) / scale
+
+
 def member_profiles(members: DataFrame, cells: DataFrame, weights: DataFrame,
                     norms: DataFrame) -> DataFrame:
     """One row per member: inv_norm, train and held-out id lists, and whether any neighbour exists."""
@@ -53,15 +58,24 @@ def member_profiles(members: DataFrame, cells: DataFrame, weights: DataFrame,
 
 
 def cooccurrence_weights(profiles: DataFrame, weights: DataFrame) -> DataFrame:
-    """(k, h, w) with w = idf(k)^2 M[k, h], plus the diagonal term under h = 0."""
+    """(k, h, w, dk) for every train condition k and every condition h = 1..254.
+
+    w = idf(k)^2 M[k, h] (0 where no member holds both) and
+    dk = idf(k)^2 M[k, k], the k-th term of a member's similarity total
+    before its own share is removed.  At most 254 x 254 rows, fixed by
+    the matrix layout, so the table is always broadcast.
+    """
     weighted = profiles.where(F.col("inv_norm") > 0).select("inv_norm", "train_ids")
     k = weighted.select("inv_norm", "train_ids", F.explode("train_ids").alias("k"))
     kh = k.select("inv_norm", "k", F.explode("train_ids").alias("h"))
     m = kh.groupBy("k", "h").agg(F.sum("inv_norm").alias("m"))
     idf2 = F.broadcast(weights.select(F.col("hcc_id").alias("k"), (F.col("idf") * F.col("idf")).alias("idf2")))
-    mw = m.join(idf2, "k").select("k", "h", (F.col("idf2") * F.col("m")).alias("w"), "idf2")
-    diag = mw.where(F.col("k") == F.col("h")).select("k", F.lit(0).alias("h"), "w")
-    return mw.where(F.col("w") != 0).select("k", "h", "w").unionByName(diag)
+    diag = m.where(F.col("k") == F.col("h")).select("k", F.col("m").alias("mkk"))
+    full = (diag.join(idf2, "k")
+            .select("k", "idf2", (F.col("idf2") * F.col("mkk")).alias("dk"),
+                    F.explode(F.sequence(F.lit(1), F.lit(NUM_CONDITIONS))).alias("h")))
+    return (full.join(m, ["k", "h"], "left")
+            .select("k", "h", (F.col("idf2") * F.coalesce(F.col("m"), F.lit(0.0))).alias("w"), "dk", "idf2"))
 
 
 def neighborhood_scores(profiles: DataFrame, weights: DataFrame,
@@ -69,37 +83,40 @@ def neighborhood_scores(profiles: DataFrame, weights: DataFrame,
     """(eci, hcc_id, is_train, held_out, score) for every member and condition 1..254.
 
     Neighbours always come from all ``profiles``; ``score_members`` (eci)
-    restricts which members' cells are produced.
+    restricts which members' cells are produced.  Each weighted member
+    expands to |T(u)| x 254 rows against the broadcast weight table and
+    is summed per (member, condition); the profiles are partitioned by
+    member, so that sum needs no further shuffle.  Members without any
+    weighted train condition have no neighbours and are expanded directly.
     """
     cw = F.broadcast(cooccurrence_weights(profiles, weights))
     if score_members is not None:
         profiles = profiles.join(score_members.select("eci"), "eci", "left_semi")
-    idf2 = F.broadcast(weights.select(F.col("hcc_id").alias("k"), (F.col("idf") * F.col("idf")).alias("idf2")))
-    terms = (profiles.where(F.col("inv_norm") > 0)
-             .select("eci", "inv_norm", F.explode("train_ids").alias("k"))
-             .join(idf2, "k"))
-    sums = (terms.join(cw, "k").groupBy("eci", "h")
-            .agg(F.sum("w").alias("wsum")))
-    self_terms = terms.groupBy("eci").agg(F.sum("idf2").alias("sq"))
-    grid = profiles.select(
-        "eci", "inv_norm", "shared", "train_ids", "held_ids",
-        F.explode(F.sequence(F.lit(1), F.lit(NUM_CONDITIONS))).alias("hcc_id"))
-    num = sums.where(F.col("h") > 0).select("eci", F.col("h").alias("hcc_id"), "wsum")
-    den_raw = (sums.where(F.col("h") == 0).select("eci", F.col("wsum").alias("dsum"))
-               .join(self_terms, "eci"))
-    base = F.broadcast(weights.select("hcc_id", "base_rate"))
-    cells = (grid.join(num, ["eci", "hcc_id"], "left")
-             .join(den_raw, "eci", "left")
-             .join(base, "hcc_id"))
-    inv = F.col("inv_norm")
-    denominator = inv * (F.col("dsum") - inv * F.col("sq"))
-    s = F.when(F.col("shared") > 0,
-               inv * F.coalesce(F.col("wsum"), F.lit(0.0)) / denominator)
+    profiles = profiles.repartition("eci")
     is_train = F.array_contains(F.col("train_ids"), F.col("hcc_id"))
-    score = F.when(is_train, F.lit(0.0)).otherwise(
-        F.bround(F.col("base_rate") + (F.lit(1.0) - F.col("base_rate")) * s, SCORE_DECIMALS))
-    return cells.select(
-        "eci", F.col("hcc_id").cast("int").alias("hcc_id"),
-        is_train.alias("is_train"),
-        F.array_contains(F.col("held_ids"), F.col("hcc_id")).alias("held_out"),
-        score.alias("score"))
+    is_held = F.array_contains(F.col("held_ids"), F.col("hcc_id"))
+
+    weighted = (profiles.where(F.col("inv_norm") > 0)
+                .select("eci", "inv_norm", "shared", "train_ids", "held_ids", F.explode("train_ids").alias("k"))
+                .join(cw, "k")
+                .withColumnRenamed("h", "hcc_id")
+                .groupBy("eci", "hcc_id")
+                .agg(F.sum("w").alias("wsum"),
+                     F.sum(F.col("dk") - F.col("idf2") * F.col("inv_norm")).alias("dsum"),
+                     F.max("inv_norm").alias("inv_norm"), F.max("shared").alias("shared"),
+                     F.max(is_train).alias("is_train"), F.max(is_held).alias("held_out")))
+    s = F.when(F.col("shared") > 0, F.col("wsum") / F.col("dsum"))
+    base = F.broadcast(weights.select(F.col("hcc_id").cast("int").alias("hcc_id"), "base_rate"))
+    scored = weighted.join(base, "hcc_id").select(
+        "eci", "hcc_id", "is_train", "held_out",
+        F.when(F.col("is_train"), F.lit(0.0)).otherwise(
+            _denoise(F.col("base_rate") + (F.lit(1.0) - F.col("base_rate")) * s)).alias("score"))
+
+    isolated = (profiles.where(F.col("inv_norm") <= 0)
+                .select("eci", "train_ids", "held_ids",
+                        F.explode(F.sequence(F.lit(1), F.lit(NUM_CONDITIONS))).alias("hcc_id"))
+                .select("eci", "hcc_id", is_train.alias("is_train"), is_held.alias("held_out"),
+                        F.when(is_train, F.lit(0.0)).alias("score")))
+    return scored.select("eci", F.col("hcc_id").cast("int").alias("hcc_id"), "is_train", "held_out", "score") \
+        .unionByName(isolated.select("eci", F.col("hcc_id").cast("int").alias("hcc_id"), "is_train", "held_out",
+                                     "score"))

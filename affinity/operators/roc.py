@@ -60,22 +60,29 @@ def rates_at(cells: DataFrame, threshold: float) -> DataFrame:
 
 
 def roc_curve(cells: DataFrame, k_max: int = THRESHOLDS) -> DataFrame:
-    """(hcc_id, k, threshold, tpr, fpr) for every condition 1..254 and k = 1..K."""
+    """(hcc_id, k, threshold, tpr, fpr) for every condition 1..254 and k = 1..K.
+
+    One aggregate gives the (positive, negative) count of every (condition,
+    bucket), bucket 0 holding cells no threshold predicts; one window over
+    the K + 1 rows of each condition then gives both the running count from
+    k = K down and the condition's totals.
+    """
     spark = cells.sparkSession
-    bucketed = cells.select("hcc_id", "positive", "negative",
-                            threshold_bucket(F.col("score"), k_max).alias("k"))
-    hist = bucketed.where(F.col("k") > 0).groupBy("hcc_id", "k").agg(
-        F.count_if(F.col("positive")).alias("tp_k"), F.count_if(F.col("negative")).alias("fp_k"))
-    totals = cells.groupBy("hcc_id").agg(
-        F.count_if(F.col("positive")).alias("positives"), F.count_if(F.col("negative")).alias("negatives"))
+    hist = (cells.select("hcc_id", "positive", "negative", threshold_bucket(F.col("score"), k_max).alias("k"))
+            .groupBy("hcc_id", "k")
+            .agg(F.count_if(F.col("positive")).alias("tp_k"), F.count_if(F.col("negative")).alias("fp_k")))
     grid = (spark.range(1, NUM_CONDITIONS + 1, numPartitions=1)
             .select(F.col("id").cast("int").alias("hcc_id"))
-            .select("hcc_id", F.explode(F.sequence(F.lit(1), F.lit(k_max))).alias("k")))
-    w = Window.partitionBy("hcc_id").orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
+            .select("hcc_id", F.explode(F.sequence(F.lit(0), F.lit(k_max))).alias("k")))
+    per_hcc = Window.partitionBy("hcc_id")
+    down = per_hcc.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    tp_k = F.coalesce(F.col("tp_k"), F.lit(0))
+    fp_k = F.coalesce(F.col("fp_k"), F.lit(0))
     joined = (grid.join(hist, ["hcc_id", "k"], "left")
-              .join(F.broadcast(totals), "hcc_id", "left")
-              .withColumn("tp", F.sum(F.coalesce("tp_k", F.lit(0))).over(w))
-              .withColumn("fp", F.sum(F.coalesce("fp_k", F.lit(0))).over(w)))
+              .select("hcc_id", "k",
+                      F.sum(tp_k).over(down).alias("tp"), F.sum(fp_k).over(down).alias("fp"),
+                      F.sum(tp_k).over(per_hcc).alias("positives"), F.sum(fp_k).over(per_hcc).alias("negatives"))
+              .where(F.col("k") > 0))
     return joined.select(
         "hcc_id", F.col("k").cast("int"),
         (F.col("k").cast("double") / F.lit(float(k_max))).alias("threshold"),

@@ -64,28 +64,32 @@ def member_similarity(cells: DataFrame, weights: DataFrame, norms: DataFrame,
                       task_members: int = PAIR_TASK_MEMBERS) -> DataFrame:
     """All ordered pairs u <> v with sim > 0 (both orders, no self pairs).
 
-    The pairs are the output, so their number is what it is; the join that
-    forms them is salted per condition so that a condition held by a large
-    share of members is spread over ceil(c / task_members) tasks instead of
-    one: the left side gets a salt from a hash of its member, the right
+    The pairs are the output, so their number is what it is; the work to
+    form them is kept to one unordered pass.  Each member's train cells
+    carry its inverse norm, pairs u1 < u2 are formed per condition and
+    summed once, and each sum is emitted in both orders at the end.  The
+    pair join is salted per condition so that a condition held by a large
+    share of members is spread over ceil(c / task_members) tasks instead
+    of one: the left side gets a salt from a hash of its member, the right
     side is repeated once per salt.  Conditions with idf 0 add nothing and
     are left out before the join.
     """
     w = weights.where(F.col("idf") > 0).select(
         "hcc_id", (F.col("idf") * F.col("idf")).alias("w2"),
         F.greatest(F.lit(1), F.ceil(F.col("train_count") / F.lit(task_members))).cast("int").alias("salts"))
-    tc = train_cells(cells).join(F.broadcast(w), "hcc_id")
-    left = tc.select(F.col("eci").alias("u1"), "hcc_id", "w2",
+    tc = (train_cells(cells).join(F.broadcast(w), "hcc_id")
+          .join(norms.select("eci", "inv_norm"), "eci"))
+    left = tc.select(F.col("eci").alias("u1"), "hcc_id", "w2", F.col("inv_norm").alias("i1"),
                      F.pmod(F.xxhash64("eci"), F.col("salts")).cast("int").alias("salt"))
-    right = tc.select(F.col("eci").alias("u2"), "hcc_id",
+    right = tc.select(F.col("eci").alias("u2"), "hcc_id", F.col("inv_norm").alias("i2"),
                       F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
-    dots = (left.join(right, ["hcc_id", "salt"]).where(F.col("u1") != F.col("u2"))
-            .groupBy("u1", "u2").agg(F.sum("w2").alias("dot")))
-    n1 = norms.select(F.col("eci").alias("u1"), F.col("inv_norm").alias("i1"))
-    n2 = norms.select(F.col("eci").alias("u2"), F.col("inv_norm").alias("i2"))
-    return (dots.join(n1, "u1").join(n2, "u2")
-            .select("u1", "u2", (F.col("dot") * F.col("i1") * F.col("i2")).alias("sim"))
-            .where(F.col("sim") > 0))
+    pairs = (left.join(right, ["hcc_id", "salt"]).where(F.col("u1") < F.col("u2"))
+             .groupBy("u1", "u2")
+             .agg(F.sum("w2").alias("dot"), F.max("i1").alias("i1"), F.max("i2").alias("i2")))
+    sims = pairs.select("u1", "u2", (F.col("dot") * F.col("i1") * F.col("i2")).alias("sim")).where(F.col("sim") > 0)
+    both = F.inline(F.array(F.struct(F.col("u1").alias("a"), F.col("u2").alias("b")),
+                            F.struct(F.col("u2").alias("a"), F.col("u1").alias("b"))))
+    return sims.select(both, "sim").select(F.col("a").alias("u1"), F.col("b").alias("u2"), "sim")
 
 
 def next_member_pairs(members: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,8 @@ class MemberContext:
 
     @cached_property
     def cells(self) -> DataFrame:
-        return CN.recorded_cells(self.wide)
+        """Recorded cells; kept (memory, then disk) because every later step reads them."""
+        return CN.recorded_cells(self.wide).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -60,7 +62,9 @@ class MemberContext:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return NB.member_profiles(self.members, self.cells, self.weights, self.norms)
+        """One row per member; kept because scoring reads it in several branches."""
+        return NB.member_profiles(self.members, self.cells, self.weights, self.norms) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
 
     def scores(self, score_members: DataFrame | None = None) -> DataFrame:
         return NB.neighborhood_scores(self.profiles, self.weights, score_members)
