@@ -22,7 +22,7 @@ from affinity.operators import roc as ROC
 from affinity.operators import similarity as SIM
 from affinity.operators.indexing import dense_id_map
 from affinity.plans.outputs import run_folder, write_table
-from affinity.sources.csv import read_csv, write_csv
+from affinity.sources.csv import EXACT_CSV, read_csv
 from affinity.sources.tables import condition_columns, read_table
 
 CLASSIFY_THRESHOLD = 0.5
@@ -368,12 +368,20 @@ def auc_by_condition(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_auc_report(auc_rows: DataFrame, path: str) -> DataFrame:
-    """Write the AUC report as one CSV file: header ',AUC', 'HCC<id>,<auc>' lines in id order, null as empty."""
-    report = auc_rows.select(F.concat(F.lit("HCC"), F.col("hcc_id").cast("string")).alias(""),
-                             F.col("auc").alias("AUC"), "hcc_id")
-    ordered = report.orderBy("hcc_id").drop("hcc_id")
-    write_csv(ordered, path, header=True, single_file=True)
-    return read_csv(auc_rows.sparkSession, path, "item string, auc double", header=True)
+    """Write the AUC report as one CSV file: header ',AUC', then 'HCC<id>,<auc>' in id order, null as empty.
+
+    The header is the first row of the same ordered output (its first field
+    is the empty text), so the file is produced by one bounded 255-row write.
+    """
+    spark = auc_rows.sparkSession
+    header = spark.createDataFrame([(0, "", "AUC")], "ord int, item string, auc string")
+    body = auc_rows.select(F.col("hcc_id").cast("int").alias("ord"),
+                           F.concat(F.lit("HCC"), F.col("hcc_id").cast("string")).alias("item"),
+                           F.col("auc").cast("string").alias("auc"))
+    ordered = header.unionByName(body).orderBy("ord").drop("ord")
+    (ordered.coalesce(1).write.options(**EXACT_CSV).option("emptyValue", "")
+     .option("header", "false").csv(path))
+    return read_csv(spark, path, "item string, auc double", header=True)
 
 
 def auc_report_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -66,11 +66,14 @@ def ingest_ratings(spark: SparkSession, source_dir: str, out_dir: str, pattern:
         if seen:
             done = seen[0] if len(seen) == 1 else seen[0].unionByName(seen[1])
             slots = slots.join(done.distinct(), "entry_id", "left_anti")
-        slots = slots.persist()
-        good, bad = logs.split_userless(slots)
+        # Stage the new slots once so both appends see the same rows, whatever
+        # is written in between (a replayed batch overwrites its own staging).
+        staged_path = f"{out_dir}/_staging/batch={batch_id}"
+        slots.write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        good, bad = logs.split_userless(staged)
         bad.select("entry_id", "slot", "climb_id", "rating").write.mode("append").parquet(quarantine_path)
         good.select("entry_id", "slot", "climb_id", "user_id", "rating").write.mode("append").parquet(ratings_path)
-        slots.unpersist()
 
     stream = read_log_stream(spark, source_dir, pattern, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(write_batch)

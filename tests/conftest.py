@@ -95,7 +95,7 @@ def _close(a, b, places):
         if isinstance(x, float) and isinstance(y, float):
             if abs(x - y) > 10 ** (-places + 1):
                 return False
-        elif hasattr(x, "isoformat") and hasattr(y, "isoformat"):
+        elif hasattr(x, "hour") and hasattr(y, "hour"):
             if x.replace(tzinfo=None) != y.replace(tzinfo=None):
                 return False
         elif x != y:
