@@ -8,6 +8,7 @@ the session's shared output folder) and return what they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,12 +66,15 @@ def route_log_to_ratings(spark: SparkSession, tables_dir: str, out_dir: str | No
     raw = spark.read.parquet(table_path(tables_dir, "route_log"))
     check_schema(raw, "route_log")
     log = _log(spark, tables_dir)
-    slots = logs.entry_slots(log)
-    good, bad = logs.split_userless(slots)
     folder = run_folder(spark, "route_log_to_ratings", out_dir)
+    # The de-duplicated slots feed two tables; keep them for both writes.
+    slots = logs.entry_slots(log).persist(StorageLevel.MEMORY_AND_DISK)
+    good, bad = logs.split_userless(slots)
     write_table(bad.select("entry_id", "slot", "climb_id", "rating"), f"{folder}/quarantine")
+    ratings = write_table(good.select("entry_id", "slot", "climb_id", "user_id", "rating"), f"{folder}/ratings")
+    slots.unpersist()
     write_table(logs.first_logged(log).drop("first_entry_id"), f"{folder}/catalog")
-    return write_table(good.select("entry_id", "slot", "climb_id", "user_id", "rating"), f"{folder}/ratings")
+    return ratings
 
 
 ROUTE_LOG_TO_RATINGS_SQL = """
