@@ -16,6 +16,7 @@ from affinity.functions.text import ascii_only, display_title
 from affinity.operators import logs, ratings as R, recommend
 from affinity.plans.outputs import run_folder, write_table
 from affinity.sources.csv import read_csv, write_csv
+from affinity.session import checkpoint_dir
 from affinity.sources.tables import check_schema, read_table, table_path
 
 FOCUS_USER = 200000003
@@ -119,24 +120,32 @@ from c join f using (climb_id) where n_names > 1 or n_grades > 1
 def catalog_upsert_from_log(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Add climbs first seen in the log to the catalogue; catalogue rows stay untouched.
 
-    The target table starts as the catalogue (source 'catalog').  Each run
-    adds the log climbs it lacks (source 'log') with the name and grade of
-    their lowest entry_id; a log row that was added before is replaced only
-    when an entry with a smaller entry_id shows up, so several partial runs
-    end in the table one full run gives.  The merge is computed, cut from
-    its inputs with a reliable checkpoint, then written over the target.
+    The target table (``target``, or a fresh folder of this run) starts as
+    the catalogue.  See :func:`upsert_catalog` for the merge rule.
     """
-    from affinity.session import checkpoint_dir
-    checkpoint_dir(spark)
     folder = target.rstrip("/") if target else run_folder(spark, "catalog_upsert", None) + "/catalog"
-    fs_exists = _path_exists(spark, folder)
-    if fs_exists:
+    log = _log(spark, tables_dir, ["entry_id", "climb_id", "climb_name", "climb_grade"])
+    return upsert_catalog(spark, folder, _catalog(spark, tables_dir), log)
+
+
+def upsert_catalog(spark: SparkSession, folder: str, catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """Merge the climbs of ``log`` into the catalogue table at ``folder`` and return it.
+
+    Rows from the catalogue (source 'catalog') are never changed.  Each
+    climb only the log knows is added (source 'log') with the name and grade
+    of its lowest entry_id; a row added earlier is replaced only when a
+    smaller entry_id of that climb arrives, so merging the log in several
+    batches ends in the table one merge of the whole log gives, and merging
+    the same log again changes nothing.  The merged table is cut from its
+    inputs with a reliable checkpoint and then written over the folder.
+    """
+    checkpoint_dir(spark)
+    if _path_exists(spark, folder):
         current = spark.read.parquet(folder)
     else:
-        current = _catalog(spark, tables_dir).select(
+        current = catalog.select(
             "climb_id", "climb_name", "climb_grade", F.lit("catalog").alias("source"),
             F.lit(None).cast("bigint").alias("first_entry_id"))
-    log = _log(spark, tables_dir, ["entry_id", "climb_id", "climb_name", "climb_grade"])
     candidates = logs.first_logged(log).select(
         "climb_id", "climb_name", "climb_grade", F.lit("log").alias("source"), "first_entry_id")
     kept_catalog = current.where(F.col("source") == "catalog")

@@ -22,8 +22,8 @@ from affinity.operators import roc as ROC
 from affinity.operators import similarity as SIM
 from affinity.operators.indexing import dense_id_map
 from affinity.plans.outputs import run_folder, write_table
-from affinity.sources.csv import EXACT_CSV, read_csv
-from affinity.sources.tables import condition_columns, read_table
+from affinity.sources.csv import EXACT_CSV, read_csv, write_csv
+from affinity.sources.tables import NUM_CONDITIONS, condition_columns, read_table
 
 CLASSIFY_THRESHOLD = 0.5
 
@@ -430,3 +430,28 @@ select a.hcc_id, l.hcc_title as title, a.auc from aucs a left join condition_lab
 AUC_REPORT_CSV_SQL = f"with {_ROC_SQL} select 'HCC' || hcc_id as item, auc from aucs"
 
 CF_AUC_JOB_SQL = AUC_REPORT_CSV_SQL
+
+
+def score_matrix_wide(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the neighbourhood scores and the held-out cells as wide member x condition matrices.
+
+    Writes two CSV files with a header (``ECI,HCC1,...,HCC254``): the score
+    matrix (an undefined score is an empty field) and the held-out matrix
+    (1 for a held-out cell, 0 otherwise), the layout of the wide input.
+    The pivot has exactly the 254 known condition columns, so its width
+    does not depend on the data; rows are grouped by member.  Returns the
+    score matrix as written.
+    """
+    ctx = MemberContext(spark, tables_dir)
+    scores = ctx.scores()
+    ids = list(range(1, NUM_CONDITIONS + 1))
+    folder = run_folder(spark, "score_matrix_wide", out_dir)
+
+    def wide(value):
+        pivoted = scores.groupBy("eci").pivot("hcc_id", ids).agg(F.first(value))
+        return pivoted.select(F.col("eci").alias("ECI"), *[F.col(str(i)).alias(f"HCC{i}") for i in ids])
+
+    write_csv(wide(F.col("held_out").cast("int")), f"{folder}/test_wide", header=True)
+    write_csv(wide(F.col("score")), f"{folder}/scores_wide", header=True)
+    schema = "ECI bigint, " + ", ".join(f"HCC{i} double" for i in ids)
+    return read_csv(spark, f"{folder}/scores_wide", schema, header=True)

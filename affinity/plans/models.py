@@ -72,10 +72,7 @@ def explicit_als_training_job(spark: SparkSession, tables_dir: str, out_dir: str
     """
     train, validation, test, points, results, best, model = _explicit_grid(spark, tables_dir)
     folder = run_folder(spark, "explicit_als_training_job", out_dir)
-    sizes = spark.createDataFrame([(s, df.count()) for s, df in
-                                   (("train", train), ("validation", validation), ("test", test))],
-                                  "split string, n bigint")
-    write_table(sizes, f"{folder}/split_sizes")
+    write_table(R.split_sizes(R.three_way(_rated(spark, tables_dir))), f"{folder}/split_sizes")
     write_table(FX.factor_table(model, "user"), f"{folder}/user_factors")
     write_table(FX.factor_table(model, "item"), f"{folder}/climb_factors")
     write_table(_top_for_user(spark, tables_dir, model, user_id), f"{folder}/top_for_user")
