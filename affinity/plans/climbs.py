@@ -513,7 +513,8 @@ def popularity_top_n_unseen(spark: SparkSession, tables_dir: str, n: int = TOP_N
 
 POPULARITY_TOP_N_UNSEEN_SQL = """
 with r as (select * from climb_ratings where rating is not null),
-s as (select climb_id, avg(rating) as score from r where climb_id in (select climb_id from route_catalog)
+s as (select climb_id, sum(rating::decimal(38,10))::double / count(*) as score from r
+      where climb_id in (select climb_id from route_catalog)
       group by climb_id),
 u as (select distinct user_id from r),
 c as (select u.user_id, s.climb_id, s.score from u cross join s
@@ -540,7 +541,8 @@ def top_n_for_user_titles(spark: SparkSession, tables_dir: str, user_id: int = F
 
 TOP_N_FOR_USER_TITLES_SQL = """
 with r as (select * from climb_ratings where rating is not null),
-s as (select climb_id, avg(rating) as score from r where climb_id in (select climb_id from route_catalog)
+s as (select climb_id, sum(rating::decimal(38,10))::double / count(*) as score from r
+      where climb_id in (select climb_id from route_catalog)
       group by climb_id),
 c as (select * from s where climb_id not in (select climb_id from r where user_id = 200000003)
       and exists (select 1 from r where user_id = 200000003)),
