@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 
 from affinity.sources.tables import NUM_CONDITIONS
 
+CELLS_PER_TASK = 2_000_000
+"""Expanded (member, condition) rows one scoring task produces."""
+
 SCORE_DECIMALS = 12
 """Scores are rounded to 12 decimals: far below any threshold step, far above the
 rounding noise of the two summation orders, so a score that is 1 (or a threshold)
@@ -92,7 +95,12 @@ def neighborhood_scores(profiles: DataFrame, weights: DataFrame,
     cw = F.broadcast(cooccurrence_weights(profiles, weights))
     if score_members is not None:
         profiles = profiles.join(score_members.select("eci"), "eci", "left_semi")
-    profiles = profiles.repartition("eci")
+    # Each profile row expands to |T(u)| x 254 rows: size the tasks by that output,
+    # not by the small profile input that partition coalescing would go by.
+    spark = profiles.sparkSession
+    n_out = profiles.agg(F.sum(F.greatest(F.size("train_ids"), F.lit(1)))).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, -(-n_out * NUM_CONDITIONS // CELLS_PER_TASK))
+    profiles = profiles.repartition(n_tasks, "eci")
     is_train = F.array_contains(F.col("train_ids"), F.col("hcc_id"))
     is_held = F.array_contains(F.col("held_ids"), F.col("hcc_id"))
 

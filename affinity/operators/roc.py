@@ -71,7 +71,9 @@ def roc_curve(cells: DataFrame, k_max: int = THRESHOLDS) -> DataFrame:
     hist = (cells.select("hcc_id", "positive", "negative", threshold_bucket(F.col("score"), k_max).alias("k"))
             .groupBy("hcc_id", "k")
             .agg(F.count_if(F.col("positive")).alias("tp_k"), F.count_if(F.col("negative")).alias("fp_k")))
-    grid = (spark.range(1, NUM_CONDITIONS + 1, numPartitions=1)
+    # 254 x (K + 1) rows from 254 seeds: spread the seeds so the expansion runs in parallel.
+    seeds = min(NUM_CONDITIONS, spark.sparkContext.defaultParallelism * 2)
+    grid = (spark.range(1, NUM_CONDITIONS + 1, numPartitions=seeds)
             .select(F.col("id").cast("int").alias("hcc_id"))
             .select("hcc_id", F.explode(F.sequence(F.lit(0), F.lit(k_max))).alias("k")))
     per_hcc = Window.partitionBy("hcc_id")

@@ -34,6 +34,19 @@ class MemberContext:
 
     spark: SparkSession
     tables_dir: str
+    cache: bool = False
+    """Keep the shared inputs while a job that materialises its result runs; such
+    jobs call :meth:`release` when done.  Lazy results leave caching to the caller."""
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if self.cache:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self.__dict__.setdefault("_kept", []).append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self.__dict__.pop("_kept", []):
+            df.unpersist()
 
     @cached_property
     def wide(self) -> DataFrame:
@@ -49,8 +62,8 @@ class MemberContext:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """Recorded cells; kept (memory, then disk) because every later step reads them."""
-        return CN.recorded_cells(self.wide).persist(StorageLevel.MEMORY_AND_DISK)
+        """Recorded cells; with ``cache`` kept (memory, then disk) because every later step reads them."""
+        return self._keep(CN.recorded_cells(self.wide))
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -63,13 +76,36 @@ class MemberContext:
     @cached_property
     def profiles(self) -> DataFrame:
         """One row per member; kept because scoring reads it in several branches."""
-        return NB.member_profiles(self.members, self.cells, self.weights, self.norms) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return self._keep(NB.member_profiles(self.members, self.cells, self.weights, self.norms))
 
     def scores(self, score_members: DataFrame | None = None) -> DataFrame:
         return NB.neighborhood_scores(self.profiles, self.weights, score_members)
 
 
+_SHARED: dict[tuple[int, str], MemberContext] = {}
+
+
+def shared_context(spark: SparkSession, tables_dir: str) -> MemberContext:
+    """One cached context per session and tables folder, reused by the jobs that return lazy results.
+
+    The cached inputs (recorded cells, one profile row per member) are small
+    next to the scores built from them and are read by every scoring query,
+    so they are kept once instead of being recomputed or cached per call.
+    :func:`release_shared` drops them.
+    """
+    key = (id(spark), tables_dir)
+    ctx = _SHARED.get(key)
+    if ctx is None:
+        ctx = _SHARED[key] = MemberContext(spark, tables_dir, cache=True)
+    return ctx
+
+
+def release_shared() -> None:
+    """Unpersist every shared context's cached inputs."""
+    while _SHARED:
+        _SHARED.popitem()[1].release()
+
+
 def _labels(spark, d):
     return read_table(spark, d, "condition_labels")
 
@@ -78,7 +114,7 @@ def _labels(spark, d):
 
 def member_conditions_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per member and recorded condition of the wide matrix."""
-    return CN.wide_to_long(MemberContext(spark, tables_dir).wide)
+    return CN.wide_to_long(shared_context(spark, tables_dir).wide)
 
 
 _CELLS_SQL = """
@@ -96,7 +132,7 @@ MEMBER_CONDITIONS_TO_LONG_SQL = f"with {_CELLS_SQL} select eci, hcc_id from cell
 
 def member_flag_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recorded cells with held_out = (digit 0 of the MD5 of '123123:eci:hcc_id')."""
-    return MemberContext(spark, tables_dir).cells
+    return shared_context(spark, tables_dir).cells
 
 
 MEMBER_FLAG_HOLDOUT_SQL = f"with {_CELLS_SQL} select eci, hcc_id, held_out from hcells"
@@ -114,7 +150,7 @@ CONDITION_TITLES_SQL = "select hcc_id, 'HCC' || hcc_id as item, hcc_title as tit
 
 def condition_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How common each condition is, how often unknown, and its title."""
-    return CN.prevalence(MemberContext(spark, tables_dir).wide, _labels(spark, tables_dir))
+    return CN.prevalence(shared_context(spark, tables_dir).wide, _labels(spark, tables_dir))
 
 
 CONDITION_PREVALENCE_SQL = """
@@ -131,7 +167,7 @@ from u left join condition_labels l on l.hcc_id = u.hcc_id group by u.hcc_id, l.
 
 def condition_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members holding each ordered pair of different conditions, and the pair's cosine."""
-    return CN.cooccurrence(MemberContext(spark, tables_dir).wide)
+    return CN.cooccurrence(shared_context(spark, tables_dir).wide)
 
 
 CONDITION_COOCCURRENCE_SQL = f"""
@@ -210,7 +246,7 @@ select eci, cast(row_number() over (order by eci) - 1 as integer) as dense_id fr
 
 def condition_inverse_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per condition: train count, all count, base rate and inverse-frequency weight over all members."""
-    return MemberContext(spark, tables_dir).weights
+    return shared_context(spark, tables_dir).weights
 
 
 _WEIGHTS_SQL = f"""{_CELLS_SQL},
@@ -231,7 +267,7 @@ CONDITION_INVERSE_FREQUENCY_SQL = f"with {_WEIGHTS_SQL} select * from weights"
 
 def member_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per member the inverse-frequency weighted length of their train conditions (0 when none)."""
-    return MemberContext(spark, tables_dir).norms
+    return shared_context(spark, tables_dir).norms
 
 
 MEMBER_NORMS_SQL = f"with {_WEIGHTS_SQL} select eci, sq_norm, inv_norm from norms2"
@@ -239,7 +275,7 @@ MEMBER_NORMS_SQL = f"with {_WEIGHTS_SQL} select eci, sq_norm, inv_norm from norm
 
 def member_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverse-frequency cosine similarity of all ordered member pairs sharing a weighted train condition."""
-    ctx = MemberContext(spark, tables_dir)
+    ctx = shared_context(spark, tables_dir)
     return SIM.member_similarity(ctx.cells, ctx.weights, ctx.norms)
 
 
@@ -255,7 +291,7 @@ MEMBER_SIMILARITY_SQL = f"with {_SIM_SQL} select u1, u2, sim from sim where sim
 
 def similarity_for_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Similarity of each member with the member of the next larger id; null when a norm is 0."""
-    ctx = MemberContext(spark, tables_dir)
+    ctx = shared_context(spark, tables_dir)
     pairs = SIM.next_member_pairs(ctx.members)
     return SIM.similarity_for_pairs(pairs, ctx.cells, ctx.weights, ctx.norms)
 
@@ -274,7 +310,7 @@ where p.u2 is not null
 
 def neighborhood_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Propensity score of every member x condition cell (train cells 0, isolated members null)."""
-    return MemberContext(spark, tables_dir).scores().select("eci", "hcc_id", "score")
+    return shared_context(spark, tables_dir).scores().select("eci", "hcc_id", "score")
 
 
 _SCORES_SQL = f"""{_SIM_SQL},
@@ -306,7 +342,7 @@ def _score_table(scores: DataFrame) -> DataFrame:
 
 def member_condition_scores_one(spark: SparkSession, tables_dir: str, member: int | None = None) -> DataFrame:
     """All 254 scored cells of one member (default: the smallest member id), neighbours from everyone."""
-    ctx = MemberContext(spark, tables_dir)
+    ctx = shared_context(spark, tables_dir)
     if member is None:
         member = ctx.members.agg(F.min("eci")).first()[0]
     one = ctx.members.where(F.col("eci") == F.lit(member))
@@ -321,10 +357,12 @@ where eci = (select min(eci) from member_conditions)
 
 def neighborhood_scoring_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every cell after holding out a tenth of the flags; writes ``scores`` and ``held_out`` tables."""
-    ctx = MemberContext(spark, tables_dir)
+    ctx = MemberContext(spark, tables_dir, cache=True)
     folder = run_folder(spark, "neighborhood_scoring_job", out_dir)
     write_table(ctx.cells.where(F.col("held_out")).select("eci", "hcc_id"), f"{folder}/held_out")
-    return write_table(_score_table(ctx.scores()), f"{folder}/scores")
+    scores = write_table(_score_table(ctx.scores()), f"{folder}/scores")
+    ctx.release()
+    return scores
 
 
 NEIGHBORHOOD_SCORING_JOB_SQL = f"""with {_SCORES_SQL}
@@ -336,7 +374,7 @@ select eci, hcc_id, cast(recorded as integer) as flag, held_out, score from scor
 
 def classify_at_threshold(spark: SparkSession, tables_dir: str, p: float = CLASSIFY_THRESHOLD) -> DataFrame:
     """Per condition: held-out positives, negatives, true and false positives and rates at score >= p."""
-    cells = ROC.evaluation_cells(MemberContext(spark, tables_dir).scores())
+    cells = ROC.evaluation_cells(shared_context(spark, tables_dir).scores())
     return ROC.rates_at(cells, p)
 
 
@@ -350,12 +388,12 @@ select hcc_id, positives, negatives, tp, fp, tp / nullif(positives, 0) as tpr, f
 
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per condition the (tpr, fpr) of the scores at thresholds k / 10000, k = 1..10000."""
-    cells = ROC.evaluation_cells(MemberContext(spark, tables_dir).scores())
+    cells = ROC.evaluation_cells(shared_context(spark, tables_dir).scores())
     return ROC.roc_curve(cells)
 
 
 def _auc_rows(spark, tables_dir) -> DataFrame:
-    cells = ROC.evaluation_cells(MemberContext(spark, tables_dir).scores())
+    cells = ROC.evaluation_cells(shared_context(spark, tables_dir).scores())
     return ROC.auc(ROC.roc_curve(cells))
 
 
@@ -442,8 +480,8 @@ def score_matrix_wide(spark: SparkSession, tables_dir: str, out_dir: str | None
     does not depend on the data; rows are grouped by member.  Returns the
     score matrix as written.
     """
-    ctx = MemberContext(spark, tables_dir)
-    scores = ctx.scores()
+    ctx = MemberContext(spark, tables_dir, cache=True)
+    scores = ctx.scores().persist(StorageLevel.MEMORY_AND_DISK)
     ids = list(range(1, NUM_CONDITIONS + 1))
     folder = run_folder(spark, "score_matrix_wide", out_dir)
 
@@ -453,5 +491,7 @@ def score_matrix_wide(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     write_csv(wide(F.col("held_out").cast("int")), f"{folder}/test_wide", header=True)
     write_csv(wide(F.col("score")), f"{folder}/scores_wide", header=True)
+    scores.unpersist()
+    ctx.release()
     schema = "ECI bigint, " + ", ".join(f"HCC{i} double" for i in ids)
     return read_csv(spark, f"{folder}/scores_wide", schema, header=True)
