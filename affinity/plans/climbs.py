@@ -12,7 +12,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.functions.text import ascii_only, display_title
 from affinity.operators import logs, ratings as R, recommend
 from affinity.plans.outputs import run_folder, write_table
 from affinity.sources.csv import read_csv, write_csv

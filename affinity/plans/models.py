@@ -9,7 +9,7 @@ point reads them again; they are released before the job returns.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.hashing import split_digit, three_way_split
@@ -17,6 +17,7 @@ from affinity.functions.text import ascii_only, display_title
 from affinity.operators import factors as FX
 from affinity.operators import ratings as R
 from affinity.operators.indexing import dense_id_map
+from affinity.operators.recommend import top_n_for_one
 from affinity.plans.climbs import FOCUS_USER, TOP_N
 from affinity.plans.outputs import run_folder, write_table
 from affinity.session import checkpoint_dir
@@ -91,7 +92,6 @@ def _top_for_user(spark, tables_dir, model, user_id, n=TOP_N):
              .select(F.lit(user_id).alias("user_id"), "climb_id"))
     scored = FX.predict(model, FX.als_input(cands.withColumn("r", F.lit(0.0)), "user_id", "climb_id", "r"))
     top = _back(scored).select("climb_id", "prediction")
-    from affinity.operators.recommend import top_n_for_one
     ranked = top_n_for_one(top, rated, n, score_col="prediction")
     titles = catalog.select("climb_id", ascii_only(display_title("climb_name", "climb_grade")).alias("ascii_title"))
     return ranked.join(titles, "climb_id").select("rank", "climb_id", "prediction", "ascii_title")
@@ -250,7 +250,6 @@ def implicit_condition_propensity(spark: SparkSession, tables_dir: str, n: int =
     recorded = rows.where(F.col("flag") == 1).select("eci", "hcc_id").distinct()
     open_cells = cands.join(recorded, ["eci", "hcc_id"], "left_anti").withColumn("flag", F.lit(0.0))
     scored = _implicit_predictions(model, rows, open_cells)
-    from pyspark.sql import Window
     w = Window.partitionBy("eci").orderBy(F.col("prediction").desc(), F.col("hcc_id").asc())
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("eci", F.col("rank").cast("int"), "hcc_id", F.col("prediction").alias("propensity")))

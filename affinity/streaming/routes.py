@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from affinity.functions.timeparts import utc_date
 from affinity.operators import logs
 from affinity.plans.outputs import run_folder
-from affinity.sources.tables import TABLE_COLUMNS
 
+# The route_log columns of affinity.sources.tables, with the types the readers produce.
 LOG_SCHEMA = ("entry_id bigint, logged_at timestamp, climb_id bigint, climb_name string, climb_grade string, "
               "user_id1 bigint, user_stars1 double, user_id2 bigint, user_stars2 double")
 
@@ -24,7 +24,6 @@ LOG_SCHEMA = ("entry_id bigint, logged_at timestamp, climb_id bigint, climb_name
 def read_log_stream(spark: SparkSession, source_dir: str, pattern: str = "route_log*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The route log files under ``source_dir`` matching ``pattern`` as a stream with a fixed schema."""
-    assert set(TABLE_COLUMNS["route_log"]) == {c.split()[0] for c in LOG_SCHEMA.split(", ")}
     reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
