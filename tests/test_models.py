@@ -93,3 +93,41 @@ def test_weighted_lambda_user_factors_solve_normal_equations(spark, sf001):
         assert np.allclose(x, users[u], atol=1e-3, rtol=1e-3)
         checked += 1
     assert checked > 10
+
+
+def test_all_climber_recommendations_equal_brute_force(spark, sf001):
+    """The tiered top-n equals scoring every unrated catalogue route of every climber with the model."""
+    model = M._all_ratings_model(spark, sf001)
+    rated = FX.als_input(M._rated(spark, sf001), "user_id", "climb_id", "rating").select("user", "item").distinct()
+    catalog = spark.read.parquet(f"{sf001}/route_catalog.parquet").select(F.col("climb_id").cast("int").alias("item"))
+    allowed = model.itemFactors.select(F.col("id").alias("item")).join(catalog, "item", "left_semi")
+    n_disallowed = model.itemFactors.count() - allowed.count()
+    users = rated.select("user").distinct()
+    got = {(r.user, r.rank): r.item for r in FX.recommend_unseen(model, users, rated, allowed, 20, n_disallowed).collect()}
+    uf = {r.id: np.array(r.features, dtype=np.float32) for r in model.userFactors.collect()}
+    itf = {r.item: None for r in allowed.collect()}
+    vecs = {r.id: np.array(r.features, dtype=np.float32) for r in model.itemFactors.collect() if r.id in itf}
+    seen = {}
+    for r in rated.collect():
+        seen.setdefault(r.user, set()).add(r.item)
+    mismatches = 0
+    for u, x in uf.items():
+        scores = sorted(((-float(np.dot(x, v)), i) for i, v in vecs.items() if i not in seen.get(u, ())))
+        want = [i for _, i in scores[:20]]
+        have = [got.get((u, k)) for k in range(1, len(want) + 1)]
+        if have != want:
+            # float32 dot products may order near-equal scores differently; allow only such swaps
+            pred = {i: -s for s, i in scores}
+            assert sorted(pred[i] for i in have if i is not None) == pytest.approx(sorted(pred[i] for i in want), abs=1e-5)
+            mismatches += 1
+    assert mismatches <= len(uf) // 50
+
+
+def test_propensity_never_lists_recorded_conditions(spark, sf001):
+    out = M.implicit_condition_propensity(spark, sf001)
+    flags = spark.read.parquet(f"{sf001}/member_flags.parquet")
+    recorded = flags.where("flag = 1").select("eci", "hcc_id")
+    assert out.join(recorded, ["eci", "hcc_id"]).count() == 0
+    assert out.where("hcc_id < 1 or hcc_id > 254").count() == 0
+    ranks = out.groupBy("eci").agg(F.max("rank").alias("m"), F.count(F.lit(1)).alias("n"))
+    assert ranks.where("m <> n or n > 5").count() == 0
