@@ -138,7 +138,9 @@ def hourly_ratings(spark: SparkSession, source_dir: str, out_dir: str, lateness:
     than the watermark when they arrive are dropped (the allowance is the
     trade of completeness for bounded state), copies are removed within the
     watermark, and a closed hour is appended once and never revised.  Hours
-    still within the allowance at the end of the input stay open.
+    still within the allowance at the end of the input stay open.  As in
+    every Spark query with more than one stateful step, a batch judges
+    lateness by the watermark the previous batch ended with.
     """
     stream = read_log_stream(spark, source_dir, pattern, max_files_per_trigger)
     entries = stream.withWatermark("logged_at", lateness).dropDuplicatesWithinWatermark(["entry_id"])

@@ -118,3 +118,37 @@ def test_hourly_stream_closes_hours(spark, scratch, sf001):
     assert hourly and all(r.n_ratings > 0 for r in hourly)
     keys = [r.hour_start for r in hourly]
     assert len(keys) == len(set(keys)), "a closed hour is written once"
+
+
+def test_hourly_stream_drops_rows_behind_the_watermark(spark, scratch):
+    import datetime as dt
+    src = tempfile.mkdtemp(dir=scratch)
+    out = tempfile.mkdtemp(dir=scratch)
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def rows(entries):
+        return pa.table({
+            "entry_id": pa.array([e for e, _ in entries], pa.int64()),
+            "logged_at": pa.array([t0 + dt.timedelta(hours=h) for _, h in entries], pa.timestamp("us", tz="UTC")),
+            "climb_id": pa.array([1] * len(entries), pa.int64()),
+            "climb_name": pa.array(["r"] * len(entries)),
+            "climb_grade": pa.array([None] * len(entries), pa.string()),
+            "user_id1": pa.array([7] * len(entries), pa.int64()),
+            "user_stars1": pa.array([3.0] * len(entries)),
+            "user_id2": pa.array([None] * len(entries), pa.int64()),
+            "user_stars2": pa.array([None] * len(entries), pa.float64()),
+        })
+
+    # Made-up arrivals: hours 0..9, a quiet batch, then a row for hour 1 (far behind the
+    # watermark) with one for hour 8 (within the two-hour allowance), then hour 20.
+    # Spark judges lateness by the watermark the previous batch ended with.
+    batches = [rows([(i, i + 0.5) for i in range(10)]), rows([(99, 9.7)]),
+               rows([(100, 1.5), (101, 8.5)]), rows([(102, 20.5)])]
+    for i, b in enumerate(batches):
+        pq.write_table(b, f"{src}/route_log_{i}.parquet")
+        os.utime(f"{src}/route_log_{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    got = {r.hour_start.hour: r.n_ratings
+           for r in routes.hourly_ratings(spark, src, out, lateness="2 hours", max_files_per_trigger=1).collect()}
+    assert got[1] == 1, "the late row for hour 1 arrived after its hour closed and is dropped"
+    assert got[8] == 2, "the row for hour 8 arrived within the allowance and counts"
+    assert 20 not in got, "the newest hour is still open"
