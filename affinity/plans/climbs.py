@@ -9,9 +9,10 @@ the session's shared output folder) and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from affinity.functions.timeparts import utc_year
 from affinity.operators import logs, ratings as R, recommend
 from affinity.plans.outputs import run_folder, write_table
 from affinity.sources.csv import read_csv, write_csv
@@ -584,3 +585,35 @@ s as (select cast(logged_at at time zone 'UTC' as date) as day, entry_id,
 select day, count(*) as n_entries, sum(n)::bigint as n_ratings, sum(s) / nullif(sum(n), 0) as mean_stars
 from s group by day
 """
+
+
+def rating_drift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route and UTC year of the log: ratings given, their mean, and the change from the route's previous rated year.
+
+    Entries count once (copies removed); a rating is a slot with stars and a
+    user.  The change is null for a route's first rated year.
+    """
+    log = _log(spark, tables_dir, ["entry_id", "logged_at", "climb_id", "user_id1", "user_stars1",
+                                    "user_id2", "user_stars2"])
+    entries = logs.distinct_entries(log).withColumn("year", utc_year("logged_at"))
+    slots = logs.slot_rows(entries, ["year"]).where(F.col("rating").isNotNull() & F.col("user_id").isNotNull())
+    yearly = slots.groupBy("climb_id", "year").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        (F.sum(F.col("rating").cast("decimal(38,10)")).cast("double") / F.count(F.lit(1))).alias("mean_rating"))
+    w = Window.partitionBy("climb_id").orderBy("year")
+    return yearly.select("climb_id", "year", "n_ratings", "mean_rating",
+                         (F.col("mean_rating") - F.lag("mean_rating").over(w)).alias("change"))
+
+
+RATING_DRIFT_BY_YEAR_SQL = """
+with e as (select distinct on (entry_id) * from route_log order by entry_id),
+s as (select climb_id, cast(year(logged_at at time zone 'UTC') as integer) as year, user_stars1 as r from e
+      where user_stars1 is not null and user_id1 is not null
+      union all
+      select climb_id, cast(year(logged_at at time zone 'UTC') as integer), user_stars2 from e
+      where user_stars2 is not null and user_id2 is not null),
+y as (select climb_id, year, count(*) as n_ratings, sum(r::decimal(38,10))::double / count(*) as mean_rating
+      from s group by climb_id, year)
+select climb_id, year, n_ratings, mean_rating,
+       mean_rating - lag(mean_rating) over (partition by climb_id order by year) as change from y
+"""

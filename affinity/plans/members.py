@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.hashing import split_digit, three_way_split
@@ -495,3 +495,30 @@ def score_matrix_wide(spark: SparkSession, tables_dir: str, out_dir: str | None
     ctx.release()
     schema = "ECI bigint, " + ", ".join(f"HCC{i} double" for i in ids)
     return read_csv(spark, f"{folder}/scores_wide", schema, header=True)
+
+
+NEIGHBOURS_K = 10
+
+
+def member_neighbours_top_k(spark: SparkSession, tables_dir: str, k: int = NEIGHBOURS_K) -> DataFrame:
+    """Each member's k most similar members (ties by smaller eci), the neighbours behind their scores.
+
+    The rank filter is planned as a group limit on both sides of the
+    shuffle, so each task forwards at most k rows per member however many
+    neighbours a member has.  Ranking uses the similarity to 12 decimals.
+    """
+    ctx = shared_context(spark, tables_dir)
+    pairs = SIM.member_similarity(ctx.cells, ctx.weights, ctx.norms)
+    # Equal similarities reached by different summation orders differ in the last bits;
+    # rank on 12 decimals so such ties fall to the smaller eci.
+    key = F.rint(F.col("sim") * F.lit(1e12))
+    w = Window.partitionBy("u1").orderBy(key.desc(), F.col("u2").asc())
+    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select(F.col("u1").alias("eci"), F.col("rank").cast("int"), F.col("u2").alias("neighbour"), "sim"))
+
+
+MEMBER_NEIGHBOURS_TOP_K_SQL = f"""with {_SIM_SQL},
+r as (select u1, u2, sim, row_number() over (partition by u1 order by round(sim, 12) desc, u2) as rank
+      from sim where sim > 0)
+select u1 as eci, cast(rank as integer) as rank, u2 as neighbour, sim from r where rank <= 10
+"""

@@ -41,3 +41,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf01, job, sql):
     assert_same_rows(job(spark, sf01), sql, sf01)
+
+
+def test_rating_drift(spark, sf01):
+    assert_same_rows(C.rating_drift_by_year(spark, sf01), C.RATING_DRIFT_BY_YEAR_SQL, sf01)

@@ -35,3 +35,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
+
+
+def test_neighbours_top_k(spark, sf001):
+    assert_same_rows(M.member_neighbours_top_k(spark, sf001), M.MEMBER_NEIGHBOURS_TOP_K_SQL, sf001)

@@ -23,3 +23,9 @@ def test_catalog_scan_is_pruned(spark, sf001):
 def test_scoring_forms_no_member_pairs(spark, sf001):
     plan = _plan(members.neighborhood_scores(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_top_k_is_limited_before_the_shuffle(spark, sf001):
+    df = members.member_neighbours_top_k(spark, sf001)
+    df.collect()
+    assert "WindowGroupLimit" in _plan(df)
