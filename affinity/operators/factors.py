@@ -23,6 +23,10 @@ SEED = 123123
 
 INT_MAX = 2**31 - 1
 
+TIER_GROWTH = 2
+"""Ratio between the list lengths of consecutive recommendation groups.  Scoring cost
+grows with the list length, so tight groups (more, cheaper calls) win over few wide ones."""
+
 
 def int_id(col: str) -> Column:
     """``col`` as INT, failing the job on an id outside the 32-bit range instead of wrapping it."""
@@ -131,7 +135,8 @@ def recommend_unseen(model: ALSModel, users: DataFrame, seen: DataFrame, allowed
     each has seen, ``allowed`` (item) the items that may be recommended and
     ``n_disallowed`` how many model items are not allowed.  A user who saw
     m items is exact with the model's own top n + m + n_disallowed list, so
-    users are grouped by the power of two above that size and each group is
+    users are grouped by the power of ``TIER_GROWTH`` above that size (a few
+    calls, each list at most that factor longer than needed) and each group is
     served by one ``recommendForUserSubset`` call (a blocked, distributed
     scoring of users against all items, keeping per-task top-k heaps);
     seen and disallowed items are removed afterwards and the first n kept.
@@ -139,7 +144,8 @@ def recommend_unseen(model: ALSModel, users: DataFrame, seen: DataFrame, allowed
     seen_n = seen.groupBy("user").agg(F.count(F.lit(1)).alias("m"))
     need = (users.join(seen_n, "user", "left")
             .select("user", (F.lit(n + n_disallowed) + F.coalesce("m", F.lit(0))).alias("k")))
-    tiered = need.select("user", F.pow(F.lit(2), F.ceil(F.log2(F.col("k")))).cast("int").alias("tier"))
+    tiered = need.select("user", F.pow(F.lit(float(TIER_GROWTH)),
+                                      F.ceil(F.log(float(TIER_GROWTH), F.col("k")))).cast("int").alias("tier"))
     tiers = sorted(r.tier for r in tiered.select("tier").distinct().collect())
     parts = []
     for t in tiers:
