@@ -42,26 +42,34 @@ def _run(query) -> None:
         raise query.exception()
 
 
+ENTRY_BLOCK = 1 << 20
+"""Entry ids per partition of the ingested tables; a batch reads back only the blocks it touches."""
+
+
 def ingest_ratings(spark: SparkSession, source_dir: str, out_dir: str, pattern: str = "route_log*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``<out_dir>/ratings`` (entry_id, slot, climb_id, user_id, rating) current from the log stream.
 
     Per micro-batch: copies inside the batch are collapsed by entry_id,
-    entries already in the table (or in ``<out_dir>/quarantine``) are removed
-    with an anti join, rated slots with a user are appended to the ratings
-    table and rated slots without one to the quarantine.  Because the anti
-    join runs against what is already written, re-sent copies arriving in
-    any later batch, and a batch replayed after a failure, add nothing; late
-    rows are kept like any other.
+    entries already written (to the ratings table or to
+    ``<out_dir>/quarantine``) are removed with an anti join, the new slots
+    are staged once, and rated slots with a user are appended to the
+    ratings table, rated slots without one to the quarantine.  Because the
+    anti join runs against what is already written, re-sent copies arriving
+    in any later batch, and a batch replayed after a failure, add nothing;
+    late rows are kept like any other.  Both tables are partitioned by
+    blocks of ``ENTRY_BLOCK`` entry ids and a batch reads back only the
+    blocks its entries fall in, so its cost follows the batch, not the
+    history.
     """
     ratings_path, quarantine_path = f"{out_dir}/ratings", f"{out_dir}/quarantine"
+    block = F.floor(F.col("entry_id") / F.lit(ENTRY_BLOCK)).cast("bigint")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        slots = logs.entry_slots(batch)
-        seen = []
-        for path in (ratings_path, quarantine_path):
-            if _exists(spark, path):
-                seen.append(spark.read.parquet(path).select("entry_id"))
+        slots = logs.entry_slots(batch).withColumn("entry_block", block)
+        touched = [r.entry_block for r in slots.select("entry_block").distinct().collect()]
+        seen = [spark.read.parquet(path).where(F.col("entry_block").isin(touched)).select("entry_id")
+                for path in (ratings_path, quarantine_path) if touched and _exists(spark, path)]
         if seen:
             done = seen[0] if len(seen) == 1 else seen[0].unionByName(seen[1])
             slots = slots.join(done.distinct(), "entry_id", "left_anti")
@@ -71,8 +79,10 @@ def ingest_ratings(spark: SparkSession, source_dir: str, out_dir: str, pattern:
         slots.write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         good, bad = logs.split_userless(staged)
-        bad.select("entry_id", "slot", "climb_id", "rating").write.mode("append").parquet(quarantine_path)
-        good.select("entry_id", "slot", "climb_id", "user_id", "rating").write.mode("append").parquet(ratings_path)
+        (bad.select("entry_id", "slot", "climb_id", "rating", "entry_block")
+         .write.mode("append").partitionBy("entry_block").parquet(quarantine_path))
+        (good.select("entry_id", "slot", "climb_id", "user_id", "rating", "entry_block")
+         .write.mode("append").partitionBy("entry_block").parquet(ratings_path))
 
     stream = read_log_stream(spark, source_dir, pattern, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(write_batch)
@@ -81,7 +91,7 @@ def ingest_ratings(spark: SparkSession, source_dir: str, out_dir: str, pattern:
     _run(query)
     if not _exists(spark, ratings_path):
         return spark.createDataFrame([], "entry_id bigint, slot int, climb_id bigint, user_id bigint, rating double")
-    return spark.read.parquet(ratings_path)
+    return spark.read.parquet(ratings_path).select("entry_id", "slot", "climb_id", "user_id", "rating")
 
 
 def route_log_incremental_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -45,3 +45,11 @@ def test_job_matches_sql(spark, sf01, job, sql):
 
 def test_rating_drift(spark, sf01):
     assert_same_rows(C.rating_drift_by_year(spark, sf01), C.RATING_DRIFT_BY_YEAR_SQL, sf01)
+
+
+@pytest.mark.parametrize("block", [1, 7, 1000])
+def test_lateness_across_blocks(spark, sf001, block):
+    from affinity.operators import logs
+    from affinity.sources.tables import read_table
+    log = read_table(spark, sf001, "route_log", ["entry_id", "logged_at"])
+    assert_same_rows(logs.late_entries(log, block=block), C.LATE_ENTRY_REPORT_SQL, sf001)
