@@ -124,3 +124,13 @@ def test_bucket_edges(spark):
     got = [r.k for r in df.select(ROC.threshold_bucket(F.col("s")).alias("k")).collect()]
     want = [0, 1, 0, max(k for k in range(10001) if k / 10000.0 <= 0.3), 10000, 0, 9999]
     assert got == want
+
+
+def test_salted_pair_join_equals_unsalted(spark, sf001):
+    """Splitting a popular condition over many tasks changes no pair."""
+    from affinity.plans.members import MemberContext
+    ctx = MemberContext(spark, sf001)
+    many = {(r.u1, r.u2): r.sim for r in SIM.member_similarity(ctx.cells, ctx.weights, ctx.norms, 3).collect()}
+    one = {(r.u1, r.u2): r.sim for r in SIM.member_similarity(ctx.cells, ctx.weights, ctx.norms, 10**9).collect()}
+    assert many.keys() == one.keys() and len(one) > 100
+    assert all(abs(many[k] - one[k]) < 1e-12 for k in one)
