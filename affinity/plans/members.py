@@ -470,6 +470,56 @@ AUC_REPORT_CSV_SQL = f"with {_ROC_SQL} select 'HCC' || hcc_id as item, auc from
 CF_AUC_JOB_SQL = AUC_REPORT_CSV_SQL
 
 
+# Lower edges of the prevalence bands (share of all members holding a condition);
+# the last band runs to 1.
+PREVALENCE_BAND_EDGES = (0.0, 0.005, 0.01, 0.02, 0.05, 0.10)
+
+
+def auc_by_prevalence_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well neighbourhood scores work for rare versus common conditions.
+
+    Each condition falls in the band of its prevalence (members holding it /
+    all members); per band: conditions, those with a defined AUC, the mean,
+    minimum and maximum AUC and how many fall below 0.5.  Every band is
+    listed, also an empty one.  Both sides of the join are one row per
+    condition (254 at most); the cost is the AUC computation they summarise.
+    """
+    ctx = shared_context(spark, tables_dir)
+    share = CN.prevalence(ctx.wide, _labels(spark, tables_dir)).select("hcc_id", "share")
+    band = sum(F.when(F.col("share") >= F.lit(e), 1).otherwise(0) for e in PREVALENCE_BAND_EDGES[1:]) + 1
+    per = share.join(_auc_rows(spark, tables_dir), "hcc_id", "left").withColumn("band", band.cast("int"))
+    summary = per.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n_conditions"), F.count("auc").alias("n_with_auc"),
+        F.avg("auc").alias("mean_auc"), F.min("auc").alias("min_auc"), F.max("auc").alias("max_auc"),
+        F.count_if(F.col("auc") < 0.5).alias("n_below_half"))
+    tops = (*PREVALENCE_BAND_EDGES[1:], 1.0)
+    bands = spark.createDataFrame(
+        [(i + 1, float(lo), float(hi)) for i, (lo, hi) in enumerate(zip(PREVALENCE_BAND_EDGES, tops))],
+        "band int, share_from double, share_to double")
+    return (bands.join(F.broadcast(summary), "band", "left")
+            .select("band", "share_from", "share_to",
+                    F.coalesce("n_conditions", F.lit(0)).alias("n_conditions"),
+                    F.coalesce("n_with_auc", F.lit(0)).alias("n_with_auc"),
+                    "mean_auc", "min_auc", "max_auc",
+                    F.coalesce("n_below_half", F.lit(0)).alias("n_below_half")))
+
+
+AUC_BY_PREVALENCE_BAND_SQL = f"""with {_ROC_SQL},
+prev as ({CONDITION_PREVALENCE_SQL}),
+bands as (select band, share_from::double as share_from, share_to::double as share_to
+          from (values (1, 0.0, 0.005), (2, 0.005, 0.01), (3, 0.01, 0.02), (4, 0.02, 0.05),
+                       (5, 0.05, 0.10), (6, 0.10, 1.0)) t(band, share_from, share_to)),
+per as (select p.hcc_id, a.auc,
+          1 + (p.share >= 0.005)::int + (p.share >= 0.01)::int + (p.share >= 0.02)::int
+            + (p.share >= 0.05)::int + (p.share >= 0.10)::int as band
+        from prev p left join aucs a using (hcc_id))
+select b.band, b.share_from, b.share_to, count(per.hcc_id) as n_conditions, count(per.auc) as n_with_auc,
+       avg(per.auc) as mean_auc, min(per.auc) as min_auc, max(per.auc) as max_auc,
+       count(*) filter (where per.auc < 0.5) as n_below_half
+from bands b left join per using (band) group by b.band, b.share_from, b.share_to
+"""
+
+
 def score_matrix_wide(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the neighbourhood scores and the held-out cells as wide member x condition matrices.
 

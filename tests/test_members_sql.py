@@ -29,6 +29,7 @@ CASES = [
     (M.auc_by_condition, M.AUC_BY_CONDITION_SQL),
     (M.auc_report_csv, M.AUC_REPORT_CSV_SQL),
     (M.cf_auc_job, M.CF_AUC_JOB_SQL),
+    (M.auc_by_prevalence_band, M.AUC_BY_PREVALENCE_BAND_SQL),
 ]
 
 
