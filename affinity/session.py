@@ -32,6 +32,36 @@ def recommended_conf() -> dict[str, str]:
     }
 
 
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+"""Bytes a scan split or a shuffle partition should hold: large enough that
+task start-up is small next to the work, small enough that a reducer's share
+of the largest join or aggregate sorts in executor memory without spilling."""
+
+
+def scale_conf(largest_shuffle_bytes: int, total_cores: int,
+               target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition sizing for a cluster run, from the largest shuffle a job writes.
+
+    The shuffle partition count covers that shuffle at ``target_bytes`` per
+    partition (and gives every core at least three tasks), so no reducer
+    holds more than about ``target_bytes`` of it; AQE then coalesces the
+    smaller shuffles of the same job to the same advisory size and splits
+    partitions that a hot key makes much larger.  Scans are split at the same
+    size.  The largest shuffle is read from a previous run's metrics or
+    estimated from the input (the member similarity pairs and the route-log
+    slots are the largest here).
+    """
+    if largest_shuffle_bytes < 0 or total_cores < 1 or target_bytes < 1:
+        raise ValueError("need largest_shuffle_bytes >= 0, total_cores >= 1, target_bytes >= 1")
+    partitions = max(3 * total_cores, -(-largest_shuffle_bytes // target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "affinity",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with :func:`recommended_conf` applied."""
