@@ -10,17 +10,9 @@ from affinity.plans import climbs as C
 from affinity.plans import members as M
 from tests.conftest import assert_same_rows, data_root
 from tests.test_climbs_sql import CASES as CLIMB_CASES
+from tests.test_members_sql import CASES as MEMBER_SQL_CASES
 
-MEMBER_CASES = [
-    (M.member_conditions_to_long, M.MEMBER_CONDITIONS_TO_LONG_SQL),
-    (M.condition_prevalence, M.CONDITION_PREVALENCE_SQL),
-    (M.member_count_check, M.MEMBER_COUNT_CHECK_SQL),
-    (M.member_flags_validation, M.MEMBER_FLAGS_VALIDATION_SQL),
-    (M.id_map_dense, M.ID_MAP_DENSE_SQL),
-    (M.condition_inverse_frequency, M.CONDITION_INVERSE_FREQUENCY_SQL),
-    (M.neighborhood_scores, M.NEIGHBORHOOD_SCORES_SQL),
-    (M.auc_by_condition, M.AUC_BY_CONDITION_SQL),
-]
+MEMBER_CASES = MEMBER_SQL_CASES + [(M.member_neighbours_top_k, M.MEMBER_NEIGHBOURS_TOP_K_SQL)]
 
 CASES = CLIMB_CASES + MEMBER_CASES + [(C.approx_distinct_counts, None)]
 
