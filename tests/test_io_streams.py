@@ -57,6 +57,23 @@ def test_strict_slots_fail_and_name_the_row(spark):
         logs.stack_slots_strict(log).collect()
 
 
+def test_strict_slots_fail_on_a_count_too(spark):
+    log = spark.createDataFrame(
+        [(10, 5, 7, 3.0, None, None), (11, 5, None, 2.0, None, None)],
+        "entry_id bigint, climb_id bigint, user_id1 bigint, user_stars1 double, user_id2 bigint, user_stars2 double")
+    with pytest.raises(Exception, match="entry_id=11 slot=1"):
+        logs.stack_slots_strict(log).count()
+
+
+def test_strict_slots_keep_unrated_userless_slots_out(spark):
+    log = spark.createDataFrame(
+        [(10, 5, 7, 3.0, None, None), (10, 5, 7, 3.0, None, None), (12, 6, None, None, 8, 1.0)],
+        "entry_id bigint, climb_id bigint, user_id1 bigint, user_stars1 double, user_id2 bigint, user_stars2 double")
+    rows = sorted(tuple(r) for r in logs.stack_slots_strict(log).collect())
+    assert rows == [(5, 7, 3.0), (5, 7, 3.0), (6, 8, 1.0)]
+    assert logs.stack_slots_strict(log).count() == 3
+
+
 def test_log_slots_fail_on_given_tables(spark, sf001):
     with pytest.raises(Exception, match="stars but no user"):
         climbs.log_slots_to_ratings(spark, sf001).collect()
