@@ -145,7 +145,8 @@ def explicit_als_recommend_job(spark: SparkSession, tables_dir: str, out_dir: st
     """Chosen explicit model on all ratings; every climber's top-n unrated catalogue routes with titles."""
     model = _all_ratings_model(spark, tables_dir)
     rated = FX.als_input(_rated(spark, tables_dir), "user_id", "climb_id", "rating").select("user", "item")
-    seen = rated.distinct()
+    # Read by every list-length group and by the final exclusion: kept for the length of the job.
+    seen = rated.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     catalog = read_table(spark, tables_dir, "route_catalog")
     model_items = model.itemFactors.select(F.col("id").alias("item"))
     allowed = model_items.join(catalog.select(F.col("climb_id").cast("int").alias("item")), "item", "left_semi")
@@ -156,7 +157,9 @@ def explicit_als_recommend_job(spark: SparkSession, tables_dir: str, out_dir: st
     out = (_back(recs).join(titles, "climb_id")
            .select("user_id", "rank", "climb_id", "prediction", "title"))
     folder = run_folder(spark, "explicit_als_recommend_job", out_dir)
-    return write_table(out, f"{folder}/recommendations")
+    written = write_table(out, f"{folder}/recommendations")
+    seen.unpersist()
+    return written
 
 
 # ---------------------------------------------------------------- implicit ALS on member flags
