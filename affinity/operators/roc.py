@@ -110,3 +110,36 @@ def auc(curve: DataFrame) -> DataFrame:
     value = F.when(F.col("undefined"), F.lit(None).cast("double")) \
         .when(rounded == 0, F.lit(0.0)).otherwise(rounded)
     return area.select("hcc_id", value.alias("auc"))
+
+
+# Lower edges of the prevalence bands (share of all members holding a condition);
+# the last band runs to 1.
+PREVALENCE_BAND_EDGES = (0.0, 0.005, 0.01, 0.02, 0.05, 0.10)
+
+
+def auc_by_band(share: DataFrame, aucs: DataFrame, edges: tuple[float, ...] = PREVALENCE_BAND_EDGES) -> DataFrame:
+    """Summary of per-condition AUC over bands of condition prevalence.
+
+    ``share`` is (hcc_id, share) for every condition, ``aucs`` (hcc_id, auc)
+    with a null AUC where it is undefined.  A condition belongs to the band
+    of the largest lower edge its share reaches.  Returns one row per band
+    (also an empty one): band, share_from, share_to, n_conditions,
+    n_with_auc, mean_auc, min_auc, max_auc, n_below_half.  Both inputs are
+    one row per condition, so the per-band summary is a few rows.
+    """
+    band = sum(F.when(F.col("share") >= F.lit(e), 1).otherwise(0) for e in edges[1:]) + 1
+    per = share.join(aucs, "hcc_id", "left").withColumn("band", band.cast("int"))
+    summary = per.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n_conditions"), F.count("auc").alias("n_with_auc"),
+        F.avg("auc").alias("mean_auc"), F.min("auc").alias("min_auc"), F.max("auc").alias("max_auc"),
+        F.count_if(F.col("auc") < 0.5).alias("n_below_half"))
+    tops = (*edges[1:], 1.0)
+    bands = share.sparkSession.createDataFrame(
+        [(i + 1, float(lo), float(hi)) for i, (lo, hi) in enumerate(zip(edges, tops))],
+        "band int, share_from double, share_to double")
+    return (bands.join(F.broadcast(summary), "band", "left")
+            .select("band", "share_from", "share_to",
+                    F.coalesce("n_conditions", F.lit(0)).alias("n_conditions"),
+                    F.coalesce("n_with_auc", F.lit(0)).alias("n_with_auc"),
+                    "mean_auc", "min_auc", "max_auc",
+                    F.coalesce("n_below_half", F.lit(0)).alias("n_below_half")))

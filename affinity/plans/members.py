@@ -470,11 +470,6 @@ AUC_REPORT_CSV_SQL = f"with {_ROC_SQL} select 'HCC' || hcc_id as item, auc from
 CF_AUC_JOB_SQL = AUC_REPORT_CSV_SQL
 
 
-# Lower edges of the prevalence bands (share of all members holding a condition);
-# the last band runs to 1.
-PREVALENCE_BAND_EDGES = (0.0, 0.005, 0.01, 0.02, 0.05, 0.10)
-
-
 def auc_by_prevalence_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well neighbourhood scores work for rare versus common conditions.
 
@@ -486,22 +481,7 @@ def auc_by_prevalence_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ctx = shared_context(spark, tables_dir)
     share = CN.prevalence(ctx.wide, _labels(spark, tables_dir)).select("hcc_id", "share")
-    band = sum(F.when(F.col("share") >= F.lit(e), 1).otherwise(0) for e in PREVALENCE_BAND_EDGES[1:]) + 1
-    per = share.join(_auc_rows(spark, tables_dir), "hcc_id", "left").withColumn("band", band.cast("int"))
-    summary = per.groupBy("band").agg(
-        F.count(F.lit(1)).alias("n_conditions"), F.count("auc").alias("n_with_auc"),
-        F.avg("auc").alias("mean_auc"), F.min("auc").alias("min_auc"), F.max("auc").alias("max_auc"),
-        F.count_if(F.col("auc") < 0.5).alias("n_below_half"))
-    tops = (*PREVALENCE_BAND_EDGES[1:], 1.0)
-    bands = spark.createDataFrame(
-        [(i + 1, float(lo), float(hi)) for i, (lo, hi) in enumerate(zip(PREVALENCE_BAND_EDGES, tops))],
-        "band int, share_from double, share_to double")
-    return (bands.join(F.broadcast(summary), "band", "left")
-            .select("band", "share_from", "share_to",
-                    F.coalesce("n_conditions", F.lit(0)).alias("n_conditions"),
-                    F.coalesce("n_with_auc", F.lit(0)).alias("n_with_auc"),
-                    "mean_auc", "min_auc", "max_auc",
-                    F.coalesce("n_below_half", F.lit(0)).alias("n_below_half")))
+    return ROC.auc_by_band(share, _auc_rows(spark, tables_dir))
 
 
 AUC_BY_PREVALENCE_BAND_SQL = f"""with {_ROC_SQL},

@@ -134,3 +134,22 @@ def test_salted_pair_join_equals_unsalted(spark, sf001):
     one = {(r.u1, r.u2): r.sim for r in SIM.member_similarity(ctx.cells, ctx.weights, ctx.norms, 10**9).collect()}
     assert many.keys() == one.keys() and len(one) > 100
     assert all(abs(many[k] - one[k]) < 1e-12 for k in one)
+
+
+def test_auc_bands_on_edges_nulls_and_empty_bands(spark):
+    # Shares sit exactly on band edges; condition 3 has no AUC; condition 7 is absent from the AUC table.
+    share = spark.createDataFrame(
+        [(1, 0.0), (2, 0.004999), (3, 0.005), (4, 0.01), (5, 0.05), (6, 0.5), (7, 1.0)],
+        "hcc_id int, share double")
+    aucs = spark.createDataFrame([(1, 0.8), (2, 0.4), (3, None), (4, 0.6), (5, 0.3), (6, 0.9)],
+                                 "hcc_id int, auc double")
+    rows = {r.band: r for r in ROC.auc_by_band(share, aucs).collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5, 6]
+    assert (rows[1].n_conditions, rows[1].n_with_auc, rows[1].n_below_half) == (2, 2, 1)
+    assert rows[1].mean_auc == pytest.approx(0.6)
+    assert (rows[2].n_conditions, rows[2].n_with_auc, rows[2].mean_auc) == (1, 0, None)
+    assert (rows[3].n_conditions, rows[3].min_auc, rows[3].max_auc) == (1, 0.6, 0.6)
+    assert (rows[4].n_conditions, rows[4].n_below_half, rows[4].mean_auc) == (0, 0, None)
+    assert (rows[5].n_conditions, rows[5].n_below_half) == (1, 1)
+    assert (rows[6].n_conditions, rows[6].n_with_auc, rows[6].max_auc) == (2, 1, 0.9)
+    assert (rows[6].share_from, rows[6].share_to) == (0.10, 1.0)
