@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import itertools
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
@@ -88,22 +89,35 @@ def grid(ranks, iterations, regs, alphas=(None,)) -> list[GridPoint]:
     return [GridPoint(r, i, g, a) for r, i, g, a in itertools.product(ranks, iterations, regs, alphas)]
 
 
-def grid_search(train: DataFrame, validation: DataFrame, points: list[GridPoint],
-                implicit: bool = False) -> tuple[list[tuple[GridPoint, float | None]], int, ALSModel]:
+GRID_PARALLELISM = 4
+"""Grid points fitted at the same time.  One fit is a chain of small stages
+that leaves cores idle between them; concurrent fits fill those gaps."""
+
+
+def grid_search(train: DataFrame, validation: DataFrame, points: list[GridPoint], implicit: bool = False,
+                parallelism: int = GRID_PARALLELISM) -> tuple[list[tuple[GridPoint, float | None]], int, ALSModel]:
     """Fit every point (each fit is a distributed job), score it on validation, return results,
-    the index of the best point (lowest error, first on ties) and its model."""
-    results, best, best_model = [], None, None
-    for idx, p in enumerate(points):
+    the index of the best point (lowest error, first in grid order on ties) and its model.
+
+    Up to ``parallelism`` points are fitted concurrently from driver threads,
+    each submitting its own jobs; every fit is seeded, so the models do not
+    depend on the order in which they finish.
+    """
+    def fit_and_score(p: GridPoint) -> tuple[ALSModel, float | None]:
         model = fit(train, p.rank, p.iterations, p.reg_param, implicit=implicit,
                     alpha=p.alpha if p.alpha is not None else 1.0)
-        err = rmse_over_all_rows(model, validation)
-        results.append((p, err))
+        return model, rmse_over_all_rows(model, validation)
+
+    with ThreadPool(max(1, min(parallelism, len(points)))) as pool:
+        fitted = pool.map(fit_and_score, points)
+    results = [(p, err) for p, (_, err) in zip(points, fitted)]
+    best = None
+    for idx, (_, err) in enumerate(results):
         if err is not None and (best is None or err < results[best][1]):
-            best, best_model = idx, model
+            best = idx
     if best is None:
-        best, best_model = 0, fit(train, points[0].rank, points[0].iterations, points[0].reg_param,
-                                  implicit=implicit, alpha=points[0].alpha or 1.0)
-    return results, best, best_model
+        return results, 0, fitted[0][0]
+    return results, best, fitted[best][0]
 
 
 def factor_table(model: ALSModel, side: str, id_name: str = "id") -> DataFrame:
