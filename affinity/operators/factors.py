@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SEED = 123123
@@ -24,6 +24,8 @@ SEED = 123123
 
 INT_MAX = 2**31 - 1
 
+ALS_BLOCKS_CONF = "spark.affinity.als.blocks"
+
 TIER_GROWTH = 2
 """Ratio between the list lengths of consecutive recommendation groups.  Scoring cost
 grows with the list length, so tight groups (more, cheaper calls) win over few wide ones."""
@@ -44,9 +46,15 @@ def als_input(df: DataFrame, user: str, item: str, rating: str) -> DataFrame:
 
 def estimator(rank: int, max_iter: int, reg: float, implicit: bool = False, alpha: float = 1.0,
               seed: int = SEED, blocks: int | None = None) -> ALS:
+    """ALS on (user, item, rating).  ``blocks`` (or the session setting ``spark.affinity.als.blocks``) sets the
+    user and item block counts, which bound the tasks of every ALS stage; Spark's default is 10."""
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, implicitPrefs=implicit, alpha=alpha,
               userCol="user", itemCol="item", ratingCol="rating", seed=seed,
               coldStartStrategy="drop", nonnegative=False)
+    if blocks is None:
+        session = SparkSession.getActiveSession()
+        configured = session.conf.get(ALS_BLOCKS_CONF, None) if session else None
+        blocks = int(configured) if configured else None
     if blocks:
         als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return als

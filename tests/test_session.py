@@ -24,3 +24,15 @@ def test_small_shuffles_still_give_every_core_work():
 def test_rejects_nonsense():
     with pytest.raises(ValueError):
         scale_conf(1, 0)
+
+
+def test_als_block_count_from_the_session(spark):
+    from affinity.operators import factors as FX
+    assert FX.estimator(4, 1, 0.1).getNumUserBlocks() == 10
+    spark.conf.set(FX.ALS_BLOCKS_CONF, "32")
+    try:
+        als = FX.estimator(4, 1, 0.1)
+        assert (als.getNumUserBlocks(), als.getNumItemBlocks()) == (32, 32)
+        assert FX.estimator(4, 1, 0.1, blocks=6).getNumItemBlocks() == 6
+    finally:
+        spark.conf.unset(FX.ALS_BLOCKS_CONF)
