@@ -131,3 +131,16 @@ def test_propensity_never_lists_recorded_conditions(spark, sf001):
     assert out.where("hcc_id < 1 or hcc_id > 254").count() == 0
     ranks = out.groupBy("eci").agg(F.max("rank").alias("m"), F.count(F.lit(1)).alias("n"))
     assert ranks.where("m <> n or n > 5").count() == 0
+
+
+def test_concurrent_grid_equals_sequential_grid(spark, sf001):
+    train, validation, _ = M._split(spark, sf001)
+    train = train.persist()
+    points = FX.grid((2, 3), (3,), (0.05, 0.5))
+    seq, seq_best, _ = FX.grid_search(train, validation, points, parallelism=1)
+    par, par_best, par_model = FX.grid_search(train, validation, points, parallelism=4)
+    train.unpersist()
+    assert [p for p, _ in seq] == points == [p for p, _ in par]
+    assert [e for _, e in par] == pytest.approx([e for _, e in seq], rel=1e-9)
+    assert par_best == seq_best
+    assert par_model.rank == points[par_best].rank
