@@ -18,6 +18,7 @@ from multiprocessing.pool import ThreadPool
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 SEED = 123123
 """Seed of the factor initialisation; the same seed and input give the same model."""
@@ -108,9 +109,11 @@ def grid_search(train: DataFrame, validation: DataFrame, points: list[GridPoint]
     the index of the best point (lowest error, first in grid order on ties) and its model.
 
     Up to ``parallelism`` points are fitted concurrently from driver threads,
-    each submitting its own jobs; every fit is seeded, so the models do not
-    depend on the order in which they finish.
+    each submitting its own jobs under the caller's job group and scheduler
+    pool; every fit is seeded, so the models do not depend on the order in
+    which they finish.
     """
+    @inheritable_thread_target(train.sparkSession)
     def fit_and_score(p: GridPoint) -> tuple[ALSModel, float | None]:
         model = fit(train, p.rank, p.iterations, p.reg_param, implicit=implicit,
                     alpha=p.alpha if p.alpha is not None else 1.0)
