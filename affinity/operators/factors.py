@@ -45,6 +45,12 @@ def als_input(df: DataFrame, user: str, item: str, rating: str) -> DataFrame:
                      F.col(rating).cast("double").alias("rating"))
 
 
+def configured_blocks(spark: SparkSession | None) -> int | None:
+    """The ALS block count set by ``spark.affinity.als.blocks`` on ``spark``, if any."""
+    configured = spark.conf.get(ALS_BLOCKS_CONF, None) if spark is not None else None
+    return int(configured) if configured else None
+
+
 def estimator(rank: int, max_iter: int, reg: float, implicit: bool = False, alpha: float = 1.0,
               seed: int = SEED, blocks: int | None = None) -> ALS:
     """ALS on (user, item, rating).  ``blocks`` (or the session setting ``spark.affinity.als.blocks``) sets the
@@ -53,16 +59,16 @@ def estimator(rank: int, max_iter: int, reg: float, implicit: bool = False, alph
               userCol="user", itemCol="item", ratingCol="rating", seed=seed,
               coldStartStrategy="drop", nonnegative=False)
     if blocks is None:
-        session = SparkSession.getActiveSession()
-        configured = session.conf.get(ALS_BLOCKS_CONF, None) if session else None
-        blocks = int(configured) if configured else None
+        blocks = configured_blocks(SparkSession.getActiveSession())
     if blocks:
         als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return als
 
 
 def fit(train: DataFrame, rank: int, max_iter: int, reg: float, **kw) -> ALSModel:
-    """Fit ALS on (user, item, rating) rows."""
+    """Fit ALS on (user, item, rating) rows; the block count comes from the rows' session unless given."""
+    if kw.get("blocks") is None:
+        kw["blocks"] = configured_blocks(train.sparkSession)
     return estimator(rank, max_iter, reg, **kw).fit(train)
 
 

@@ -36,3 +36,15 @@ def test_als_block_count_from_the_session(spark):
         assert FX.estimator(4, 1, 0.1, blocks=6).getNumItemBlocks() == 6
     finally:
         spark.conf.unset(FX.ALS_BLOCKS_CONF)
+
+
+def test_grid_fits_in_threads_use_the_configured_block_count(spark):
+    from affinity.operators import factors as FX
+    rows = spark.createDataFrame([(u, i, float((u * i) % 5 + 1)) for u in range(30) for i in range(20)],
+                                 "user int, item int, rating double")
+    spark.conf.set(FX.ALS_BLOCKS_CONF, "3")
+    try:
+        _, _, model = FX.grid_search(rows, rows, FX.grid((2,), (2,), (0.1, 0.2)), parallelism=2)
+    finally:
+        spark.conf.unset(FX.ALS_BLOCKS_CONF)
+    assert model.userFactors.rdd.getNumPartitions() == 3
