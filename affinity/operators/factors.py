@@ -125,16 +125,20 @@ def grid_search(train: DataFrame, validation: DataFrame, points: list[GridPoint]
                     alpha=p.alpha if p.alpha is not None else 1.0)
         return model, rmse_over_all_rows(model, validation)
 
+    results, best, best_model, first_model = [], None, None, None
     with ThreadPool(max(1, min(parallelism, len(points)))) as pool:
-        fitted = pool.map(fit_and_score, points)
-    results = [(p, err) for p, (_, err) in zip(points, fitted)]
-    best = None
-    for idx, (_, err) in enumerate(results):
-        if err is not None and (best is None or err < results[best][1]):
-            best = idx
+        # In grid order; a model that is not the best so far is released as soon as it is passed.
+        for idx, (model, err) in enumerate(pool.imap(fit_and_score, points)):
+            results.append((points[idx], err))
+            if idx == 0:
+                first_model = model
+            if err is not None and (best is None or err < results[best][1]):
+                best, best_model = idx, model
+            if best is not None:
+                first_model = None
     if best is None:
-        return results, 0, fitted[0][0]
-    return results, best, fitted[best][0]
+        return results, 0, first_model
+    return results, best, best_model
 
 
 def factor_table(model: ALSModel, side: str, id_name: str = "id") -> DataFrame:

@@ -48,3 +48,13 @@ def test_grid_fits_in_threads_use_the_configured_block_count(spark):
     finally:
         spark.conf.unset(FX.ALS_BLOCKS_CONF)
     assert model.userFactors.rdd.getNumPartitions() == 3
+
+
+def test_grid_with_empty_validation_keeps_the_first_point(spark):
+    from affinity.operators import factors as FX
+    rows = spark.createDataFrame([(u, i, float((u + i) % 5 + 1)) for u in range(10) for i in range(8)],
+                                 "user int, item int, rating double")
+    points = FX.grid((2, 3), (2,), (0.1,))
+    results, best, model = FX.grid_search(rows, rows.limit(0), points, parallelism=2)
+    assert [e for _, e in results] == [None, None]
+    assert best == 0 and model.rank == 2
