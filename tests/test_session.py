@@ -1,4 +1,4 @@
-"""Partition sizing for cluster runs."""
+"""Partition sizing, the ALS block setting and concurrent grid fitting."""
 
 from __future__ import annotations
 
