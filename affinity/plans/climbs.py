@@ -526,6 +526,31 @@ from k join route_catalog cat using (climb_id) where k.rank <= 20
 """
 
 
+def popularity_list_exposure(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
+    """How much exposure each route gets from the climbers' popularity top-n lists.
+
+    Per listed route: the lists it appears in, the lists it heads, its best
+    and mean rank, and its title.  A route-mean ranking shows the same few
+    routes to almost everyone; this measures how concentrated the lists are
+    (routes never listed do not appear).  The per-route counts are partial
+    before the shuffle, so a route present in nearly every list costs one
+    partial row per task.
+    """
+    top = popularity_top_n_unseen(spark, tables_dir, n)
+    return (top.groupBy("climb_id", "title")
+            .agg(F.count(F.lit(1)).alias("n_lists"), F.count_if(F.col("rank") == 1).alias("n_first"),
+                 F.min("rank").alias("best_rank"), F.avg("rank").alias("mean_rank"))
+            .select("climb_id", "title", "n_lists", "n_first", "best_rank", "mean_rank"))
+
+
+POPULARITY_LIST_EXPOSURE_SQL = f"""
+with t as ({POPULARITY_TOP_N_UNSEEN_SQL})
+select climb_id, title, count(*) as n_lists, count(*) filter (where rank = 1) as n_first,
+       min(rank) as best_rank, avg(rank) as mean_rank
+from t group by climb_id, title
+"""
+
+
 def top_n_for_user_titles(spark: SparkSession, tables_dir: str, user_id: int = FOCUS_USER,
                           n: int = TOP_N) -> DataFrame:
     """Print-ready top-n list of unrated routes by mean rating for one climber, with ASCII titles."""

@@ -32,6 +32,7 @@ CASES = [
     (C.rmse_masked, C.RMSE_MASKED_SQL),
     (C.unseen_candidates, C.UNSEEN_CANDIDATES_SQL),
     (C.popularity_top_n_unseen, C.POPULARITY_TOP_N_UNSEEN_SQL),
+    (C.popularity_list_exposure, C.POPULARITY_LIST_EXPOSURE_SQL),
     (C.top_n_for_user_titles, C.TOP_N_FOR_USER_TITLES_SQL),
     (C.catalog_upsert_from_log, C.CATALOG_UPSERT_FROM_LOG_SQL),
     (C.route_log_to_ratings, C.ROUTE_LOG_TO_RATINGS_SQL),
