@@ -115,3 +115,51 @@ def test_dense_id_map_is_a_bijection_and_repeatable(spark):
     b = {r.eci: r.dense_id for r in dense_id_map(ids, "eci").collect()}
     assert a == b
     assert sorted(a.values()) == list(range(500))
+
+
+def test_popularity_list_exposure_matches_brute_force(spark, scratch):
+    import os
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from affinity.plans import climbs
+
+    rnd = random.Random(11)
+    routes = list(range(1, 13))
+    # Route 13 is rated but not in the catalogue; climber 1 rated every catalogue route;
+    # routes 3 and 4 share a mean so their order falls to the id; one rating is null.
+    rows = [(1, r, 3.0) for r in routes] + [(u, 13, 5.0) for u in range(2, 6)]
+    rows += [(2, 3, 4.0), (3, 4, 4.0), (4, 5, None)]
+    rows += [(u, rnd.choice(routes[4:]), float(rnd.randint(0, 4))) for u in range(2, 40)]
+    folder = tempfile.mkdtemp(dir=scratch)
+    pq.write_table(pa.table({"climb_id": [r[1] for r in rows], "user_id": [r[0] for r in rows],
+                             "rating": [r[2] for r in rows]}), os.path.join(folder, "climb_ratings.parquet"))
+    pq.write_table(pa.table({"climb_id": routes, "climb_name": [f"R{r}" for r in routes],
+                             "climb_grade": [None if r % 4 == 0 else "V1" for r in routes]}),
+                   os.path.join(folder, "route_catalog.parquet"))
+
+    sums, counts, seen = defaultdict(float), defaultdict(int), defaultdict(set)
+    for u, r, v in rows:
+        if v is not None:
+            seen[u].add(r)
+            if r in routes:
+                sums[r] += v
+                counts[r] += 1
+    ranking = sorted(counts, key=lambda r: (-sums[r] / counts[r], r))
+    lists = {u: [r for r in ranking if r not in s][:5] for u, s in seen.items()}
+    want = {}
+    for items in lists.values():
+        for rank, r in enumerate(items, 1):
+            n, first, best, total = want.get(r, (0, 0, rank, 0))
+            want[r] = (n + 1, first + (rank == 1), min(best, rank), total + rank)
+
+    got = {row.climb_id: row for row in climbs.popularity_list_exposure(spark, folder, n=5).collect()}
+    assert set(got) == set(want)
+    for r, (n, first, best, total) in want.items():
+        row = got[r]
+        assert (row.n_lists, row.n_first, row.best_rank) == (n, first, best)
+        assert row.mean_rank == pytest.approx(total / n)
+        assert row.title == f"R{r} " + ("" if r % 4 == 0 else "V1")
+    assert not lists[1]
