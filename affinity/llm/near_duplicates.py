@@ -4,8 +4,11 @@ One pass over the texts gives each document its MinHash samples, kept in two
 forms: banded keys, which bring similar documents together, and an odd
 sketch, a short bitmap in which each sample flips one bit.  The number of
 bits in which two sketches differ estimates how many samples differ, so most
-accidental band matches are dropped without looking at a text.  What is left
-is confirmed on the full shingle sets.
+accidental band matches are dropped without looking at a text.  A second
+bitmap has a bit flipped by each shingle of the whole set.  Two sets differ in
+at least as many shingles as their bitmaps in bits, which rules out, without
+losing a link, most pairs just below the threshold.  What is left is confirmed
+on the full shingle sets.
 
 A group of copies may hold a large share of all documents, so pairs are
 never listed per group.  Documents with equal sets are taken together first.
@@ -45,6 +48,7 @@ class Settings:
     bands: int = 36
     band_samples: int = 5
     sketch_bits: int = 512
+    set_bits: int = 1024
     slack: float = 0.2
 
     @property
@@ -74,12 +78,16 @@ def shingle_sets(words: Words, k: int) -> list[np.ndarray]:
 
 
 def _signer(settings: Settings):
-    """Function from a shingle set to its band keys and odd sketch."""
+    """Function from a shingle set to its band keys and its two bitmaps, one after the other."""
     random = np.random.default_rng(5)
     factors = (random.integers(0, 2**31, settings.samples, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
     sample_no = np.arange(settings.samples, dtype=np.uint64) << np.uint64(32)
     band_no = np.arange(settings.bands, dtype=np.uint64)
 
+    def flipped(places: np.ndarray, bits: int) -> np.ndarray:
+        flips = np.bincount((places & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
     def sign(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         short = (shingles >> np.uint64(32)).astype(np.uint32)
         lowest = np.full(settings.samples, 2**32 - 1, np.uint32)
@@ -89,15 +97,13 @@ def _signer(settings: Settings):
         keys = band_no.copy()
         for column in marks.reshape(settings.bands, settings.band_samples).T:
             keys = mix(keys * np.uint64(31) + column)
-        flips = np.bincount((marks & np.uint64(settings.sketch_bits - 1)).astype(np.int64),
-                            minlength=settings.sketch_bits) & 1
-        return keys.view(np.int64), np.packbits(flips.astype(np.uint8)).view(np.int64)
+        return keys.view(np.int64), np.concatenate([flipped(marks, settings.sketch_bits), flipped(shingles, settings.set_bits)])
 
     return sign
 
 
 def signatures(docs: DataFrame, settings: Settings) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, digest of the set, band keys and odd sketch (null for an empty set)."""
+    """Per row of ``docs``: doc_id, n_shingles, digest of the set, band keys and bitmaps (null for an empty set)."""
 
     def sign_batches(batches):
         sign = _signer(settings)
@@ -125,11 +131,16 @@ def signatures(docs: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _may_be_similar(settings: Settings) -> Column:
-    """Condition on a pair (n_a, sketch_a, n_b, sketch_b): the sizes allow a link and the sketches are close."""
-    words = settings.sketch_bits // 64
-    apart = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(words)), F.lit(0))
+    """Condition on a pair (n_a, sketch_a, n_b, sketch_b): neither the sizes nor the bitmaps rule out a link."""
+
+    def apart(first: int, bits: int) -> Column:
+        return sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i]))
+                    for i in range(first // 64, (first + bits) // 64)), F.lit(0))
+
     return ((100 * F.least("n_a", "n_b") >= settings.percent * F.greatest("n_a", "n_b"))
-            & (apart <= settings.most_different_bits()))
+            & ((100 + settings.percent) * apart(settings.sketch_bits, settings.set_bits)
+               <= (100 - settings.percent) * (F.col("n_a") + F.col("n_b")))
+            & (apart(0, settings.sketch_bits) <= settings.most_different_bits()))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, settings: Settings) -> DataFrame:
