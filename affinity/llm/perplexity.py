@@ -63,6 +63,8 @@ class KneserNey:
     codes: list[np.ndarray]
     log_probabilities: list[np.ndarray]
     fallbacks: list[np.ndarray]
+    unknown: float
+    """Log probability of a symbol that the corpus lacks."""
 
     @classmethod
     def from_counts(cls, codes: np.ndarray, counts: np.ndarray) -> KneserNey:
@@ -92,7 +94,7 @@ class KneserNey:
             weights = np.zeros(len(runs_))  # a run never followed by anything passes all its weight on
             weights[np.searchsorted(runs_, np.intersect1d(contexts, runs_))] = left[np.isin(contexts, runs_)]
             after.append(weights)
-        return cls([runs_ for runs_, _ in levels], probabilities, after)
+        return cls([runs_ for runs_, _ in levels], probabilities, after, float(fallbacks[0][1][0]) - BITS * np.log(2))
 
     def log_probability(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Natural logarithm of the probability of each run's last symbol after the others."""
@@ -101,7 +103,7 @@ class KneserNey:
         result = self.log_probabilities[order - 1][at]
         new = np.flatnonzero(known[at] != codes)
         if len(new) and order == 1:
-            result[new] = result.min()
+            result[new] = self.unknown
         elif len(new):
             context, before = codes[new] >> BITS, self.codes[order - 2]
             at = np.minimum(np.searchsorted(before, context), len(before) - 1)
