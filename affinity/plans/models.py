@@ -164,10 +164,18 @@ def explicit_als_recommend_job(spark: SparkSession, tables_dir: str, out_dir: st
 
 # ---------------------------------------------------------------- implicit ALS on member flags
 
+def _with_ids(flags: DataFrame) -> DataFrame:
+    """Number the members that have a positive flag.
+
+    Members with zero flags only get no number: they are not in the model,
+    and numbering them would change the others' random start.
+    """
+    return flags.join(dense_id_map(flags.where("flag > 0"), "eci", "dense_id"), "eci", "left")
+
+
 def _flags_with_ids(spark, tables_dir):
     flags = read_table(spark, tables_dir, "member_flags")
-    ids = dense_id_map(flags, "eci", "dense_id")
-    return flags.join(ids, "eci").withColumn("split", three_way_split(split_digit("eci", "hcc_id")))
+    return _with_ids(flags).withColumn("split", three_way_split(split_digit("eci", "hcc_id")))
 
 
 def _implicit_model(train_rows: DataFrame):
@@ -184,12 +192,16 @@ def _implicit_predictions(model, train_rows: DataFrame, rows: DataFrame) -> Data
     A member or condition that occurs in train with zero flags only has a
     zero factor in the implicit model, so its prediction is 0.
     """
-    known_m = train_rows.select("dense_id").distinct()
+    known_m = train_rows.select("eci").distinct()
     known_h = train_rows.select("hcc_id").distinct()
-    ok = rows.join(known_m, "dense_id", "left_semi").join(known_h, "hcc_id", "left_semi")
+    return _scored(model, rows.join(known_m, "eci", "left_semi").join(known_h, "hcc_id", "left_semi"))
+
+
+def _scored(model, rows: DataFrame) -> DataFrame:
+    """``rows`` (dense_id, hcc_id) with the model's preference, 0 where a side has no factors."""
     uf = model.userFactors.select(F.col("id").alias("dense_id"), F.col("features").alias("uf"))
     itf = model.itemFactors.select(F.col("id").cast("bigint").alias("hcc_id"), F.col("features").alias("if_"))
-    scored = ok.join(uf, "dense_id", "left").join(F.broadcast(itf), "hcc_id", "left")
+    scored = rows.join(uf, "dense_id", "left").join(F.broadcast(itf), "hcc_id", "left")
     pred = F.when(F.col("uf").isNull() | F.col("if_").isNull(), F.lit(0.0)) \
         .otherwise(FX.dot(F.col("uf"), F.col("if_")).cast("float").cast("double"))
     return scored.withColumn("prediction", pred)
@@ -241,18 +253,18 @@ def implicit_condition_propensity(spark: SparkSession, tables_dir: str, n: int =
     small condition factor table by broadcast.
     """
     checkpoint_dir(spark)
-    flags = read_table(spark, tables_dir, "member_flags").where(F.col("hcc_id").between(1, NUM_CONDITIONS))
-    ids = dense_id_map(flags, "eci", "dense_id")
-    rows = flags.join(ids, "eci")
+    flags = read_table(spark, tables_dir, "member_flags")
+    rows = _with_ids(flags.where(F.col("hcc_id").between(1, NUM_CONDITIONS)))
     model = _implicit_model(rows)
     # The conditions present form a list of at most 254 ids (bounded by the filter above).
     conds = [r.hcc_id for r in rows.select("hcc_id").distinct().orderBy("hcc_id").collect()]
-    members = rows.select("eci", "dense_id").distinct()
+    # Members whose conditions are all unknown have no factors, but a list like the others.
+    members = flags.select("eci").distinct().join(rows.select("eci", "dense_id").distinct(), "eci", "left")
     cond_ids = F.array(*[F.lit(c).cast("bigint") for c in conds]) if conds else F.array().cast("array<bigint>")
     cands = members.select("eci", "dense_id", F.explode(cond_ids).alias("hcc_id"))
     recorded = rows.where(F.col("flag") == 1).select("eci", "hcc_id").distinct()
     open_cells = cands.join(recorded, ["eci", "hcc_id"], "left_anti").withColumn("flag", F.lit(0.0))
-    scored = _implicit_predictions(model, rows, open_cells)
+    scored = _scored(model, open_cells)
     w = Window.partitionBy("eci").orderBy(F.col("prediction").desc(), F.col("hcc_id").asc())
     return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("eci", F.col("rank").cast("int"), "hcc_id", F.col("prediction").alias("propensity")))

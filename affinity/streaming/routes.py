@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 from affinity.functions.timeparts import utc_date
 from affinity.operators import logs
 from affinity.plans.outputs import run_folder
+from affinity.sources.tables import table_path
 
 # The route_log columns of affinity.sources.tables, with the types the readers produce.
 LOG_SCHEMA = ("entry_id bigint, logged_at timestamp, climb_id bigint, climb_name string, climb_grade string, "
               "user_id1 bigint, user_stars1 double, user_id2 bigint, user_stars2 double")
 
 
-def read_log_stream(spark: SparkSession, source_dir: str, pattern: str = "route_log*.parquet",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The route log files under ``source_dir`` matching ``pattern`` as a stream with a fixed schema."""
-    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", pattern)
+def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The route log at ``source``, a file or a folder to which files are added, as a stream with a fixed schema."""
+    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")  # as a pattern, Spark also accepts a single file
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -43,65 +44,61 @@ def _run(query) -> None:
 
 
 ENTRY_BLOCK = 1 << 20
-"""Entry ids per partition of the ingested tables; a batch reads back only the blocks it touches."""
+"""Entry ids per partition of the ingested tables."""
 
+INGESTED = "entry_id bigint, slot int, climb_id bigint, user_id bigint, rating double, batch bigint, entry_block bigint"
 
-def ingest_ratings(spark: SparkSession, source_dir: str, out_dir: str, pattern: str = "route_log*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+
+def ingest_ratings(spark: SparkSession, source: str, out_dir: str,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``<out_dir>/ratings`` (entry_id, slot, climb_id, user_id, rating) current from the log stream.
 
-    Per micro-batch: copies inside the batch are collapsed by entry_id,
-    entries already written (to the ratings table or to
-    ``<out_dir>/quarantine``) are removed with an anti join, the new slots
-    are staged once, and rated slots with a user are appended to the
-    ratings table, rated slots without one to the quarantine.  Because the
-    anti join runs against what is already written, re-sent copies arriving
-    in any later batch, and a batch replayed after a failure, add nothing;
-    late rows are kept like any other.  Both tables are partitioned by
-    blocks of ``ENTRY_BLOCK`` entry ids and a batch reads back only the
-    blocks its entries fall in, so its cost follows the batch, not the
-    history.
+    Per micro-batch, copies are collapsed by entry_id and entries that other
+    batches have written are removed with an anti join.  Rated slots with a
+    user go to the ratings table, those without to ``<out_dir>/quarantine``.
+
+    Every batch writes a folder of its own in both tables.  A batch that is
+    replayed after a stop ignores what it wrote itself and writes it anew, so
+    no entry is lost or doubled wherever the stop came.  Rows are grouped by
+    blocks of ``ENTRY_BLOCK`` entry ids; a batch reads back only the range of
+    blocks that its entries span.
     """
-    ratings_path, quarantine_path = f"{out_dir}/ratings", f"{out_dir}/quarantine"
-    block = F.floor(F.col("entry_id") / F.lit(ENTRY_BLOCK)).cast("bigint")
+    tables = {name: f"{out_dir}/{name}" for name in ("ratings", "quarantine")}
+
+    def written(name: str) -> DataFrame:
+        if not _exists(spark, tables[name]):
+            return spark.createDataFrame([], INGESTED)
+        return spark.read.schema(INGESTED).parquet(tables[name])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        slots = logs.entry_slots(batch).withColumn("entry_block", block)
-        touched = [r.entry_block for r in slots.select("entry_block").distinct().collect()]
-        seen = [spark.read.parquet(path).where(F.col("entry_block").isin(touched)).select("entry_id")
-                for path in (ratings_path, quarantine_path) if touched and _exists(spark, path)]
-        if seen:
-            done = seen[0] if len(seen) == 1 else seen[0].unionByName(seen[1])
-            slots = slots.join(done.distinct(), "entry_id", "left_anti")
-        # Stage the new slots once so both appends see the same rows, whatever
-        # is written in between (a replayed batch overwrites its own staging).
-        staged_path = f"{out_dir}/_staging/batch={batch_id}"
-        slots.write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        good, bad = logs.split_userless(staged)
-        (bad.select("entry_id", "slot", "climb_id", "rating", "entry_block")
-         .write.mode("append").partitionBy("entry_block").parquet(quarantine_path))
-        (good.select("entry_id", "slot", "climb_id", "user_id", "rating", "entry_block")
-         .write.mode("append").partitionBy("entry_block").parquet(ratings_path))
-
-    stream = read_log_stream(spark, source_dir, pattern, max_files_per_trigger)
+        slots = logs.entry_slots(batch).withColumn(
+            "entry_block", F.floor(F.col("entry_id") / F.lit(ENTRY_BLOCK)).cast("bigint"))
+        first, last = slots.agg(F.min("entry_block"), F.max("entry_block")).first()
+        if first is None:
+            return
+        done = written("ratings").unionByName(written("quarantine")).where(
+            F.col("entry_block").between(first, last) & (F.col("batch") != batch_id)).select("entry_id")
+        good, bad = logs.split_userless(slots.join(done, "entry_id", "left_anti"))
+        for name, rows in (("quarantine", bad.withColumn("user_id", F.lit(None).cast("bigint"))), ("ratings", good)):
+            (rows.select("entry_id", "slot", "climb_id", "user_id", "rating", "entry_block").repartition("entry_block")
+             .write.mode("overwrite").partitionBy("entry_block").parquet(f"{tables[name]}/batch={batch_id}"))
+
+    stream = read_log_stream(spark, source, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint_ingest")
              .trigger(availableNow=True).start())
     _run(query)
-    if not _exists(spark, ratings_path):
-        return spark.createDataFrame([], "entry_id bigint, slot int, climb_id bigint, user_id bigint, rating double")
-    return spark.read.parquet(ratings_path).select("entry_id", "slot", "climb_id", "user_id", "rating")
+    return written("ratings").select("entry_id", "slot", "climb_id", "user_id", "rating")
 
 
 def route_log_incremental_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the route log into a ratings table that survives restarts without losing or doubling entries."""
     folder = run_folder(spark, "route_log_incremental_ingest", out_dir)
-    return ingest_ratings(spark, tables_dir, folder, pattern="route_log.parquet")
+    return ingest_ratings(spark, table_path(tables_dir, "route_log"), folder)
 
 
-def daily_counts(spark: SparkSession, source_dir: str, out_dir: str, pattern: str = "route_log*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def daily_counts(spark: SparkSession, source: str, out_dir: str,
+        max_files_per_trigger: int | None = None) -> DataFrame:
     """Per UTC day of event time: distinct entries, rated slots with a user and their mean stars.
 
     Copies are removed by a stateful de-duplication on entry_id (state kept in
@@ -109,7 +106,7 @@ def daily_counts(spark: SparkSession, source_dir: str, out_dir: str, pattern: st
     aggregate is kept in state as well and rewritten in full after each
     batch, so late rows of any age still count.
     """
-    stream = read_log_stream(spark, source_dir, pattern, max_files_per_trigger)
+    stream = read_log_stream(spark, source, max_files_per_trigger)
     entries = stream.dropDuplicates(["entry_id"])
     s1 = F.col("user_stars1").isNotNull() & F.col("user_id1").isNotNull()
     s2 = F.col("user_stars2").isNotNull() & F.col("user_id2").isNotNull()
@@ -137,11 +134,11 @@ def daily_counts(spark: SparkSession, source_dir: str, out_dir: str, pattern: st
 def daily_log_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily entry and rating counts of the route log, computed as a stream."""
     folder = run_folder(spark, "daily_log_counts_stream", out_dir)
-    return daily_counts(spark, tables_dir, folder, pattern="route_log.parquet")
+    return daily_counts(spark, table_path(tables_dir, "route_log"), folder)
 
 
-def hourly_ratings(spark: SparkSession, source_dir: str, out_dir: str, lateness: str = "2 hours",
-                   pattern: str = "route_log*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+def hourly_ratings(spark: SparkSession, source: str, out_dir: str, lateness: str = "2 hours",
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts of rated slots by event time, each hour closed once the watermark passes it.
 
     The watermark trails the newest event time by ``lateness``.  Rows older
@@ -152,7 +149,7 @@ def hourly_ratings(spark: SparkSession, source_dir: str, out_dir: str, lateness:
     every Spark query with more than one stateful step, a batch judges
     lateness by the watermark the previous batch ended with.
     """
-    stream = read_log_stream(spark, source_dir, pattern, max_files_per_trigger)
+    stream = read_log_stream(spark, source, max_files_per_trigger)
     entries = stream.withWatermark("logged_at", lateness).dropDuplicatesWithinWatermark(["entry_id"])
     slots = entries.select(
         "logged_at",
@@ -176,4 +173,4 @@ def hourly_ratings(spark: SparkSession, source_dir: str, out_dir: str, lateness:
 def hourly_ratings_watermarked_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly rating counts of the route log with a two-hour lateness allowance."""
     folder = run_folder(spark, "hourly_ratings_watermarked_stream", out_dir)
-    return hourly_ratings(spark, tables_dir, folder, pattern="route_log.parquet")
+    return hourly_ratings(spark, table_path(tables_dir, "route_log"), folder)
