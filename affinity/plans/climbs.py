@@ -578,25 +578,6 @@ from k join route_catalog cat using (climb_id) where rank <= 20
 """
 
 
-def ratings_wide_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Averaged ratings as a climber x route matrix: one column per rated route (named by its id), 0 when missing.
-
-    The wide layout is an export format for tools that want a dense
-    matrix; the route list is bounded by ``spark.sql.pivotMaxValues`` and
-    the job fails with a clear message beyond it rather than silently
-    dropping routes.
-    """
-    pairs = R.mean_per_pair(_ratings(spark, tables_dir))
-    routes = pairs.select("climb_id").distinct()
-    limit = int(spark.conf.get("spark.sql.pivotMaxValues", "10000"))
-    n_routes = routes.count()
-    if n_routes > limit:
-        raise ValueError(f"{n_routes} routes exceed spark.sql.pivotMaxValues={limit}; export the long form instead")
-    ids = [r.climb_id for r in routes.orderBy("climb_id").collect()]
-    wide = pairs.groupBy("user_id").pivot("climb_id", ids).agg(F.first("rating"))
-    return wide.fillna(0.0).select("user_id", *[F.col(str(i)) for i in ids])
-
-
 ROUTE_LOG_TO_RATINGS_INGEST_SQL = ROUTE_LOG_TO_RATINGS_SQL
 """The incremental ingest ends in the same table as the batch conversion."""
 
