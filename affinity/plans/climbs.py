@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.timeparts import utc_year
-from affinity.operators import logs, ratings as R, recommend
+from affinity.operators import deliveries, logs, ratings as R, recommend
 from affinity.plans.outputs import run_folder, write_table
 from affinity.sources.csv import read_csv, write_csv
 from affinity.session import checkpoint_dir
@@ -39,19 +39,57 @@ def _log(spark, d, columns=None):
 
 # ---------------------------------------------------------------- route log
 
-def log_slots_to_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_slots_to_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both rating slots of every log row as one long bag of (climb_id, user_id, rating).
 
-    Copies are kept as delivered; a slot with stars but no user fails the job.
+    Copies are kept as delivered.  Slots with stars but no user are no ratings:
+    they are written to ``quarantine`` (entry_id, slot) under the run folder,
+    once for each delivered row.
     """
-    return logs.stack_slots_strict(_log(spark, tables_dir, [
-        "entry_id", "climb_id", "user_id1", "user_stars1", "user_id2", "user_stars2"]))
+    good, bad = logs.split_userless(logs.rated_slots(_log(spark, tables_dir, [
+        "entry_id", "climb_id", "user_id1", "user_stars1", "user_id2", "user_stars2"])))
+    write_table(bad.select("entry_id", "slot"), f"{run_folder(spark, 'log_slots_to_ratings', out_dir)}/quarantine")
+    return good.select("climb_id", "user_id", "rating")
 
 
 LOG_SLOTS_TO_RATINGS_SQL = """
-select climb_id, user_id1 as user_id, user_stars1 as rating from route_log where user_stars1 is not null
+select climb_id, user_id1 as user_id, user_stars1 as rating from route_log
+where user_stars1 is not null and user_id1 is not null
 union all
-select climb_id, user_id2, user_stars2 from route_log where user_stars2 is not null
+select climb_id, user_id2, user_stars2 from route_log where user_stars2 is not null and user_id2 is not null
+"""
+
+
+def log_csv_import_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delivered CSV lines to a typed log table with each entry once, as it first arrived.
+
+    Writes ``log`` and, for lines that cannot be used, ``quarantine``
+    (delivery_id, line_id, line) under the run folder; returns the log table.
+    """
+    lines = deliveries.parse_lines(spark.read.parquet(table_path(tables_dir, "log_deliveries")))
+    folder = run_folder(spark, "log_csv_import", out_dir)
+    write_table(deliveries.unusable_lines(lines), f"{folder}/quarantine")
+    return write_table(deliveries.first_arrivals(lines), f"{folder}/log")
+
+
+LOG_CSV_IMPORT_SQL = """
+with f as (
+  select delivery_id, line_id, unnest(regexp_extract(line, '^""" + ",".join(['("(?:[^"]|"")*"|[^",][^,]*|)'] * 9) + """$',
+    ['entry', 'logged', 'climb', 'name', 'grade', 'u1', 's1', 'u2', 's2']))
+  from log_deliveries),
+t as (
+  select *, try_cast(entry as bigint) as entry_id, try_cast(logged as timestamptz) as logged_at,
+         try_cast(climb as bigint) as climb_id,
+         case when name[1] = '"' then replace(name[2:-2], '""', '"') else name end as climb_name,
+         nullif(case when grade[1] = '"' then replace(grade[2:-2], '""', '"') else grade end, '') as climb_grade
+  from f)
+select distinct on (entry_id) entry_id, logged_at, climb_id, climb_name, climb_grade,
+       try_cast(split_part(u1, '.', 1) as bigint) as user_id1, try_cast(s1 as double) as user_stars1,
+       try_cast(split_part(u2, '.', 1) as bigint) as user_id2, try_cast(s2 as double) as user_stars2
+from t where entry_id is not null and logged_at is not null and climb_id is not null and climb_name <> ''
+  and regexp_full_match(u1, '([0-9]+([.]0)?)?') and regexp_full_match(u2, '([0-9]+([.]0)?)?')
+  and (s1 = '' or try_cast(s1 as double) is not null) and (s2 = '' or try_cast(s2 as double) is not null)
+order by entry_id, delivery_id, line_id
 """
 
 
@@ -210,9 +248,12 @@ def catalog_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def ratings_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the long ratings of the log as header-less CSV (climb_id, user_id, rating); return the file's rows."""
+    """Write the long ratings of the log as header-less CSV (climb_id, user_id, rating); return the file's rows.
+
+    Slots with stars but no user go to ``quarantine`` beside the file.
+    """
     folder = run_folder(spark, "ratings_csv_export", out_dir)
-    write_csv(log_slots_to_ratings(spark, tables_dir), f"{folder}/ratings_csv")
+    write_csv(log_slots_to_ratings(spark, tables_dir, folder), f"{folder}/ratings_csv")
     return read_csv(spark, f"{folder}/ratings_csv", "climb_id bigint, user_id bigint, rating double")
 
 

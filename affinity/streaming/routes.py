@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.functions.timeparts import utc_date
-from affinity.operators import logs
+from affinity.operators import deliveries, logs
 from affinity.plans.outputs import run_folder
 from affinity.sources.tables import table_path
 
@@ -137,9 +137,8 @@ def daily_log_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     return daily_counts(spark, table_path(tables_dir, "route_log"), folder)
 
 
-def hourly_ratings(spark: SparkSession, source: str, out_dir: str, lateness: str = "2 hours",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly counts of rated slots by event time, each hour closed once the watermark passes it.
+def close_hours(entries: DataFrame, out_dir: str, lateness: str) -> DataFrame:
+    """Rated slots per hour of event time of a stream of log entries, each hour closed once the watermark passes it.
 
     The watermark trails the newest event time by ``lateness``.  Rows older
     than the watermark when they arrive are dropped (the allowance is the
@@ -149,28 +148,47 @@ def hourly_ratings(spark: SparkSession, source: str, out_dir: str, lateness: str
     every Spark query with more than one stateful step, a batch judges
     lateness by the watermark the previous batch ended with.
     """
-    stream = read_log_stream(spark, source, max_files_per_trigger)
-    entries = stream.withWatermark("logged_at", lateness).dropDuplicatesWithinWatermark(["entry_id"])
+    entries = entries.withWatermark("logged_at", lateness).dropDuplicatesWithinWatermark(["entry_id"])
     slots = entries.select(
         "logged_at",
         F.inline(F.array(F.struct(F.col("user_id1").alias("u"), F.col("user_stars1").alias("stars")),
                          F.struct(F.col("user_id2").alias("u"), F.col("user_stars2").alias("stars")))))
     rated = slots.where(F.col("stars").isNotNull() & F.col("u").isNotNull())
-    hourly = rated.groupBy(F.window("logged_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.avg("stars").alias("mean_stars"))
-    out = hourly.select(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"),
-                        "n_ratings", "mean_stars")
+    hourly = rated.groupBy(F.window("logged_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n_ratings"))
     result_path = f"{out_dir}/hourly"
-    query = (out.writeStream.outputMode("append").format("parquet")
+    query = (hourly.select(F.col("w.start").alias("hour"), "n_ratings")
+             .writeStream.outputMode("append").format("parquet")
              .option("path", result_path)
              .option("checkpointLocation", f"{out_dir}/_checkpoint_hourly")
              .trigger(availableNow=True).start())
     _run(query)
-    return spark.read.schema("hour_start timestamp, hour_end timestamp, n_ratings bigint, mean_stars double") \
-        .parquet(result_path)
+    return entries.sparkSession.read.schema("hour timestamp, n_ratings bigint").parquet(result_path)
+
+
+def hourly_ratings(spark: SparkSession, source: str, out_dir: str, lateness: str = "2 hours",
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """:func:`close_hours` over the route log at ``source``."""
+    return close_hours(read_log_stream(spark, source, max_files_per_trigger), out_dir, lateness)
+
+
+def hourly_ratings_by_delivery(spark: SparkSession, delivered: DataFrame, out_dir: str,
+                               lateness: str = "7 days") -> DataFrame:
+    """:func:`close_hours` over delivered CSV lines, one delivery per micro-batch in the order of their ids.
+
+    The stream reads announcements, a small file for each delivery, and joins
+    them with the lines; so a delivery is one step however many files hold it.
+    A later run on the same ``out_dir`` announces and reads only new deliveries.
+    """
+    announced = f"{out_dir}/announced"
+    for (delivery,) in delivered.select("delivery_id").distinct().orderBy("delivery_id").toLocalIterator():
+        if not _exists(spark, f"{announced}/{delivery}/_SUCCESS"):
+            spark.range(delivery, delivery + 1, 1, 1).write.mode("overwrite").parquet(f"{announced}/{delivery}")
+    news = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", "1").parquet(f"{announced}/*")
+    lines = deliveries.parse_lines(delivered.join(F.broadcast(news), F.col("delivery_id") == F.col("id")))
+    return close_hours(lines.where("usable").select(*deliveries.ENTRY_COLUMNS), out_dir, lateness)
 
 
 def hourly_ratings_watermarked_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hourly rating counts of the route log with a two-hour lateness allowance."""
+    """Hourly rating counts of the delivered log; entries may be up to seven days late."""
     folder = run_folder(spark, "hourly_ratings_watermarked_stream", out_dir)
-    return hourly_ratings(spark, table_path(tables_dir, "route_log"), folder)
+    return hourly_ratings_by_delivery(spark, spark.read.parquet(table_path(tables_dir, "log_deliveries")), folder)

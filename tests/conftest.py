@@ -15,7 +15,7 @@ import pytest
 from affinity.session import build_session
 
 PROJECT_TABLES = ["route_log", "route_catalog", "climb_ratings", "member_conditions",
-                  "member_flags", "condition_labels"]
+                  "member_flags", "condition_labels", "log_deliveries"]
 
 
 def data_root() -> str:

@@ -8,9 +8,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 
-from affinity.operators import logs
 from affinity.plans import climbs
 from affinity.sources.csv import read_csv, write_csv
 from affinity.streaming import routes
@@ -49,34 +47,22 @@ def test_auc_report_layout(spark, scratch, sf001):
     assert any(ln.endswith(",") for ln in lines[1:]), "null AUC written as an empty field"
 
 
-def test_strict_slots_fail_and_name_the_row(spark):
-    log = spark.createDataFrame(
-        [(10, 5, 7, 3.0, None, None), (11, 5, None, 2.0, None, None)],
-        "entry_id bigint, climb_id bigint, user_id1 bigint, user_stars1 double, user_id2 bigint, user_stars2 double")
-    with pytest.raises(Exception, match="entry_id=11 slot=1"):
-        logs.stack_slots_strict(log).collect()
+def test_log_slots_quarantine_userless_slots(spark, scratch):
+    tables, out = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    spark.createDataFrame(
+        [(10, 5, 7, 3.0, None, None), (10, 5, 7, 3.0, None, None), (11, 5, None, 2.0, 9, 0.0),
+         (11, 5, None, 2.0, 9, 0.0), (12, 6, None, None, 8, 1.0), (13, 6, 4, None, None, None)],
+        "entry_id bigint, climb_id bigint, user_id1 bigint, user_stars1 double, user_id2 bigint, user_stars2 double",
+    ).write.parquet(f"{tables}/route_log.parquet")
+    want = [(5, 7, 3.0), (5, 7, 3.0), (5, 9, 0.0), (5, 9, 0.0), (6, 8, 1.0)]
+    assert sorted(map(tuple, climbs.log_slots_to_ratings(spark, tables, f"{out}/a").collect())) == want
+    assert sorted(map(tuple, climbs.ratings_csv_export(spark, tables, f"{out}/b").collect())) == want
+    for run in "ab":
+        assert [tuple(r) for r in spark.read.parquet(f"{out}/{run}/quarantine").collect()] == [(11, 1), (11, 1)]
 
 
-def test_strict_slots_fail_on_a_count_too(spark):
-    log = spark.createDataFrame(
-        [(10, 5, 7, 3.0, None, None), (11, 5, None, 2.0, None, None)],
-        "entry_id bigint, climb_id bigint, user_id1 bigint, user_stars1 double, user_id2 bigint, user_stars2 double")
-    with pytest.raises(Exception, match="entry_id=11 slot=1"):
-        logs.stack_slots_strict(log).count()
-
-
-def test_strict_slots_keep_unrated_userless_slots_out(spark):
-    log = spark.createDataFrame(
-        [(10, 5, 7, 3.0, None, None), (10, 5, 7, 3.0, None, None), (12, 6, None, None, 8, 1.0)],
-        "entry_id bigint, climb_id bigint, user_id1 bigint, user_stars1 double, user_id2 bigint, user_stars2 double")
-    rows = sorted(tuple(r) for r in logs.stack_slots_strict(log).collect())
-    assert rows == [(5, 7, 3.0), (5, 7, 3.0), (6, 8, 1.0)]
-    assert logs.stack_slots_strict(log).count() == 3
-
-
-def test_log_slots_fail_on_given_tables(spark, sf001):
-    with pytest.raises(Exception, match="stars but no user"):
-        climbs.log_slots_to_ratings(spark, sf001).collect()
+def test_log_slots_match_sql(spark, sf001):
+    assert_same_rows(climbs.log_slots_to_ratings(spark, sf001), climbs.LOG_SLOTS_TO_RATINGS_SQL, sf001)
 
 
 def _split_log(src: str, dest: str) -> list[str]:
@@ -133,7 +119,7 @@ def test_hourly_stream_closes_hours(spark, scratch, sf001):
         _publish(f)
     hourly = routes.hourly_ratings(spark, src, out, lateness="2 hours", max_files_per_trigger=1).collect()
     assert hourly and all(r.n_ratings > 0 for r in hourly)
-    keys = [r.hour_start for r in hourly]
+    keys = [r.hour for r in hourly]
     assert len(keys) == len(set(keys)), "a closed hour is written once"
 
 
@@ -164,7 +150,7 @@ def test_hourly_stream_drops_rows_behind_the_watermark(spark, scratch):
     for i, b in enumerate(batches):
         pq.write_table(b, f"{src}/route_log_{i}.parquet")
         os.utime(f"{src}/route_log_{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
-    got = {r.hour_start.hour: r.n_ratings
+    got = {r.hour.hour: r.n_ratings
            for r in routes.hourly_ratings(spark, src, out, lateness="2 hours", max_files_per_trigger=1).collect()}
     assert got[1] == 1, "the late row for hour 1 arrived after its hour closed and is dropped"
     assert got[8] == 2, "the row for hour 8 arrived within the allowance and counts"
