@@ -12,6 +12,7 @@ same estimator serves the plain and the weighted-lambda jobs.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
@@ -91,7 +92,7 @@ def rmse_over_all_rows(model: ALSModel, rows: DataFrame) -> float | None:
     return float(((agg["sse"] or 0.0) / agg["n"]) ** 0.5)
 
 
-@dataclass
+@dataclass(frozen=True)
 class GridPoint:
     rank: int
     iterations: int
@@ -100,8 +101,11 @@ class GridPoint:
 
 
 def grid(ranks, iterations, regs, alphas=(None,)) -> list[GridPoint]:
-    """Grid points in listed order (rank, then iterations, then regularization, then alpha)."""
-    return [GridPoint(r, i, g, a) for r, i, g, a in itertools.product(ranks, iterations, regs, alphas)]
+    """Distinct grid points in listed order (rank, then iterations, then regularization, then alpha)."""
+    lists = dict(ranks=ranks, iterations=iterations, regs=regs, alphas=alphas)
+    if empty := [name for name, values in lists.items() if not values]:
+        raise ValueError(f"no values to search for: {', '.join(empty)}")
+    return list(dict.fromkeys(GridPoint(*values) for values in itertools.product(*lists.values())))
 
 
 GRID_PARALLELISM = 4
@@ -110,9 +114,10 @@ that leaves cores idle between them; concurrent fits fill those gaps."""
 
 
 def grid_search(train: DataFrame, validation: DataFrame, points: list[GridPoint], implicit: bool = False,
-                parallelism: int = GRID_PARALLELISM) -> tuple[list[tuple[GridPoint, float | None]], int, ALSModel]:
+                parallelism: int = GRID_PARALLELISM, error: Callable = rmse_over_all_rows) -> tuple[list[tuple[GridPoint, float | None]], int, ALSModel]:
     """Fit every point (each fit is a distributed job), score it on validation, return results,
     the index of the best point (lowest error, first in grid order on ties) and its model.
+    ``error`` takes a model and rows.
 
     Up to ``parallelism`` points are fitted concurrently from driver threads,
     each submitting its own jobs under the caller's job group and scheduler
@@ -123,7 +128,7 @@ def grid_search(train: DataFrame, validation: DataFrame, points: list[GridPoint]
     def fit_and_score(p: GridPoint) -> tuple[ALSModel, float | None]:
         model = fit(train, p.rank, p.iterations, p.reg_param, implicit=implicit,
                     alpha=p.alpha if p.alpha is not None else 1.0)
-        return model, rmse_over_all_rows(model, validation)
+        return model, error(model, validation)
 
     results, best, best_model, first_model = [], None, None, None
     with ThreadPool(max(1, min(parallelism, len(points)))) as pool:

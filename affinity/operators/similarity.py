@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 from affinity.operators.conditions import condition_ids
 from affinity.operators.indexing import number_rows
 
-PAIR_TASK_MEMBERS = 256
-"""Left-side members of one condition per task when forming similarity pairs: a task
-emits at most this many times the condition's member count pairs."""
-
 
 def condition_weights(cells: DataFrame, n_members: int) -> DataFrame:
     """Per condition 1..254: train_count, all_count, base_rate = c/N, idf = ln(N/c) (0 when c = 0).
@@ -61,54 +57,6 @@ def member_norms(members: DataFrame, cells: DataFrame, weights: DataFrame) -> Da
         F.when(sq > 0, F.lit(1.0) / F.sqrt(sq)).otherwise(F.lit(0.0)).alias("inv_norm"))
 
 
-def member_similarity(cells: DataFrame, weights: DataFrame, norms: DataFrame,
-                      task_members: int = PAIR_TASK_MEMBERS) -> DataFrame:
-    """All ordered pairs u <> v with sim > 0 (both orders, no self pairs).
-
-    The pairs are the output, so their number is what it is; the work to
-    form them is kept to one unordered pass.  Each member's train cells
-    carry its inverse norm and its number of weighted conditions, pairs
-    u1 < u2 are formed per condition, summed only where both members hold
-    several conditions, and emitted in both orders at the end.  The
-    pair join is salted per condition so that a condition held by a large
-    share of members is spread over ceil(c / task_members) tasks instead
-    of one: the left side gets a salt from a hash of its member, the right
-    side is repeated once per salt.  Conditions with idf 0 add nothing and
-    are left out before the join.
-    """
-    w = weights.where(F.col("idf") > 0).select(
-        "hcc_id", (F.col("idf") * F.col("idf")).alias("w2"),
-        F.greatest(F.lit(1), F.ceil(F.col("train_count") / F.lit(task_members))).cast("int").alias("salts"))
-    weighted = train_cells(cells).join(F.broadcast(w), "hcc_id")
-    per_member = (weighted.groupBy("eci").agg(F.count(F.lit(1)).alias("nw"))
-                  .join(norms.select("eci", "inv_norm"), "eci"))
-    tc = weighted.join(per_member, "eci")
-    left = tc.select(F.col("eci").alias("u1"), "hcc_id", "w2", F.col("inv_norm").alias("i1"),
-                     F.col("nw").alias("n1"),
-                     F.pmod(F.xxhash64("eci"), F.col("salts")).cast("int").alias("salt"))
-    right = tc.select(F.col("eci").alias("u2"), "hcc_id", F.col("inv_norm").alias("i2"), F.col("nw").alias("n2"),
-                      F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
-    # The inputs are small and the output large, so the join is given one task per
-    # salt group explicitly; left to itself, partition coalescing would merge the
-    # tiny inputs into a few tasks that then emit every pair.
-    n_tasks = max(1, int(w.agg(F.sum("salts")).first()[0] or 1))
-    left = left.repartition(n_tasks, "hcc_id", "salt")
-    right = right.repartition(n_tasks, "hcc_id", "salt")
-    joined = left.join(right, ["hcc_id", "salt"]).where(F.col("u1") < F.col("u2"))
-    # A member with a single weighted condition shares at most that one with anybody,
-    # so its pairs are final as joined; only pairs of two multi-condition members are summed.
-    single = (joined.where(F.least("n1", "n2") == 1)
-              .select("u1", "u2", (F.col("w2") * F.col("i1") * F.col("i2")).alias("sim")))
-    multi = (joined.where(F.least("n1", "n2") > 1)
-             .groupBy("u1", "u2")
-             .agg(F.sum("w2").alias("dot"), F.max("i1").alias("i1"), F.max("i2").alias("i2"))
-             .select("u1", "u2", (F.col("dot") * F.col("i1") * F.col("i2")).alias("sim")))
-    sims = single.unionByName(multi).where(F.col("sim") > 0)
-    both = F.inline(F.array(F.struct(F.col("u1").alias("a"), F.col("u2").alias("b")),
-                            F.struct(F.col("u2").alias("a"), F.col("u1").alias("b"))))
-    return sims.select(both, "sim").select(F.col("a").alias("u1"), F.col("b").alias("u2"), "sim")
-
-
 def next_member_pairs(members: DataFrame) -> DataFrame:
     """(u1, u2): each member with the member of the next larger eci (numbered without a global window)."""
     numbered = number_rows(members.select("eci").distinct(), [F.col("eci")], name="pos")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.hashing import split_digit, three_way_split
+from affinity.operators import condition_sets
 from affinity.operators import conditions as CN
 from affinity.operators import neighborhood as NB
 from affinity.operators import roc as ROC
@@ -252,7 +253,7 @@ MEMBER_NORMS_SQL = f"with {_WEIGHTS_SQL} select eci, sq_norm, inv_norm from norm
 def member_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverse-frequency cosine similarity of all ordered member pairs sharing a weighted train condition."""
     ctx = MemberContext(spark, tables_dir)
-    return SIM.member_similarity(ctx.cells, ctx.weights, ctx.norms)
+    return condition_sets.member_similarity(ctx.cells, ctx.weights)
 
 
 _SIM_SQL = f"""{_WEIGHTS_SQL},
@@ -507,20 +508,9 @@ NEIGHBOURS_K = 10
 
 
 def member_neighbours_top_k(spark: SparkSession, tables_dir: str, k: int = NEIGHBOURS_K) -> DataFrame:
-    """Each member's k most similar members (ties by smaller eci), the neighbours behind their scores.
-
-    The rank filter is planned as a group limit on both sides of the
-    shuffle, so each task forwards at most k rows per member however many
-    neighbours a member has.  Ranking uses the similarity to 12 decimals.
-    """
+    """Each member's k most similar members (ties by smaller eci), the neighbours behind their scores."""
     ctx = MemberContext(spark, tables_dir)
-    pairs = SIM.member_similarity(ctx.cells, ctx.weights, ctx.norms)
-    # Equal similarities reached by different summation orders differ in the last bits;
-    # rank on 12 decimals so such ties fall to the smaller eci.
-    key = F.rint(F.col("sim") * F.lit(1e12))
-    w = Window.partitionBy("u1").orderBy(key.desc(), F.col("u2").asc())
-    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(F.col("u1").alias("eci"), F.col("rank").cast("int"), F.col("u2").alias("neighbour"), "sim"))
+    return condition_sets.nearest_members(ctx.cells, ctx.weights, k)
 
 
 MEMBER_NEIGHBOURS_TOP_K_SQL = f"""with {_SIM_SQL},

@@ -42,7 +42,8 @@ def _rated(spark, d):
     return R.rated(read_table(spark, d, "climb_ratings", ["user_id", "climb_id", "rating"]))
 
 
-def _split(spark, d):
+def rating_splits(spark, d):
+    """Train, validation and test ratings as ALS input."""
     rows = R.three_way(_rated(spark, d))
     return (FX.als_input(rows.where(F.col("split") == s), "user_id", "climb_id", "rating") for s in
             ("train", "validation", "test"))
@@ -57,7 +58,7 @@ def _back(df: DataFrame) -> DataFrame:
 
 def _explicit_grid(spark, tables_dir):
     checkpoint_dir(spark)
-    train, validation, test = _split(spark, tables_dir)
+    train, validation, test = rating_splits(spark, tables_dir)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     points = FX.grid(EXPLICIT_GRID["ranks"], EXPLICIT_GRID["iterations"], EXPLICIT_GRID["regs"])
     results, best, model = FX.grid_search(train, validation, points)
@@ -108,7 +109,7 @@ def als_top20_for_user(spark: SparkSession, tables_dir: str, user_id: int = FOCU
 
 def als_explicit_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Explicit ALS (rank 4, 10 iterations, reg 0.10) on train; predictions for test rows of known climbers and routes."""
-    train, _, test = _split(spark, tables_dir)
+    train, _, test = rating_splits(spark, tables_dir)
     checkpoint_dir(spark)
     model = FX.fit(train, EXPLICIT_CHOSEN["rank"], EXPLICIT_CHOSEN["max_iter"], EXPLICIT_CHOSEN["reg"])
     return _back(FX.predict(model, test)).select("user_id", "climb_id", "rating", "prediction")
@@ -173,20 +174,24 @@ def _with_ids(flags: DataFrame) -> DataFrame:
     return flags.join(dense_id_map(flags.where("flag > 0"), "eci", "dense_id"), "eci", "left")
 
 
-def _flags_with_ids(spark, tables_dir):
+def flags_with_ids(spark, tables_dir):
+    """Member flags with dense member ids and their split."""
     flags = read_table(spark, tables_dir, "member_flags")
     return _with_ids(flags).withColumn("split", three_way_split(split_digit("eci", "hcc_id")))
 
 
-def _implicit_model(train_rows: DataFrame):
-    """Implicit ALS on the positive rows only: a zero flag adds no preference, so leaving
+def positive_flags(rows: DataFrame) -> DataFrame:
+    """ALS input of the positive rows only: a zero flag adds no preference, so leaving
     zero rows out keeps the model (and its random start) independent of them."""
-    positives = FX.als_input(train_rows.where(F.col("flag") > 0), "dense_id", "hcc_id", "flag")
-    return FX.fit(positives, IMPLICIT_CHOSEN["rank"], IMPLICIT_CHOSEN["max_iter"], IMPLICIT_CHOSEN["reg"],
+    return FX.als_input(rows.where(F.col("flag") > 0), "dense_id", "hcc_id", "flag")
+
+
+def _implicit_model(train_rows: DataFrame):
+    return FX.fit(positive_flags(train_rows), IMPLICIT_CHOSEN["rank"], IMPLICIT_CHOSEN["max_iter"], IMPLICIT_CHOSEN["reg"],
                   implicit=True, alpha=IMPLICIT_CHOSEN["alpha"])
 
 
-def _implicit_predictions(model, train_rows: DataFrame, rows: DataFrame) -> DataFrame:
+def implicit_predictions(model, train_rows: DataFrame, rows: DataFrame) -> DataFrame:
     """Predictions for rows whose member and condition occur in train (any flag).
 
     A member or condition that occurs in train with zero flags only has a
@@ -207,7 +212,7 @@ def _scored(model, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", pred)
 
 
-def _implicit_rmse(preds: DataFrame, n_rows: int) -> float | None:
+def implicit_rmse(preds: DataFrame, n_rows: int) -> float | None:
     sse = preds.agg(F.sum(F.pow(F.col("prediction") - F.col("flag"), 2))).first()[0]
     return None if not n_rows else float(((sse or 0.0) / n_rows) ** 0.5)
 
@@ -215,7 +220,7 @@ def _implicit_rmse(preds: DataFrame, n_rows: int) -> float | None:
 def implicit_als_training_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Implicit ALS on member flags (dense member ids); validation and test error, split sizes, factors."""
     checkpoint_dir(spark)
-    rows = _flags_with_ids(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = flags_with_ids(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("split") == "train")
     model = _implicit_model(train)
     folder = run_folder(spark, "implicit_als_training_job", out_dir)
@@ -226,7 +231,7 @@ def implicit_als_training_job(spark: SparkSession, tables_dir: str, out_dir: str
     errs = []
     for s in ("validation", "test"):
         part = rows.where(F.col("split") == s)
-        errs.append(_implicit_rmse(_implicit_predictions(model, train, part), part.count()))
+        errs.append(implicit_rmse(implicit_predictions(model, train, part), part.count()))
     rows.unpersist()
     p = IMPLICIT_CHOSEN
     return spark.createDataFrame([(p["rank"], p["max_iter"], p["alpha"], p["reg"], errs[0], True, errs[1])],
@@ -237,11 +242,11 @@ def implicit_als_training_job(spark: SparkSession, tables_dir: str, out_dir: str
 def als_implicit_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Implicit ALS on train flags; predicted preference of test rows whose member and condition occur in train."""
     checkpoint_dir(spark)
-    rows = _flags_with_ids(spark, tables_dir)
+    rows = flags_with_ids(spark, tables_dir)
     train = rows.where(F.col("split") == "train")
     model = _implicit_model(train)
     test = rows.where(F.col("split") == "test")
-    return _implicit_predictions(model, train, test).select("eci", "hcc_id", "flag", "prediction")
+    return implicit_predictions(model, train, test).select("eci", "hcc_id", "flag", "prediction")
 
 
 def implicit_condition_propensity(spark: SparkSession, tables_dir: str, n: int = PROPENSITY_TOP) -> DataFrame:

@@ -134,7 +134,7 @@ def test_propensity_never_lists_recorded_conditions(spark, sf001):
 
 
 def test_concurrent_grid_equals_sequential_grid(spark, sf001):
-    train, validation, _ = M._split(spark, sf001)
+    train, validation, _ = M.rating_splits(spark, sf001)
     train = train.persist()
     points = FX.grid((2, 3), (3,), (0.05, 0.5))
     seq, seq_best, _ = FX.grid_search(train, validation, points, parallelism=1)

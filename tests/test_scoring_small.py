@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from affinity.operators import condition_sets
 from affinity.operators import neighborhood as NB
 from affinity.operators import roc as ROC
 from affinity.operators import similarity as SIM
@@ -42,7 +43,7 @@ def test_idf(example):
 
 def test_similarity(example):
     cells, _, weights, norms, _ = example
-    sims = {(r.u1, r.u2): r.sim for r in SIM.member_similarity(cells, weights, norms).collect()}
+    sims = {(r.u1, r.u2): r.sim for r in condition_sets.member_similarity(cells, weights).collect()}
     expected = {(0, 1): 0.486935, (0, 4): 1.0, (1, 2): 0.432141, (1, 4): 0.486935}
     expected.update({(b, a): v for (a, b), v in list(expected.items())})
     assert sims == pytest.approx(expected, abs=1e-6)
@@ -130,8 +131,8 @@ def test_salted_pair_join_equals_unsalted(spark, sf001):
     """Splitting a popular condition over many tasks changes no pair."""
     from affinity.plans.members import MemberContext
     ctx = MemberContext(spark, sf001)
-    many = {(r.u1, r.u2): r.sim for r in SIM.member_similarity(ctx.cells, ctx.weights, ctx.norms, 3).collect()}
-    one = {(r.u1, r.u2): r.sim for r in SIM.member_similarity(ctx.cells, ctx.weights, ctx.norms, 10**9).collect()}
+    many = {(r.u1, r.u2): r.sim for r in condition_sets.member_similarity(ctx.cells, ctx.weights, 3).collect()}
+    one = {(r.u1, r.u2): r.sim for r in condition_sets.member_similarity(ctx.cells, ctx.weights, 10**9).collect()}
     assert many.keys() == one.keys() and len(one) > 100
     assert all(abs(many[k] - one[k]) < 1e-12 for k in one)
 
