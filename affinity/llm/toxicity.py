@@ -6,6 +6,11 @@ their average goes through a linear layer with a softmax over the two labels.
 Embeddings and layer are learned together, so a misspelt or unknown word gets
 its meaning from the parts it shares with known ones.
 
+Most subwords say nothing about the label, and there are enough of them to
+learn every labelled text by heart.  So each counts by how clearly its share of
+the texts differs between the labels, and not at all if chance explains the
+difference.  What is left also shows in languages with few labelled texts.
+
 The model is fitted on a bounded sample of labelled documents.  To score, the
 layer is applied to every embedding beforehand, which leaves one number for
 each subword to average.
@@ -31,6 +36,9 @@ SUBWORD_BYTES = (3, 4, 5)
 PRIOR_WEIGHT = 200
 """Weight of neutral subwords in every average, so that a few odd words do not decide a short text."""
 
+CHANCE = 4
+"""Standard errors by which a subword's mean shares under the two labels may differ by chance."""
+
 _FOLDED = np.where(ALPHANUMERIC, np.arange(256), 0).astype(np.uint8)
 """Bytes of words, A-Z as a-z; all others are the border 0."""
 _FOLDED[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
@@ -94,9 +102,26 @@ class SubwordModel:
         return 1 / (1 + np.exp(np.clip(-mean - self.bias, -500, 500)))
 
 
+def telling(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
+    """How far each subword's mean shares under the two labels are apart beyond :data:`CHANCE`, in standard errors.
+
+    Few texts cannot show so large a difference; the limit is then half of the largest one.
+    """
+    sums, squares = np.zeros((2, BUCKETS)), np.zeros(BUCKETS)
+    for (buckets, shares), label in zip(texts, labels):
+        sums[label, buckets] += shares
+        squares[buckets] += shares.astype(float) ** 2
+    counts = np.bincount(labels, minlength=2)
+    variance = squares / len(texts) - (sums.sum(axis=0) / len(texts)) ** 2
+    apart = np.abs(sums[1] / counts[1] - sums[0] / counts[0]) / np.sqrt(np.maximum(variance, 1e-14) * (1 / counts).sum())
+    return np.maximum(apart - min(CHANCE, apart.max() / 2), 0)
+
+
 def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int = 4, rounds: int = 10,
         batch: int = 32, step: float = 0.5) -> SubwordModel:
     """Learn embeddings of length ``size`` and the layer above them from :func:`bags`, by adaptive gradient steps."""
+    scale = telling(texts, labels)
+    texts = [(buckets[kept], shares[kept] * scale[buckets[kept]]) for buckets, shares in texts for kept in [scale[buckets] > 0]]
     random = np.random.default_rng(3)
     embeddings = random.normal(0, 0.1, (BUCKETS, size))
     layer, bias = random.normal(0, 0.1, (size, 2)), np.zeros(2)
@@ -121,7 +146,7 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: in
             bias = bias - 0.05 * error.mean(axis=0)
             seen_rows[used] += (push ** 2).mean(axis=1)
             embeddings[used] -= pace * push / np.sqrt(seen_rows[used])[:, None]
-    return SubwordModel(embeddings @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0]))
+    return SubwordModel(scale * (embeddings @ (layer[:, 1] - layer[:, 0])), float(bias[1] - bias[0]))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list, np.ndarray]:

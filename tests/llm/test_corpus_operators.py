@@ -170,6 +170,22 @@ def test_classifiers_learn_on_some_and_hold_on_others(spark, scores, bad):
     assert {r["score"] for r in scores(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_toxic_stems_are_learned_in_a_rare_language(spark):
+    # All words here are made up.
+    pick = random.Random(7)
+    parts = {"common": ["ka", "lo", "mi", "tu", "ra", "en", "so"], "rare": ["eau", "oi", "ch", "ou", "re", "pa", "ux"]}
+    stem = {"common": "blorgo", "rare": "reeux"}
+    word = lambda x: "".join(pick.choices(parts[x], k=pick.randrange(1, 5)))
+    langs, toxic = ["rare" if i % 5 == 0 else "common" for i in range(1000)], [int(i % 8 < 2) for i in range(1000)]
+    texts = [" ".join([word(x) for _ in range(150)] + [stem[x] + word(x) for _ in range(4 * y)]) for x, y in zip(langs, toxic)]
+    labels = spark.createDataFrame(list(enumerate(toxic[:700])), "doc_id bigint, label int")
+    got = by_id(toxicity.toxicity_scores(frame(spark, texts), labels))
+    for lang in parts:
+        held_out = [i for i in range(700, 1000) if langs[i] == lang]
+        found = [toxic[i] for i in held_out if got[i]["score"] >= 0.5]
+        assert sum(found) >= 0.9 * sum(toxic[i] for i in held_out) and len(found) - sum(found) <= 0.03 * len(held_out)
+
+
 def test_languages_of_held_out_texts(spark):
     pick, parts = random.Random(6), {"en": ["the", "ing", "wh", "ed"], "de": ["sch", "ung", "ü", "ei"]}
     langs = ["en", "de"] * 30
