@@ -5,7 +5,8 @@ are the seeds.  The two words before a seed are a lexical pattern: "call me"
 or "card number".  Patterns and the identifier-like tokens after them form a
 graph.  A pattern is trusted as far as the tokens it introduces are known to
 be of one kind, a token as far as the patterns before it are trusted; both are
-scored in turn.  Tokens that trusted patterns introduce are reported as well,
+scored in turn.  Tokens that look like the kind but are not known yet count
+neither for nor against a pattern.  Tokens that trusted patterns introduce are reported as well,
 such as a phone number without its country code.
 
 Positions need no code outside Spark either: a text is split at the matches,
@@ -125,9 +126,14 @@ def discovered(places: DataFrame) -> DataFrame:
     followers = links.groupBy("context").agg(F.count_distinct("found").alias("followers"))
     known = seeds
     for _ in range(ROUNDS):
-        patterns = (known.groupBy("context", "kind").agg(F.sum("trust").alias("trust"), F.count("found").alias("n"))
-                    .where(F.col("n") >= LEAST_SEEDS).join(followers, "context")
-                    .select("context", "kind", (F.col("trust") / F.col("followers")).alias("pattern_trust")))
+        patterns = stored(known.groupBy("context", "kind").agg(F.sum("trust").alias("trust"), F.count("found").alias("n"))
+                          .where(F.col("n") >= LEAST_SEEDS).join(followers, "context"), "identifier-patterns")
+        undecided = (tokens.join(patterns.select("context", "kind"), ["context", "kind"])
+                     .join(known.select("context", "found"), ["context", "found"], "left_anti")
+                     .groupBy("context", "kind").agg(F.count("found").alias("undecided")))
+        decided = F.col("followers") - F.coalesce("undecided", F.lit(0))
+        patterns = patterns.join(undecided, ["context", "kind"], "left").select(
+            "context", "kind", (F.col("trust") / decided).alias("pattern_trust"))
         # A token is wrong only if all its patterns are.
         trusted = (tokens.join(patterns, ["context", "kind"]).groupBy("found", "kind")
                    .agg((1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("pattern_trust"), F.lit(1e-9)))))).alias("trust"))

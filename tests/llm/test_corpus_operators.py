@@ -128,6 +128,18 @@ def test_personal_data_positions_and_context(spark):
     assert [tuple(s) for s in got[16]["spans"]] == [(3, 11, 19)] and got[17]["spans"] == []
 
 
+def test_contexts_show_identifiers_that_are_mostly_unseen(spark):
+    # All numbers here are made up.
+    seeds = [f"+1 ({i:03d}) 555-77{i:02d}" for i in range(8)]
+    unseen = [f"555-88{i:02d}" for i in range(12)]
+    others = [f"x{i}77q{i}88z" for i in range(10, 18)]
+    texts = [f"call me at {n} now" for n in seeds + unseen] + [f"part no {n} now" for n in seeds + others + unseen[:1]]
+    texts[-1] = "part no 555-9901 now"
+    got = by_id(personal_data.personal_data(frame(spark, texts)))
+    assert [[tuple(s) for s in got[i]["spans"]] for i in range(8, 20)] == [[(3, 11, 19)]] * 12
+    assert all(got[i]["spans"] == [] for i in range(28, 37))
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
