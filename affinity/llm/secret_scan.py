@@ -58,13 +58,23 @@ class Rule:
         return find
 
 
+_BREAK = r"(?:\s|\\[nr])"
+"""White space, or a line break written as an escape, as in JSON."""
+
+_PRIVATE_KEY = (
+    r"-----BEGIN (?P<label>[A-Z ]{0,40}PRIVATE KEY)-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END (?P=label)-----"
+    rf"|(?:{_BREAK}++(?:Proc-Type|DEK-Info):(?:(?!\\[nr])[^\n])*+)*+"
+    rf"(?:{_BREAK}++(?:[A-Za-z0-9+/]{{20,}}+=*+|(?<=[\nnr])[A-Za-z0-9+/]++=*+(?=\s*?(?:\n|\Z)|\\[nr]|[\"'])))*+)")
+"""A key from its first line to its last; if that is missing, to the end of the Base64 text."""
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""",
          group=2, least=6, hints=("=", ":")),
     Rule("access", r"AKIA[A-Z0-9]+", least=20, hints=("AKIA",)),
     # Runs of hexadecimal digits are maximal, so asking for 24 at once finds the same ones.
     Rule("hex", r"[0-9a-f]{24,}", least=24),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", hints=("PRIVATE KEY-----",)),
+    Rule("private_key", _PRIVATE_KEY, hints=("PRIVATE KEY-----",)),
 )
 
 

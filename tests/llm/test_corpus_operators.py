@@ -98,6 +98,21 @@ def test_secrets_are_scanned_once_and_reported_everywhere(spark, tmp_path):
     assert redacted[0]["text"] == "é [secret]' x" and redacted[5]["text"] is None and redacted[0]["row"] == "clash"
 
 
+def test_private_keys_are_masked_whole(spark, tmp_path):
+    # All keys here are made up.
+    begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MIIEowIB+/" * 6 + "AKCA"
+    head = "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    texts = [f"see {begin}\n{line}\n{line}\nab==\n{end} there", f"see {begin}{head}\n{line}\n{end} there",
+             f"see {begin}\n{line}\n{line}\nQb1x\nand so on", f"see {begin}{head}\n{line}\nab==\nand so on",
+             f'see {begin}\\n{line}\\n{line}\\nab==\\n" there', f"see {begin} {line} {line} and so on",
+             f"see {begin} there", f"see {begin}\r\n{line}\r\nab==\r\n-----END CERTIFICATE-----", begin * 20_000]
+    got = by_id(secret_scan.redact(frame(spark, texts), str(tmp_path / "ledger")))
+    assert [got[i]["text"] for i in range(8)] == [
+        "see [secret] there", "see [secret] there", "see [secret]\nand so on", "see [secret]\nand so on",
+        'see [secret]\\n" there', "see [secret] and so on", "see [secret] there", "see [secret]\r\n-----END CERTIFICATE-----"]
+    assert got[8]["text"] == "[secret]" * 20_000
+
+
 def test_mix_meets_every_target_to_the_word(spark):
     pick = random.Random(2)
     texts = [" ".join(["w"] * pick.randrange(30)) for _ in range(200)] + [None, "w " * 5000]
