@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import decontaminate, language, mixing, near_duplicates, personal_data as pii, quality, rules, secret_scan, token_counts as tokens, toxicity
+from affinity.llm import (decontaminate, language, mixing, near_duplicates, personal_data as pii, quality, repeats, rules, secret_scan,
+                          token_counts as tokens, toxicity)
 from affinity.session import new_run_dir
 from affinity.sources.tables import table_path
 
@@ -107,3 +108,9 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [count(i).alias(f"n_{kind.name}") for i, kind in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, digest_of_spans(named("seeds")).alias("base_sha256"),
                         F.array_join(named("spans"), ",").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of 20 words or more that were written before, and a digest of the rest."""
+    return repeats.without_repeats(table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
