@@ -8,11 +8,14 @@ Half runs are sampled, too.  Of those inside a window, the one with the lowest
 hash is its anchor.  Equal windows have equal anchors, so no repeat is lost,
 but only about one half run in six is anybody's anchor.  Neighbouring windows
 with the same anchor travel as one block: equal blocks need no look at their
-windows, which saves most of the work where whole documents are copied.
+windows, which saves most of the work where whole documents are copied.  What
+a task can decide among its own texts, it does not send to others, so a passage
+in very many documents gives each task one row to compare.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, fields
 from itertools import compress
 
 import numpy as np
@@ -60,41 +63,96 @@ def repeated_anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            for part in slices(batch.column(0)):
-                anchors, n = np.unique(_blocks(part, window)[3], return_counts=True)
+            anchors = [_blocks(part, window)[3] for part in slices(batch.column(0))]
+            if anchors:
+                anchors, n = np.unique(np.concatenate(anchors), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], names=["anchor", "n"])
 
     return (docs.select("text").mapInArrow(count, "anchor bigint, n bigint")
             .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
 
 
+@dataclass
+class _Blocks:
+    """Blocks of one batch of texts, in their order."""
+
+    row: np.ndarray
+    """The text in the batch."""
+    start: np.ndarray
+    """Number of the first word in its text."""
+    n: np.ndarray
+    """How many windows it has."""
+    anchor: np.ndarray
+    block: np.ndarray
+    """Hash of all its words."""
+    windows: np.ndarray
+    """Hashes of the windows, block after block."""
+
+    @classmethod
+    def of(cls, part: TextSlice, wanted: KeyFilter, window: int) -> _Blocks:
+        """The blocks of a slice whose anchor may be ``wanted``."""
+        windows, first, borders, anchors = _blocks(part, window)
+        keep = np.flatnonzero(wanted.may_hold(anchors))
+        begins, ends = borders[:-1][keep], borders[1:][keep]
+        offsets = part.words(NOT_WHITE, fold_case=False).offsets
+        text = np.searchsorted(offsets, first[begins], "right") - 1
+        # The first and the last window of a block overlap, so they tell all of its words.
+        n = ends - begins
+        blocks = mix(mix(windows[begins] + np.uint64(1)) + windows[ends - 1] + n.astype(np.uint64))
+        return cls(text + part.first, first[begins] - offsets[text], n, anchors[keep], blocks,
+                   windows[np.repeat(begins - np.cumsum(n) + n, n) + np.arange(n.sum())])
+
+    def repeated(self, order: np.ndarray) -> np.ndarray:
+        """Which blocks equal one that stands earlier, where ``order`` ranks the texts."""
+        place = np.lexsort((self.start, order[self.row], self.block))
+        text, start, block = order[self.row][place], self.start[place], self.block[place]
+        lead = np.ones(len(place), bool)
+        lead[1:] = block[1:] != block[:-1]
+        lead = np.flatnonzero(lead)[np.cumsum(lead) - 1]
+        result = np.zeros(len(place), bool)
+        result[place] = (text != text[lead]) | (start != start[lead])
+        return result
+
+
 def _blocks_to_compare(docs: DataFrame, wanted: KeyFilter, window: int) -> DataFrame:
-    """Blocks of ``docs`` (doc_id, version, text) whose anchor may repeat: where each begins, its hash and its windows."""
-    schema = pa.schema({"doc_id": pa.int64(), "version": pa.int64(), "start": pa.int64(), "anchor": pa.int64(),
-                        "block": pa.int64(), "windows": pa.list_(pa.int64())})
+    """What ``docs`` (doc_id, version, text) have in blocks whose anchor may repeat.
+
+    A row is either a block with its hash and its windows, or words from
+    ``start`` to ``end`` that stand earlier in the same task.
+    """
+    schema = pa.schema({"doc_id": pa.int64(), "version": pa.int64(), "start": pa.int64(), "end": pa.int64(),
+                        "anchor": pa.int64(), "block": pa.int64(), "windows": pa.list_(pa.int64())})
 
     def find(batches):
         for batch in batches:
-            for part in slices(batch.column(2)):
-                windows, first, borders, anchors = _blocks(part, window)
-                keep = np.flatnonzero(wanted.may_hold(anchors))
-                begins, ends = borders[:-1][keep], borders[1:][keep]
-                n = ends - begins
-                offsets = np.concatenate([[0], np.cumsum(n)])
-                inside = np.arange(offsets[-1]) + np.repeat(begins - offsets[:-1], n)
-                # The first and the last window of a block overlap, so they tell all of its words.
-                blocks = mix(mix(windows[begins] + np.uint64(1)) + windows[ends - 1] + n.astype(np.uint64))
-                text_offsets = part.words(NOT_WHITE, fold_case=False).offsets
-                text = np.searchsorted(text_offsets, first[begins], "right") - 1
-                rows = pa.array(text + part.first)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(first[begins] - text_offsets[text]),
-                     pa.array(anchors[keep].view(np.int64)), pa.array(blocks.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(windows[inside].view(np.int64)))],
-                    schema=schema)
+            parts = [_Blocks.of(part, wanted, window) for part in slices(batch.column(2))]
+            if not parts:
+                continue
+            found = _Blocks(*[np.concatenate([getattr(part, field.name) for part in parts]) for field in fields(_Blocks)])
+            ids = batch.column(0).is_valid().to_numpy(zero_copy_only=False), batch.column(0).fill_null(0).to_numpy(), batch.column(1).to_numpy()
+            _, order = np.unique(np.stack([x.astype(np.int64) for x in ids], 1), axis=0, return_inverse=True)
+            again = found.repeated(order)
+
+            known = np.flatnonzero(again)
+            row, start, end = found.row[known], found.start[known], found.start[known] + found.n[known] + window - 1
+            begins = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] > end[:-1])])[:len(row)])
+            lasts = np.append(begins[1:], len(row))[:len(begins)] - 1
+            rows = pa.array(row[begins])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start[begins]), pa.array(end[lasts]),
+                 pa.array(found.anchor[known][begins].view(np.int64)), pa.nulls(len(rows), pa.int64()),
+                 pa.nulls(len(rows), schema.field("windows").type)], schema=schema)
+
+            new, rows = ~again, pa.array(found.row[~again])
+            offsets = np.concatenate([[0], np.cumsum(found.n[new])])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(found.start[new]), pa.nulls(len(rows), pa.int64()),
+                 pa.array(found.anchor[new].view(np.int64)), pa.array(found.block[new].view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
+                                          pa.array(found.windows[np.repeat(new, found.n)].view(np.int64)))], schema=schema)
 
     return docs.select("doc_id", "version", "text").mapInArrow(
-        find, "doc_id bigint, version bigint, start bigint, anchor bigint, block bigint, windows array<bigint>")
+        find, "doc_id bigint, version bigint, start bigint, end bigint, anchor bigint, block bigint, windows array<bigint>")
 
 
 def _versions(docs: DataFrame) -> DataFrame:
@@ -106,23 +164,24 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, version, start, end): words of ``docs`` in windows that also start earlier; spans may overlap."""
     docs = _versions(docs)
     anchors = stored(repeated_anchors(docs, window), "repeated-anchors")
-    blocks = stored(_blocks_to_compare(docs, key_filter(anchors), window).join(anchors, "anchor", "left_semi").drop("anchor"),
-                    "repeated-blocks")
+    rows = stored(_blocks_to_compare(docs, key_filter(anchors), window).join(anchors, "anchor", "left_semi").drop("anchor"),
+                  "repeated-blocks")
     place = F.struct("doc_id", "version", "start")
 
     def with_first(rows: DataFrame, key: str) -> DataFrame:
-        """``rows`` whose ``key`` occurs more than once, and the first place where it does."""
+        """``rows`` with the first place where their ``key`` occurs, null if it occurs once."""
         first = rows.groupBy(key).agg(F.min(place).alias("first"), F.count(key).alias("n")).where("n > 1").drop("n")
-        return rows.join(first, key, "left")
+        return rows.join(first, key, "left").withColumn("later", F.coalesce(F.col("first") != place, F.lit(False)))
 
-    blocks = stored(with_first(blocks, "block").select(
-        "doc_id", "version", "start", F.size("windows").alias("n"), F.when(~F.coalesce(F.col("first") != place, F.lit(False)), F.col("windows"))
-        .alias("windows")), "compared-blocks")
-    copied = blocks.where("windows is null").select("doc_id", "version", "start", (F.col("start") + F.col("n") + window - 1).alias("end"))
-    windows = (blocks.where("windows is not null").select("doc_id", "version", F.col("start").alias("from"), F.posexplode("windows").alias("i", "window"))
+    blocks = stored(with_first(rows.where("block is not null"), "block").select(
+        "doc_id", "version", "start", F.when(F.col("later"), F.col("start") + F.size("windows") + window - 1).alias("end"),
+        F.when(~F.col("later"), F.col("windows")).alias("windows")), "compared-blocks")
+    windows = (blocks.select("doc_id", "version", F.col("start").alias("from"), F.posexplode("windows").alias("i", "window"))
                .select("doc_id", "version", (F.col("from") + F.col("i")).alias("start"), "window"))
-    later = with_first(windows, "window").where(F.col("first") != place)
-    return copied.unionByName(later.select("doc_id", "version", "start", (F.col("start") + window).alias("end")))
+    windows = with_first(windows, "window").where("later").withColumn("end", F.col("start") + window)
+    span = ["doc_id", "version", "start", "end"]
+    return (rows.where("block is null").select(span).unionByName(blocks.where("end is not null").select(span))
+            .unionByName(windows.select(span)))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
