@@ -128,3 +128,45 @@ def neighborhood_scores(profiles: DataFrame, weights: DataFrame,
     return scored.select("eci", F.col("hcc_id").cast("int").alias("hcc_id"), "is_train", "held_out", "score") \
         .unionByName(isolated.select("eci", F.col("hcc_id").cast("int").alias("hcc_id"), "is_train", "held_out",
                                      "score"))
+
+
+def population_model(profiles: DataFrame, weights: DataFrame) -> DataFrame:
+    """(k, h, w, dk, idf2, holders): all that scoring members from outside needs to know of the population.
+
+    The terms of :func:`cooccurrence_weights` and how many members hold k.
+    One more condition, 0, that nobody holds and that adds nothing: listed with
+    every new member, it gives also those with unknown conditions only a row
+    for each h.  At most 255 x 254 rows.
+    """
+    holders = F.broadcast(weights.select(F.col("hcc_id").alias("k"), F.col("train_count").alias("holders")))
+    known = cooccurrence_weights(profiles, weights).join(holders, "k").select("k", "h", "w", "dk", "idf2", "holders")
+    nothing = weights.select(F.lit(0).alias("k"), F.col("hcc_id").alias("h"), *[F.lit(0.0).alias(c) for c in ("w", "dk", "idf2")],
+                             F.lit(0).cast("bigint").alias("holders"))
+    return known.unionByName(nothing)
+
+
+def score_new_members(members: DataFrame, profiles: DataFrame, model: DataFrame, weights: DataFrame) -> DataFrame:
+    """(eci, hcc_id, score) for each of ``members`` (eci, conditions) and each condition they lack.
+
+    Neighbours are the population of ``profiles``, known by its ``model`` and
+    ``weights`` only.  A member who is in the population is not their own
+    neighbour: their share, as it stands there, is taken out again.  The score
+    is null without a neighbour.  A member's scores depend on no other new member.
+    """
+    own = profiles.select("eci", F.col("train_ids").alias("own_ids"), F.col("inv_norm").alias("own_norm"))
+    members = members.join(own, "eci", "left")
+    n_out = members.agg(F.sum(F.size("conditions") + 1)).first()[0] or 0
+    n_tasks = max(members.sparkSession.sparkContext.defaultParallelism, -(-n_out * NUM_CONDITIONS // CELLS_PER_TASK))
+    held = members.repartition(n_tasks, "eci").select(
+        "eci", "conditions", "own_ids", "own_norm", F.explode(F.concat(F.array(F.lit(0)), "conditions")).alias("k"))
+    rows = held.join(F.broadcast(model), "k").where(~F.array_contains("conditions", F.col("h")))
+    holds = lambda c: F.coalesce(F.array_contains("own_ids", F.col(c)), F.lit(False)).cast("int")
+    share = F.when(holds("k") == 1, F.col("idf2") * F.col("own_norm")).otherwise(F.lit(0.0))
+    sums = rows.groupBy("eci", "h").agg(
+        F.sum(F.col("w") - share * holds("h")).alias("wsum"), F.sum(F.col("dk") - share).alias("dsum"),
+        F.max((F.col("idf2") > 0) & (F.col("holders") > holds("k"))).alias("shared"))
+    base = F.broadcast(weights.select(F.col("hcc_id").alias("h"), "base_rate"))
+    s = F.when(F.col("shared"), F.col("wsum") / F.col("dsum"))
+    return sums.join(base, "h").select(
+        "eci", F.col("h").cast("int").alias("hcc_id"),
+        _denoise(F.col("base_rate") + (F.lit(1.0) - F.col("base_rate")) * s).alias("score"))

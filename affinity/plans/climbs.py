@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.timeparts import utc_year
-from affinity.operators import deliveries, logs, ratings as R, recommend
+from affinity.operators import deliveries, logs, ratings as R, recommend, route_similarity
 from affinity.plans.outputs import run_folder, write_table
 from affinity.sources.csv import read_csv, write_csv
 from affinity.session import checkpoint_dir
@@ -664,3 +664,25 @@ y as (select climb_id, year, count(*) as n_ratings, sum(r::decimal(38,10))::doub
 select climb_id, year, n_ratings, mean_rating,
        mean_rating - lag(mean_rating) over (partition by climb_id order by year) as change from y
 """
+
+
+SIMILAR_ROUTES = 10
+
+
+def similar_routes_top_10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every route the ten most similar by the ratings of the climbers they share, for a 'climbers also liked' box."""
+    means = R.mean_per_pair(R.rated(_ratings(spark, tables_dir)))
+    return route_similarity.similar_routes(means.where(F.col("rating") > R.OBSERVED_ABOVE), SIMILAR_ROUTES)
+
+
+SIMILAR_ROUTES_TOP_10_SQL = """
+with m as (select climb_id, user_id, avg(rating) as r from climb_ratings where rating is not null group by all having r > 0.5),
+l as (select climb_id, sqrt(sum(r * r)) as len from m group by climb_id),
+p as (select a.climb_id, b.climb_id as similar_id, count(*) as n_common, sum(a.r * b.r) as dot
+      from m a join m b on a.user_id = b.user_id and a.climb_id <> b.climb_id group by all having count(*) >= 2),
+s as (select p.climb_id, similar_id, n_common, dot / (x.len * y.len) as sim
+      from p join l x on x.climb_id = p.climb_id join l y on y.climb_id = similar_id)
+select climb_id, cast(row_number() over (partition by climb_id order by round(sim, 6) desc, similar_id) as integer) as rank,
+       similar_id, n_common, sim
+from s qualify rank <= 10
+"""

@@ -39,6 +39,9 @@ class MemberContext:
     """Keep the shared inputs while a job that materialises its result runs; such
     jobs call :meth:`release` when done.  Lazy results leave caching to the caller."""
 
+    hold_out: bool = True
+    """Hold out a tenth of the recorded cells for evaluation; without it every recorded cell is a train cell."""
+
     def _keep(self, df: DataFrame) -> DataFrame:
         if self.cache:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -64,7 +67,8 @@ class MemberContext:
     @cached_property
     def cells(self) -> DataFrame:
         """Recorded cells; with ``cache`` kept (memory, then disk) because every later step reads them."""
-        return self._keep(CN.recorded_cells(self.wide))
+        cells = CN.recorded_cells(self.wide)
+        return self._keep(cells if self.hold_out else cells.withColumn("held_out", F.lit(False)))
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -94,7 +98,7 @@ def member_conditions_to_long(spark: SparkSession, tables_dir: str) -> DataFrame
     return CN.wide_to_long(MemberContext(spark, tables_dir).wide)
 
 
-_CELLS_SQL = """
+CELLS_SQL = """
 cells as (
   select eci, cast(substr(k, 4) as integer) as hcc_id from (
     unpivot (select eci, columns('^hcc[0-9]+$') from member_conditions) on columns('^hcc[0-9]+$') into name k value f)
@@ -104,7 +108,7 @@ hcells as (select eci, hcc_id,
   from cells)
 """
 
-MEMBER_CONDITIONS_TO_LONG_SQL = f"with {_CELLS_SQL} select eci, hcc_id from cells"
+MEMBER_CONDITIONS_TO_LONG_SQL = f"with {CELLS_SQL} select eci, hcc_id from cells"
 
 
 def member_flag_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +116,7 @@ def member_flag_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MemberContext(spark, tables_dir).cells
 
 
-MEMBER_FLAG_HOLDOUT_SQL = f"with {_CELLS_SQL} select eci, hcc_id, held_out from hcells"
+MEMBER_FLAG_HOLDOUT_SQL = f"with {CELLS_SQL} select eci, hcc_id, held_out from hcells"
 
 
 def condition_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +152,7 @@ def condition_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CONDITION_COOCCURRENCE_SQL = f"""
-with {_CELLS_SQL},
+with {CELLS_SQL},
 s as (select hcc_id, count(*) as n from cells group by hcc_id),
 b as (select a.hcc_id as hcc_a, b.hcc_id as hcc_b, count(*) as n_both
       from cells a join cells b on a.eci = b.eci and a.hcc_id <> b.hcc_id group by 1, 2)
@@ -226,7 +230,7 @@ def condition_inverse_frequency(spark: SparkSession, tables_dir: str) -> DataFra
     return MemberContext(spark, tables_dir).weights
 
 
-_WEIGHTS_SQL = f"""{_CELLS_SQL},
+_WEIGHTS_SQL = f"""{CELLS_SQL},
 n as (select count(*)::double as n from member_conditions),
 ids as (select range::integer as hcc_id from range(1, 255)),
 w as (select ids.hcc_id, count(h.eci) filter (where not h.held_out) as train_count, count(h.eci) as all_count
@@ -290,7 +294,7 @@ def neighborhood_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MemberContext(spark, tables_dir).scores().select("eci", "hcc_id", "score")
 
 
-_SCORES_SQL = f"""{_SIM_SQL},
+SCORES_SQL = f"""{_SIM_SQL},
 grid as (select m.eci, ids.hcc_id from member_conditions m, ids),
 nb as (select s.u1 as eci, t.hcc_id, sum(s.sim) as num from sim s join train t on t.eci = s.u2 group by 1, 2),
 den as (select u1 as eci, sum(sim) as den from sim group by 1),
@@ -308,7 +312,7 @@ scores as (
   left join den on den.eci = g.eci)
 """
 
-NEIGHBORHOOD_SCORES_SQL = f"with {_SCORES_SQL} select eci, hcc_id, score from scores"
+NEIGHBORHOOD_SCORES_SQL = f"with {SCORES_SQL} select eci, hcc_id, score from scores"
 
 
 def _score_table(scores: DataFrame) -> DataFrame:
@@ -326,7 +330,7 @@ def member_condition_scores_one(spark: SparkSession, tables_dir: str, member: in
     return _score_table(ctx.scores(one))
 
 
-MEMBER_CONDITION_SCORES_ONE_SQL = f"""with {_SCORES_SQL}
+MEMBER_CONDITION_SCORES_ONE_SQL = f"""with {SCORES_SQL}
 select eci, hcc_id, cast(recorded as integer) as flag, held_out, score from scores
 where eci = (select min(eci) from member_conditions)
 """
@@ -342,7 +346,7 @@ def neighborhood_scoring_job(spark: SparkSession, tables_dir: str, out_dir: str
     return scores
 
 
-NEIGHBORHOOD_SCORING_JOB_SQL = f"""with {_SCORES_SQL}
+NEIGHBORHOOD_SCORING_JOB_SQL = f"""with {SCORES_SQL}
 select eci, hcc_id, cast(recorded as integer) as flag, held_out, score from scores
 """
 
@@ -355,7 +359,7 @@ def classify_at_threshold(spark: SparkSession, tables_dir: str, p: float = CLASS
     return ROC.rates_at(cells, p)
 
 
-CLASSIFY_AT_THRESHOLD_SQL = f"""with {_SCORES_SQL},
+CLASSIFY_AT_THRESHOLD_SQL = f"""with {SCORES_SQL},
 c as (select hcc_id, count(*) filter (where held_out) as positives, count(*) filter (where not recorded) as negatives,
              count(*) filter (where held_out and score >= 0.5) as tp,
              count(*) filter (where not recorded and score >= 0.5) as fp from scores group by hcc_id)
@@ -414,7 +418,7 @@ def cf_auc_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return write_auc_report(ROC.auc(ROC.roc_curve(cells)), f"{folder}/auc_csv")
 
 
-_ROC_SQL = f"""{_SCORES_SQL},
+ROC_SQL = f"""{SCORES_SQL},
 b as (select hcc_id, held_out as pos, not recorded as neg,
         case when score is null then 0 else least(greatest(
           case when k1 / 10000::double > score then k1 - 1 else k1 end, 0), 10000) end as k
@@ -436,13 +440,13 @@ area as (select hcc_id, round_even(-sum((fpr - pf) * (tpr + pt) / 2) filter (whe
 aucs as (select hcc_id, case when undefined then null when a = 0 then 0.0 else a end as auc from area)
 """
 
-ROC_CURVE_SQL = f"with {_ROC_SQL} select hcc_id, k, threshold, tpr, fpr from roc"
+ROC_CURVE_SQL = f"with {ROC_SQL} select hcc_id, k, threshold, tpr, fpr from roc"
 
-AUC_BY_CONDITION_SQL = f"""with {_ROC_SQL}
+AUC_BY_CONDITION_SQL = f"""with {ROC_SQL}
 select a.hcc_id, l.hcc_title as title, a.auc from aucs a left join condition_labels l on l.hcc_id = a.hcc_id
 """
 
-AUC_REPORT_CSV_SQL = f"with {_ROC_SQL} select 'HCC' || hcc_id as item, auc from aucs"
+AUC_REPORT_CSV_SQL = f"with {ROC_SQL} select 'HCC' || hcc_id as item, auc from aucs"
 
 CF_AUC_JOB_SQL = AUC_REPORT_CSV_SQL
 
@@ -461,7 +465,7 @@ def auc_by_prevalence_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ROC.auc_by_band(share, _auc_rows(spark, tables_dir))
 
 
-AUC_BY_PREVALENCE_BAND_SQL = f"""with {_ROC_SQL},
+AUC_BY_PREVALENCE_BAND_SQL = f"""with {ROC_SQL},
 prev as ({CONDITION_PREVALENCE_SQL}),
 bands as (select band, share_from::double as share_from, share_to::double as share_to
           from (values (1, 0.0, 0.005), (2, 0.005, 0.01), (3, 0.01, 0.02), (4, 0.02, 0.05),
