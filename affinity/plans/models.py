@@ -149,11 +149,8 @@ def explicit_als_recommend_job(spark: SparkSession, tables_dir: str, out_dir: st
     # Read by every list-length group and by the final exclusion: kept for the length of the job.
     seen = rated.distinct().persist(StorageLevel.MEMORY_AND_DISK)
     catalog = read_table(spark, tables_dir, "route_catalog")
-    model_items = model.itemFactors.select(F.col("id").alias("item"))
-    allowed = model_items.join(catalog.select(F.col("climb_id").cast("int").alias("item")), "item", "left_semi")
-    n_disallowed = model_items.count() - allowed.count()
-    users = seen.select("user").distinct()
-    recs = FX.recommend_unseen(model, users, seen, allowed, n, n_disallowed)
+    allowed = catalog.select(FX.int_id("climb_id").alias("item"))
+    recs = FX.recommend_unseen(model, seen.select("user").distinct(), seen, allowed, n)
     titles = catalog.select(F.col("climb_id"), display_title("climb_name", "climb_grade").alias("title"))
     out = (_back(recs).join(titles, "climb_id")
            .select("user_id", "rank", "climb_id", "prediction", "title"))

@@ -101,9 +101,8 @@ def test_all_climber_recommendations_equal_brute_force(spark, sf001):
     rated = FX.als_input(M._rated(spark, sf001), "user_id", "climb_id", "rating").select("user", "item").distinct()
     catalog = spark.read.parquet(f"{sf001}/route_catalog.parquet").select(F.col("climb_id").cast("int").alias("item"))
     allowed = model.itemFactors.select(F.col("id").alias("item")).join(catalog, "item", "left_semi")
-    n_disallowed = model.itemFactors.count() - allowed.count()
     users = rated.select("user").distinct()
-    got = {(r.user, r.rank): r.item for r in FX.recommend_unseen(model, users, rated, allowed, 20, n_disallowed).collect()}
+    got = {(r.user, r.rank): r.item for r in FX.recommend_unseen(model, users, rated, allowed, 20).collect()}
     uf = {r.id: np.array(r.features, dtype=np.float32) for r in model.userFactors.collect()}
     itf = {r.item: None for r in allowed.collect()}
     vecs = {r.id: np.array(r.features, dtype=np.float32) for r in model.itemFactors.collect() if r.id in itf}
