@@ -1,127 +1,128 @@
-"""Character n-gram language model with modified Kneser-Ney smoothing.
+"""Character n-gram language model with modified Kneser-Ney smoothing, which grows with the corpus.
 
-Characters are folded into 32 symbols, so there are at most 32**4 runs of
-four, whatever the size of the corpus.  Spark counts them over all texts; from
-these counts the driver derives the smoothed probabilities, kept as sorted
-arrays of run codes with a value each.
+Every character counts as itself, in any script.  A word is predicted
+character by character from the four before it, its start and its end included.
+So a text's surprise is the sum of its words' surprises, and each distinct word
+of the corpus needs to be looked at only once.
+
+Spark counts the words over all texts and the n-grams over all words, and
+derives the probabilities level by level with joins.  Nothing of the model has
+a fixed size; tasks get the most frequent n-grams and words as sorted arrays of
+hashes, and join the others.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affinity.llm.text import TextSlice, slices
+from affinity.llm.frames import stored
+from affinity.llm.sums import summed
+from affinity.llm.text import NOT_WHITE, TextSlice, mix, slices
 
-BITS = 5
-ORDER = 4
+ORDER = 5
+START, END = 2, 3
+"""Code points that stand for the start and the end of a word."""
 
-_SYMBOL = np.full(256, 31)
-"""Symbol of each byte: a-z as 0 to 25, then white space, full stops and commas, digits, capitals, beyond ASCII, others."""
-_SYMBOL[ord("a"):ord("z") + 1] = np.arange(26)
-_SYMBOL[list(b" \t\n\x0b\x0c\r")] = 26
-_SYMBOL[list(b".,")] = 27
-_SYMBOL[ord("0"):ord("9") + 1] = 28
-_SYMBOL[ord("A"):ord("Z") + 1] = 29
-_SYMBOL[128:] = 30
+UNIT = 1_000_000
+"""Surprises are whole numbers of this part of a nat, so that sums do not depend on their order."""
 
+_FACTORS = np.random.default_rng(11).integers(1, 2**63, ORDER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-def runs(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the runs of :data:`ORDER` symbols inside each text of a slice, and the offsets of the texts' runs."""
-    symbols = _SYMBOL[part.data]
-    total = max(len(symbols) - ORDER + 1, 0)
-    codes = np.zeros(total, np.int64)
-    for j in range(ORDER):
-        codes = (codes << BITS) | symbols[j:total + j]
-    counts = np.maximum(np.diff(part.offsets) - ORDER + 1, 0)
-    offsets = np.concatenate([[0], np.cumsum(counts)])
-    return codes[np.arange(offsets[-1]) + np.repeat(part.offsets[:-1] - offsets[:-1], counts)], offsets
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, n): how often each word, delimited by ASCII white space, stands in ``docs`` (text)."""
 
-def run_counts(docs: DataFrame) -> DataFrame:
-    """(run, n): how often each run of symbols stands in the texts of ``docs`` (text)."""
+    def count(batches):
+        for batch in batches:
+            for part in slices(batch.column(0), 1 << 21):
+                words = part.words(NOT_WHITE, fold_case=False)
+                _, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
+                data = part.data.tobytes()
+                found = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()).cast(pa.string()), pa.array(n)], names=["word", "n"])
+
+    return docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _grams(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run of :data:`ORDER` characters that ends in a word of the slice or at its end, its hash, and the words' offsets."""
+    begins = np.concatenate([[0], np.cumsum((part.data & 0xC0) != 0x80)])[part.offsets]
+    characters = np.frombuffer(part.data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    n, sizes = len(begins) - 1, np.diff(begins)
+    codes = np.full(len(characters) + n * ORDER, START, np.uint32)
+    word = np.repeat(np.arange(n), sizes)
+    codes[np.arange(len(characters)) + word * ORDER + ORDER - 1] = characters
+    codes[begins[1:] + np.arange(1, n + 1) * ORDER - 1] = END
+    offsets = begins + np.arange(n + 1)
+    first = np.arange(offsets[-1]) + np.repeat(np.arange(n), sizes + 1) * (ORDER - 1)
+    runs = codes[first[:, None] + np.arange(ORDER)]
+    return runs, mix((runs * _FACTORS).sum(axis=1, dtype=np.uint64)), offsets
+
+
+def gram_counts(words: DataFrame) -> DataFrame:
+    """(gram, part, n): the n-grams of ``words`` (word, n), their hashes, and how often they stand in the corpus."""
 
     def count(batches):
         for batch in batches:
-            total = np.zeros(1 << BITS * ORDER, np.int64)
+            times = batch.column(1).to_numpy()
             for part in slices(batch.column(0)):
-                total += np.bincount(runs(part)[0], minlength=len(total))
-            found = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["run", "n"])
-
-    return docs.select("text").mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-
-
-@dataclass(frozen=True)
-class KneserNey:
-    """For each order from 1: sorted run codes, their log probabilities, and the log weight of falling back after them."""
-
-    codes: list[np.ndarray]
-    log_probabilities: list[np.ndarray]
-    fallbacks: list[np.ndarray]
-    unknown: float
-    """Log probability of a symbol that the corpus lacks."""
-
-    @classmethod
-    def from_counts(cls, codes: np.ndarray, counts: np.ndarray) -> KneserNey:
-        """Smooth the counts of runs of the highest order; shorter runs count by the symbols seen before them."""
-        levels = [(codes[np.argsort(codes)], counts[np.argsort(codes)].astype(float))]
-        for order in range(ORDER - 1, 0, -1):
-            shorter, before = np.unique(levels[0][0] & ((1 << BITS * order) - 1), return_counts=True)
-            levels.insert(0, (shorter, before.astype(float)))
-        lower = np.full(1 << BITS, 1 / (1 << BITS))  # below single symbols, all are alike
-        probabilities, fallbacks = [], []
-        for order, (runs_, n) in enumerate(levels, 1):
-            seen = [max((n == k).sum(), 1) for k in range(1, 5)]
-            y = seen[0] / (seen[0] + 2 * seen[1])
-            discounts = np.clip([0, *(k - (k + 1) * y * seen[k] / seen[k - 1] for k in (1, 2, 3))], 0, [0, 0.95, 1.9, 2.85])
-            cut = discounts[np.minimum(n, 3).astype(int)]
-            context = runs_ >> BITS
-            contexts, where = np.unique(context, return_inverse=True)
-            whole = np.bincount(where, n)
-            left = np.bincount(where, cut) / whole
-            suffix = runs_ if order == 1 else np.searchsorted(levels[order - 2][0], runs_ & ((1 << BITS * (order - 1)) - 1))
-            lower = (n - cut) / whole[where] + left[where] * lower[suffix]
-            probabilities.append(np.log(lower))
-            fallbacks.append((contexts, np.log(np.maximum(left, 1e-12))))
-        after = []
-        for order, (runs_, _) in enumerate(levels[:-1], 1):
-            contexts, left = fallbacks[order]
-            weights = np.zeros(len(runs_))  # a run never followed by anything passes all its weight on
-            weights[np.searchsorted(runs_, np.intersect1d(contexts, runs_))] = left[np.isin(contexts, runs_)]
-            after.append(weights)
-        return cls([runs_ for runs_, _ in levels], probabilities, after, float(fallbacks[0][1][0]) - BITS * np.log(2))
-
-    def log_probability(self, codes: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Natural logarithm of the probability of each run's last symbol after the others."""
-        known = self.codes[order - 1]
-        at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-        result = self.log_probabilities[order - 1][at]
-        new = np.flatnonzero(known[at] != codes)
-        if len(new) and order == 1:
-            result[new] = self.unknown
-        elif len(new):
-            context, before = codes[new] >> BITS, self.codes[order - 2]
-            at = np.minimum(np.searchsorted(before, context), len(before) - 1)
-            weight = np.where(before[at] == context, self.fallbacks[order - 2][at], 0)
-            result[new] = weight + self.log_probability(codes[new] & ((1 << BITS * (order - 1)) - 1), order - 1)
-        return result
-
-    def surprise(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-        """Log perplexity of each text of a slice, and how many symbols it is taken over; 0 for texts too short."""
-        codes, offsets = runs(part)
-        distinct = np.flatnonzero(np.bincount(codes, minlength=1 << BITS * ORDER))
-        table = np.zeros(1 << BITS * ORDER)
-        table[distinct] = self.log_probability(distinct)
-        running = np.concatenate([[0], np.cumsum(table[codes])])
-        return -np.diff(running[offsets]) / np.maximum(np.diff(offsets), 1), np.diff(offsets)
-
-
-def fit(docs: DataFrame) -> KneserNey | None:
-    """The model of all texts of ``docs`` (text); None if none has :data:`ORDER` characters."""
-    counts = run_counts(docs).toPandas()  # at most 32**4 rows
-    return KneserNey.from_counts(counts["run"].to_numpy(), counts["n"].to_numpy()) if len(counts) else None
+                runs, hashes, offsets = _grams(part)
+                parts, first, where = np.unique(hashes, return_index=True, return_inverse=True)
+                n = np.zeros(len(parts), np.int64)
+                np.add.at(n, where, np.repeat(times[part.first:part.first + len(offsets) - 1], np.diff(offsets)))
+                text = runs[first].astype("<u4").tobytes().decode("utf-32-le")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([text[i:i + ORDER] for i in range(0, len(text), ORDER)], pa.string()),
+                     pa.array(parts.view(np.int64)), pa.array(n)], names=["gram", "part", "n"])
+
+    return (words.select("word", "n").mapInArrow(count, "gram string, part bigint, n bigint")
+            .groupBy("gram", "part").agg(F.sum("n").alias("n")))
+
+
+def _discounts(level: DataFrame) -> list[float]:
+    """What is taken off counts of 1, 2 and 3 or more, from how many n-grams have each of the lowest counts."""
+    seen = dict(level.where("n <= 4").groupBy("n").count().collect())
+    ones, twos, threes, fours = (max(seen.get(k, 0), 1) for k in (1, 2, 3, 4))
+    y = ones / (ones + 2 * twos)
+    cuts = 1 - 2 * y * twos / ones, 2 - 3 * y * threes / twos, 3 - 4 * y * fours / threes
+    return [min(max(cut, 0.0), most) for cut, most in zip(cuts, (0.95, 1.9, 2.85))]
+
+
+def smoothed(grams: DataFrame) -> DataFrame:
+    """(part, n, value): the surprise of each n-gram's last character after the others, in :data:`UNIT` parts of a nat.
+
+    Shorter n-grams count by how many different characters come before them.
+    """
+    levels = [grams]
+    for order in range(ORDER - 1, 0, -1):
+        levels.append(stored(levels[-1].groupBy(F.right("gram", F.lit(order)).alias("gram")).agg(F.count("gram").alias("n")), "shorter-grams"))
+    characters = max(levels[-1].count(), 1)  # below single characters, all are alike
+    for order, level in enumerate(reversed(levels), 1):
+        one, two, more = _discounts(level)
+        cut = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+        level = level.withColumn("context", F.left("gram", F.lit(order - 1))).withColumn("cut", cut)
+        whole = level.groupBy("context").agg(F.sum("n").alias("whole"), F.sum("cut").alias("left"))
+        level = level.join(whole, "context")
+        if order == 1:
+            level = level.withColumn("lower", F.lit(1 / characters))
+        else:
+            level = level.withColumn("suffix", F.right("gram", F.lit(order - 1))).join(probabilities, "suffix")
+        level = level.withColumn("p", (F.col("n") - F.col("cut") + F.col("left") * F.col("lower")) / F.col("whole"))
+        probabilities = level.select(F.col("gram").alias("suffix"), F.col("p").alias("lower"))
+    return level.select("part", "n", F.round(-F.ln("p") * UNIT).cast("bigint").alias("value"))
+
+
+def word_surprises(docs: DataFrame) -> DataFrame:
+    """(part, n, value) of each word in ``docs`` (text): its hash, how often it occurs, and its surprise in :data:`UNIT` parts of a nat."""
+    words = stored(word_counts(docs), "corpus-words")
+    grams = stored(smoothed(stored(gram_counts(words), "corpus-grams")), "gram-surprises")
+
+    def read(part: TextSlice):
+        _, hashes, offsets = _grams(part)
+        return hashes, offsets, [part.words(NOT_WHITE, fold_case=False).hashes.view(np.int64)]
+
+    found = summed(words.withColumnRenamed("word", "text"), {"n": "bigint"}, ("hash",), grams, read)
+    return stored(found.select(F.col("hash").alias("part"), "n", F.col("total").alias("value")), "word-surprises")

@@ -2,29 +2,29 @@
 
 The language model is fitted on the corpus itself, so ordinary text has
 ordinary perplexity.  Boilerplate and repetition are too easy for the model,
-random characters too hard.  What is ordinary is read from the quartiles of
+random characters and words with symbols attached too hard.  What is ordinary is read from the quartiles of
 each language; short texts vary more, so their band is wider.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.llm import perplexity
 from affinity.llm.frames import stored
+from affinity.llm.sums import summed
 from affinity.llm.text import NOT_WHITE, TextSlice, Words, mix, runs_of, slices
 
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 REPEATED_RUN = 8
 
-FENCE = 2.5
+FENCE = 3
 """Distance of a band's ends from the quartiles, in interquartile ranges."""
 
-TOLERANCE = 0.02
+TOLERANCE = 0.2
 """Log perplexity by which a text of any length may leave its band."""
 
 SYMBOLS = b"#*$%&|<>"
@@ -66,30 +66,24 @@ def _repeated_words(words: Words, k: int) -> np.ndarray:
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def measured(docs: DataFrame, model: perplexity.KneserNey | None) -> DataFrame:
-    """Per row of ``docs`` (doc_id, lang, text): doc_id, lang, the :data:`COUNTS`, log perplexity and its length."""
+def measured(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs`` (doc_id, lang, text): doc_id, lang, the :data:`COUNTS`, and the log perplexity per word."""
 
-    def measure(batches):
-        for batch in batches:
-            for part in slices(batch.column(2)):
-                words = part.words(NOT_WHITE, fold_case=False)
-                n = len(words.counts)
-                surprise, length = model.surprise(part) if model else (np.zeros(n), np.zeros(n, np.int64))
-                columns = [words.counts, _per_text(_WORD_CHARACTER[part.data], part.offsets),
-                           _per_text(_SYMBOL[part.data], part.offsets), _repeated_lines(part),
-                           _repeated_words(words, REPEATED_RUN), surprise, length]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, n), batch.column(1).slice(part.first, n), *map(pa.array, columns)],
-                    names=["doc_id", "lang", *COUNTS, "surprise", "length"])
+    def read(part: TextSlice):
+        words = part.words(NOT_WHITE, fold_case=False)
+        return words.hashes, words.offsets, [
+            words.counts, _per_text(_WORD_CHARACTER[part.data], part.offsets), _per_text(_SYMBOL[part.data], part.offsets),
+            _repeated_lines(part), _repeated_words(words, REPEATED_RUN)]
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), "text").mapInArrow(
-        measure, f"doc_id bigint, lang string, {', '.join(c + ' bigint' for c in COUNTS)}, surprise double, length bigint")
+    texts = summed(docs, {"doc_id": "bigint", "lang": "string"}, COUNTS, perplexity.word_surprises(docs), read)
+    surprise = F.when(F.col("n_words") > 0, F.col("total") / perplexity.UNIT / F.col("n_words")).otherwise(F.lit(0.0))
+    return texts.select("doc_id", "lang", *COUNTS, surprise.alias("surprise"))
 
 
 def bands(texts: DataFrame) -> DataFrame:
-    """Per language of ``texts`` (lang, surprise, length): the middle, and how far a text of length 1 may be from it."""
+    """Per language of ``texts`` (lang, surprise, n_words): the middle, and how far a text of one word may be from it."""
     middle = texts.groupBy("lang").agg(F.percentile_approx("surprise", 0.5).alias("middle")).withColumnRenamed("lang", "of")
-    apart = (F.col("surprise") - F.col("middle")) * F.sqrt("length")
+    apart = (F.col("surprise") - F.col("middle")) * F.sqrt("n_words")
     quartiles = (texts.join(F.broadcast(middle), F.expr("lang <=> of"))
                  .groupBy("of", "middle").agg(F.percentile_approx(apart, [0.25, 0.75]).alias("q")))
     reach = FENCE * (F.col("q")[1] - F.col("q")[0])
@@ -100,7 +94,7 @@ def judged(docs: DataFrame) -> DataFrame:
     """Apply the rules to each row of ``docs`` (doc_id, lang, text).
 
     Returns doc_id, lang, the :data:`COUNTS`, surprise (log perplexity per
-    symbol), length (symbols it is taken over), base_failed and kept.
+    word), base_failed and kept.
     A text fails the base rules with fewer than 20 words, or with more than 30
     percent of its words in repeated runs of 8; it is kept if it passes them
     and its perplexity lies in the band of its language.
@@ -108,12 +102,12 @@ def judged(docs: DataFrame) -> DataFrame:
     Null and empty texts have no words and fail.  Rows without a language
     share a band.  Rows that repeat a doc_id are judged one by one.
     """
-    texts = stored(measured(docs, perplexity.fit(docs)), "text-rules")
+    texts = stored(measured(docs), "text-rules")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     texts = texts.withColumn("base_failed", failed)
     ordinary = stored(bands(texts.where("not base_failed")), "perplexity-bands")
     apart = F.col("surprise") - F.col("middle")
-    inside = apart.between(F.col("below") / F.sqrt("length") - TOLERANCE, F.col("above") / F.sqrt("length") + TOLERANCE)
+    inside = apart.between(F.col("below") / F.sqrt("n_words") - TOLERANCE, F.col("above") / F.sqrt("n_words") + TOLERANCE)
     return (texts.join(ordinary, F.expr("lang <=> of"), "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
             .drop("of", "middle", "below", "above"))

@@ -176,12 +176,62 @@ def test_rule_counts_and_bands(spark):
     assert not got[84]["base_failed"] and not got[84]["kept"] and sum(got[i]["kept"] for i in range(80)) >= 78
 
 
-def test_probabilities_after_any_context_sum_to_one(spark):
-    import numpy as np
-    model = perplexity.fit(frame(spark, ["the cat sat on the mat. " * 3, "a dog ran", None]))
-    total = np.exp(model.log_probability(np.arange(1 << 20))).reshape(-1, 32).sum(axis=1)
-    seen = model.codes[2]
-    assert np.allclose(total[seen], 1, atol=1e-6)
+def kneser_ney(words, order=5):
+    """Probability of each run of characters in ``words`` by the textbook formula, one run at a time."""
+    runs = Counter()
+    for word in words:
+        padded = "\2" * (order - 1) + word + "\3"
+        runs.update(padded[i:i + order] for i in range(len(word) + 1))
+    levels = [runs]
+    while len(next(iter(levels[0]))) > 1:
+        levels.insert(0, Counter(run[1:] for run in levels[0]))
+
+    def discount(level, n):
+        seen = Counter(level.values())
+        of = lambda k: max(seen[k], 1)
+        y = of(1) / (of(1) + 2 * of(2))
+        k = min(n, 3)
+        return min(max(k - (k + 1) * y * of(k + 1) / of(k), 0), (0.95, 1.9, 2.85)[k - 1])
+
+    def probability(run):
+        if not run:
+            return 1 / len(levels[0])
+        level = levels[len(run) - 1]
+        alike = [n for other, n in level.items() if other[:-1] == run[:-1]]
+        rest = sum(discount(level, n) for n in alike)
+        return (level[run] - discount(level, level[run]) + rest * probability(run[1:])) / sum(alike)
+
+    return {run: probability(run) for run in runs}
+
+
+@pytest.mark.parametrize("most", [3, 1000])
+def test_surprises_equal_the_textbook_formula(spark, monkeypatch, most):
+    import math
+    texts = ["the cat sat on the mat. " * 3, "a dog ran", None, "", "тот кот и тут", "the 🧗 a\u00a0b a"]
+    monkeypatch.setattr(perplexity.summed, "__defaults__", (most,))  # with 3, most n-grams and words are joined
+    words = [word for text in texts for word in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+    of_run = kneser_ney(words)
+    surprise = lambda word: sum(-math.log(of_run[("\2\2\2\2" + word + "\3")[i:i + 5]]) for i in range(len(word) + 1))
+    docs = frame(spark, texts, lang=["x"] * len(texts))
+    found = sorted((r["value"], r["n"]) for r in perplexity.word_surprises(docs).collect())
+    want = sorted((surprise(word) * 1e6, n) for word, n in Counter(words).items())
+    assert [value for value, _ in found] == pytest.approx([value for value, _ in want], abs=20)
+    assert sum(value * n for value, n in found) == pytest.approx(sum(value * n for value, n in want), abs=1000)
+    for i, r in by_id(rules.measured(docs)).items():
+        own = re.findall(r"[^\x20\x09-\x0D]+", texts[i] or "")
+        assert r["surprise"] * len(own) == pytest.approx(sum(map(surprise, own)), abs=1e-3)
+
+
+def test_noise_is_told_from_text_in_any_script(spark):
+    # Made-up words of a few syllables; the noise has the same letters in random order.
+    pick = random.Random(9)
+    syllables = {"ru": ["ка", "ло", "ми", "ту"], "el": ["κα", "λο", "μι", "του"]}
+    word = lambda lang: "".join(pick.choices(syllables[lang], k=3))
+    langs = [("ru", "el")[i % 2] for i in range(200)]
+    texts = [" ".join(word(lang) for _ in range(60)) for lang in langs]
+    noise = [" ".join("".join(pick.sample(word(lang) * 2, 6)) for _ in range(60)) for lang in syllables]
+    got = by_id(rules.judged(frame(spark, texts + noise, lang=[*langs, *syllables])))
+    assert not got[200]["kept"] and not got[201]["kept"] and sum(got[i]["kept"] for i in range(200)) >= 196
 
 
 @pytest.mark.parametrize("scores, bad", [(quality.quality_scores, "$$$ &&& ### !!!"), (toxicity.toxicity_scores, "blorgo vexnit")])
