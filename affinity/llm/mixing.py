@@ -135,15 +135,19 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float
           most_repeats: float = 2) -> DataFrame:
     """The mixed corpus itself: the columns of ``docs`` and ``pass_no``, a row for each time a document is used.
 
-    The document at which a source's budget ends gives its first words only.
+    The document at which a source's budget ends gives its first words only,
+    and ``n_chars``, if there, counts those.  A column ``pass_no`` of ``docs`` is replaced.
     """
     _, plan = mix_plan(docs, weights, share, most_repeats)
-    columns = [F.col(f"doc.{c}") for c in docs.columns]
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", "text")
+    # The document travels as one column, so its other columns may have any name.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "doc_id", "source", "text")
     rows = with_taken(keyed(rows).drop("doc_id", "text"), plan).where("taken > 0")
-    rows = rows.select(*columns, "size", "taken", F.explode(F.expr("sequence(1, ceil(taken / size))")).alias("pass_no"))
-    words = F.least(F.col("size"), F.expr("taken - (pass_no - 1) * size"))
-    cut = F.regexp_extract("text", r"^[\x20\x09-\x0D]*", 0), F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    rows = rows.select("doc", "size", "taken", F.explode(F.expr("sequence(1, ceil(taken / size))")).alias("pass_no"))
+    words, text = F.least(F.col("size"), F.expr("taken - (pass_no - 1) * size")), F.col("doc.text")
+    cut = F.regexp_extract(text, r"^[\x20\x09-\x0D]*", 0), F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     first_words = F.array_join(F.slice(cut[1], 1, (words + (F.length(cut[0]) > 0).cast("int")).cast("int")), "")
-    text = F.when(words < F.col("size"), first_words).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(*docs.columns, "pass_no")
+    rows = rows.withColumn("first_words", F.when(words < F.col("size"), first_words))
+    new = {"text": F.coalesce("first_words", text), "n_chars": F.coalesce(F.length("first_words"), F.col("doc.n_chars"))
+           if "n_chars" in docs.columns else None}
+    return rows.select(*[new.get(c, F.col(f"doc.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns if c != "pass_no"],
+                       "pass_no")

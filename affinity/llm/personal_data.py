@@ -105,9 +105,10 @@ def occurrences(docs: DataFrame) -> DataFrame:
             .withColumn("start", F.when(token, F.col("start") + begin).otherwise(F.col("start")))
             .withColumn("found", F.when(token, core).otherwise(F.col("found")))
             .withColumn("end", F.col("start") + F.length("found")))
-    near = Window.partitionBy("row").orderBy("start", "end")
-    before = F.max(F.when(~token, F.col("end"))).over(near.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    after = F.min(F.when(~token, F.col("start"))).over(near.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    # Both windows grow from their start, so each row costs one step however many a text has.
+    ahead, back = (Window.partitionBy("row").orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+                   for order in (["start", "end"], [F.desc("start"), F.desc("end")]))
+    before, after = F.max(F.when(~token, F.col("end"))).over(ahead), F.min(F.when(~token, F.col("start"))).over(back)
     free = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
     context = F.lower(F.regexp_extract("before", r"(\S+\s+\S+)\s+$", 1))
     return rows.withColumn("free", free & usable).select(

@@ -15,6 +15,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -153,20 +154,34 @@ def secrets_in(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) ->
             .select("doc_id", F.coalesce("spans", none).alias("spans")))
 
 
+def _masked(mask: str) -> Callable[..., Column]:
+    """Function of a text and its spans' starts and ends, by start: the text with ``mask`` in their places."""
+
+    def replace(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        result = []
+        for text, own_starts, own_ends in zip(texts, starts, ends):
+            if text is None:
+                result.append(None)
+                continue
+            pieces, upto = [], 0
+            for start, end in zip(own_starts.tolist(), own_ends.tolist()):
+                if start >= upto:
+                    pieces += text[upto:start], mask
+                upto = max(upto, end)
+            result.append("".join([*pieces, text[upto:]]))
+        return pd.Series(result, dtype=object)
+
+    return F.pandas_udf(replace, "string")
+
+
 def redact(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; ``n_chars``, if there, counts the new text."""
     scan_unseen(docs, ledger, rules)
     found = stored(findings(docs.sparkSession, ledger, rules), "secrets-found")
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("text").alias("old"),
-                       digest_of(F.col("text")).alias("digest")).join(found, "digest", "left")
-    rest = F.aggregate(
-        "spans", F.struct(F.lit("").alias("done"), F.lit(0).cast("bigint").alias("upto")),
-        lambda a, s: F.struct(
-            F.when(s.start < a.upto, a.done).otherwise(F.concat(
-                a.done, F.substring("old", (a.upto + 1).cast("int"), (s.start - a.upto).cast("int")), F.lit(mask))).alias("done"),
-            F.greatest(a.upto, s.end).alias("upto")),
-        lambda a: F.concat(a.done, F.substring("old", (a.upto + 1).cast("int"), F.length("old"))))
-    text = F.when(F.col("spans").isNull(), F.col("old")).otherwise(rest)
-    new = {"text": text, "n_chars": F.when(F.col("spans").isNull(), F.col("doc.n_chars")).otherwise(F.length(text))} \
-        if "n_chars" in docs.columns else {"text": text}
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), digest_of(F.col("text")).alias("digest"))
+    # Only texts with a secret leave the JVM.
+    hit = F.when(F.col("spans").isNotNull(), F.coalesce("doc.text", F.lit("")))
+    rows = rows.join(found, "digest", "left").withColumn("masked", _masked(mask)(hit, F.col("spans.start"), F.col("spans.end")))
+    new = {"text": F.coalesce("masked", "doc.text"),
+           "n_chars": F.coalesce(F.length("masked"), F.col("doc.n_chars")) if "n_chars" in docs.columns else None}
     return rows.select(*[new.get(c, F.col(f"doc.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])

@@ -30,7 +30,7 @@ def most_common(parts: DataFrame, most: int) -> tuple[int, DataFrame]:
     before = F.coalesce(F.sum("rows").over(Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     last = levels.withColumn("before", before).where(F.col("before") < most).orderBy("n").first()
     if last is None:
-        return 0, parts.limit(0)
+        return 2**62, parts.limit(0)
     return last["n"], parts.where(F.col("n") > last["n"]).unionByName(parts.where(F.col("n") == last["n"]).limit(most - last["before"]))
 
 

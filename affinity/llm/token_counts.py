@@ -16,10 +16,11 @@ from collections import Counter
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affinity.llm.frames import stored
+from affinity.llm.sums import most_common
 
 COMMON_WORDS = 200_000
 """Most words that are sent to every task."""
@@ -73,14 +74,6 @@ def with_pieces(words: DataFrame, tokenizer_file: str) -> DataFrame:
     return words.select("word", "n_docs").mapInArrow(encode, "word binary, n_docs bigint, pieces bigint")
 
 
-def _least_docs_of_common(words: DataFrame, most: int) -> int:
-    """The number of documents from which a word is common, so that at most ``most`` words are."""
-    counts = words.groupBy(F.least("n_docs", F.lit(1_000_000)).alias("n_docs")).agg(F.count("word").alias("n"))
-    as_frequent = F.sum("n").over(Window.orderBy(F.desc("n_docs")))
-    fits = counts.withColumn("as_frequent", as_frequent).where(F.col("as_frequent") <= most)
-    return fits.agg(F.min("n_docs")).first()[0] or 2**62
-
-
 def token_counts(docs: DataFrame, tokenizer_file: str, common_words: int = COMMON_WORDS) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for each row of ``docs`` (doc_id, text).
 
@@ -89,8 +82,8 @@ def token_counts(docs: DataFrame, tokenizer_file: str, common_words: int = COMMO
     tokens.  Rows without doc_id or with a repeated one are counted one by one.
     """
     words = stored(with_pieces(distinct_words(docs), tokenizer_file), "word-pieces")
-    least = _least_docs_of_common(words, common_words)
-    common = words.where(F.col("n_docs") >= least).select("word", "pieces").toPandas()
+    most_docs_of_others, common = most_common(words.withColumnRenamed("n_docs", "n"), common_words)
+    common = common.select("word", "pieces").toPandas()
     common = dict(zip(common["word"].map(bytes), common["pieces"].tolist()))
 
     schema = pa.schema({"row": pa.int64(), "doc_id": pa.int64(), "n_bytes": pa.int64(), "n": pa.int64(),
@@ -127,7 +120,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, common_words: int = COMMO
 
     parts = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         count, "row bigint, doc_id bigint, n_bytes bigint, n bigint, word binary")
-    others = words.where(F.col("n_docs") < least).select("word", "pieces")
+    others = words.where(F.col("n_docs") <= most_docs_of_others).select("word", "pieces")
     return (parts.join(others, "word", "left").groupBy("row")
             .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"),
                  F.sum(F.col("n") * F.coalesce("pieces", F.lit(1))).alias("n_tokens"))
