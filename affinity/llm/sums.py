@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from affinity.llm.text import TextSlice, mix, slices
 
-MOST_COMMON = 1 << 20
+MOST_COMMON = 1 << 19
 
 
 def most_common(parts: DataFrame, most: int) -> tuple[int, DataFrame]:
@@ -44,8 +44,8 @@ def summed(rows: DataFrame, keep: dict[str, str], measures: tuple[str, ...], par
     No column may be called row, part, times, value or total.
     """
     least, common = most_common(parts, most)
-    common = common.select("part", "value").toPandas().sort_values("part")
-    known, values = (np.append(common[name].to_numpy(np.int64), 0) for name in ("part", "value"))
+    common = common.select("part", "value").toArrow().sort_by("part")
+    known, values = (np.append(common[name].to_numpy(), 0) for name in ("part", "value"))
     unknown = len(known) - 1  # place of a part that is not in the table
     own = [*(f"{name} {kind}" for name, kind in keep.items()), *(f"{name} bigint" for name in measures), "total bigint"]
 
