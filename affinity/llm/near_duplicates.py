@@ -15,6 +15,11 @@ never listed per group.  Documents with equal sets are taken together first.
 Then each band key links its documents to their smallest one only; after the
 components of these links are known, the pairs that remain are those of one
 band key, in different components, of which neither was the smallest.
+
+Pages built from one template share band keys without being similar.  Where
+many documents of one key lie in different components, they are not paired by
+that key but by their rarest shingles: of those, two sets at the threshold
+always share one, and pages of one template share hardly any.
 """
 
 from __future__ import annotations
@@ -50,11 +55,17 @@ class Settings:
     sketch_bits: int = 512
     set_bits: int = 1024
     slack: float = 0.2
+    crowd: int = 256
+    """Documents outside a band key's largest component, above which the key is split by rare shingles."""
 
     @property
     def samples(self) -> int:
         return self.bands * self.band_samples
 
+    def least_shingles(self) -> int:
+        """Size from which a set can be linked with a different one; smaller sets are linked with equal ones only."""
+        return -(-self.percent // (100 - self.percent)) if self.percent < 100 else 2**62
+
     def most_different_bits(self) -> int:
         """Sketch bits that differ at most, for a pair to be confirmed on full sets."""
         different = self.samples * (1 - self.percent / 100 + self.slack)
@@ -143,23 +154,38 @@ def _may_be_similar(settings: Settings) -> Column:
             & (apart(0, settings.sketch_bits) <= settings.most_different_bits()))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, settings: Settings) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the threshold."""
-    pairs = stored(pairs, "near-duplicate-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _sets_of(docs: DataFrame, ids: DataFrame, settings: Settings, summary, schema: str) -> DataFrame:
+    """What ``summary`` makes of the shingle sets of the documents ``ids`` and of a few others.
+
+    ``summary`` turns an iterator of (doc_ids, sets) into record batches of ``schema``.
+    """
     wanted = key_filter(ids)
 
-    def sets_of_wanted(batches):
+    def wanted_sets(batches):
         for batch in batches:
             batch = batch.filter(pa.array(wanted.may_hold(batch.column(0).to_numpy().view(np.uint64))))
             for part in slices(batch.column(1)):
                 sets = shingle_sets(part.words(NOT_WHITE), settings.shingle_words)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, len(sets)),
-                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+                yield batch.column(0).slice(part.first, len(sets)), sets
+
+    return (docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
+            .mapInArrow(lambda batches: summary(wanted_sets(batches)), schema))
+
+
+def _listed(sets) -> pa.Array:
+    return pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
 
-    sets = (docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-            .mapInArrow(sets_of_wanted, "doc_id bigint, shingles array<bigint>"))
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, settings: Settings) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the threshold."""
+    pairs = stored(pairs, "near-duplicate-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+    def whole(found):
+        for doc_ids, sets in found:
+            yield pa.RecordBatch.from_arrays([doc_ids, _listed(sets)], names=["doc_id", "shingles"])
+
+    sets = _sets_of(docs, ids, settings, whole, "doc_id bigint, shingles array<bigint>")
     sets = stored(sets.join(ids, "doc_id", "left_semi"), "near-duplicate-sets")
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -175,26 +201,94 @@ def _with_signs(pairs: DataFrame, signs: DataFrame) -> DataFrame:
     return pairs
 
 
-def _remaining_pairs(members: DataFrame, found: DataFrame, signs: DataFrame, settings: Settings) -> DataFrame:
-    """Pairs of one band key that lie in different components and were not compared with its smallest document.
+RARITY_BITS = 20
+"""Shingles are counted in 2 ** RARITY_BITS groups of hashes, so that every task can hold the counts."""
 
-    Each pair has at least one document outside the key's largest component,
-    so a large group of copies is not joined with itself.
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles of a set of which any set at least ``percent`` similar has one among its own rarest.
+
+    Both sets share ``percent`` of this one, so all but that many and one more are enough.  Any order of
+    shingles will do if all sets use the same; here it is their group's count, then their hash.  Shingles
+    whose group was counted once are in no other set and left out.
+    """
+    n = len(shingles)
+    seen = counts[(shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]
+    first = np.lexsort((shingles, seen))[:n + (-percent * n // 100) + 1]
+    return shingles[first[seen[first] > 1]]
+
+
+def rare_shingles(docs: DataFrame, ids: DataFrame, settings: Settings) -> DataFrame:
+    """(key, id): the :func:`rarest` shingles of each document in ``ids``, counted among these documents."""
+
+    def count(found):
+        counts = np.zeros(2**RARITY_BITS, np.int64)
+        for _, sets in found:
+            for shingles in sets:
+                np.add.at(counts, (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["place", "n"])
+
+    table = _sets_of(docs, ids, settings, count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(2**RARITY_BITS, np.int64)
+    counts[table["place"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
+
+    def choose(found):
+        for doc_ids, sets in found:
+            yield pa.RecordBatch.from_arrays([doc_ids, _listed(rarest(s, counts, settings.percent) for s in sets)],
+                                             names=["doc_id", "shingles"])
+
+    chosen = _sets_of(docs, ids, settings, choose, "doc_id bigint, shingles array<bigint>")
+    return chosen.join(ids, "doc_id", "left_semi").select(F.explode("shingles").alias("key"), F.col("doc_id").alias("id"))
+
+
+def _with_parts(members: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``members`` (key, id) with the component of each id, and the keys whose documents lie in several.
+
+    Of these keys, ``main`` is the largest component and ``others`` the number of documents outside it.
     """
     members = (members.join(found.withColumnRenamed("node", "id"), "id", "left")
                .select("key", "id", F.coalesce("component", "id").alias("part")))
-    parts = members.groupBy("key", "part").agg(F.count("id").alias("n"))
-    mixed = (parts.groupBy("key").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("part").alias("n"))
-             .where("n > 1").select("key", "main"))
-    rows = stored(members.join(mixed, "key"), "near-duplicate-members")
-    rows = rows.join(signs.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id")
-    side = lambda x: rows.select(
-        "key", F.col("id").alias(x), F.col("part").alias(f"part_{x}"), (F.col("part") == F.col("main")).alias(f"main_{x}"),
-        F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+    keys = (members.groupBy("key", "part").agg(F.count("id").alias("n")).groupBy("key")
+            .agg(F.max_by("part", F.struct("n", "part")).alias("main"), (F.sum("n") - F.max("n")).alias("others"))
+            .where("others > 0"))
+    return members, keys
+
+
+def _pairs_apart(rows: DataFrame, similar: Column) -> DataFrame:
+    """Pairs of ``rows`` (key, id, part, main, and what ``similar`` reads) of one key and different components.
+
+    Each pair has at least one document outside the key's largest component,
+    so a large group of copies is not joined with itself.
+    """
+    rows = rows.withColumn("main", F.col("part") == F.col("main"))
+    side = lambda x: rows.select("key", *(F.col(c).alias(f"{c}_{x}") for c in rows.columns if c != "key"))
     return (side("a").where("not main_a").join(side("b"), "key")
-            .where((F.col("part_a") != F.col("part_b")) & (F.col("main_b") | (F.col("a") < F.col("b")))
-                   & _may_be_similar(settings))
-            .select("a", "b").distinct())
+            .where((F.col("part_a") != F.col("part_b")) & (F.col("main_b") | (F.col("id_a") < F.col("id_b"))) & similar)
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
+
+
+def _remaining_pairs(members: DataFrame, found: DataFrame, signs: DataFrame, docs: DataFrame, settings: Settings) -> DataFrame:
+    """Pairs that share a band key, lie in different components and may be similar.
+
+    Up to ``settings.crowd`` documents outside the largest component are
+    compared with all of their key.  The documents of more crowded keys are
+    paired by their rarest shingles instead, which loses no link.
+    """
+    members, keys = _with_parts(members, found)
+    rows = stored(members.join(keys, "key"), "near-duplicate-members")
+    near = _pairs_apart(rows.where(F.col("others") <= settings.crowd).drop("others").join(
+        signs.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch"), "id"), _may_be_similar(settings))
+
+    crowded = stored(rows.where(F.col("others") > settings.crowd).select(F.col("id").alias("doc_id")).distinct(),
+                     "near-duplicate-crowds")
+    if crowded.isEmpty():
+        return near
+    rare, keys = _with_parts(stored(rare_shingles(docs, crowded, settings), "near-duplicate-rare"), found)
+    rare = rare.join(keys.drop("others"), "key").join(signs.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")), "id")
+    close = 100 * F.least("n_a", "n_b") >= settings.percent * F.greatest("n_a", "n_b")
+    far = _with_signs(_pairs_apart(rare, close), signs).where(_may_be_similar(settings)).select("a", "b")
+    return near.unionByName(far).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -219,7 +313,8 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
     signs = stored(signed.join(same_set.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
                    .select("doc_id", "n_shingles", "keys", "sketch"), "near-duplicate-signs")
 
-    banded = signs.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
+    banded = signs.where(F.col("n_shingles") >= settings.least_shingles()).select(
+        F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
     shared = (banded.groupBy("key").agg(F.min("id").alias("smallest"), F.max("id").alias("largest"))
               .where("smallest < largest").select("key", "smallest"))
     members = stored(banded.join(shared, "key").where("id != smallest"), "near-duplicate-bands")
@@ -227,7 +322,7 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
     links = _confirmed(_with_signs(nearest, signs).where(_may_be_similar(settings)).select("a", "b"), docs, settings)
     found = connected_components(links)
 
-    more = _confirmed(_remaining_pairs(members.select("key", "id"), found, signs, settings), docs, settings)
+    more = _confirmed(_remaining_pairs(members.select("key", "id"), found, signs, docs, settings), docs, settings)
     found = connected_components(found.toDF("a", "b").unionByName(more))
 
     groups = (same_set.join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
