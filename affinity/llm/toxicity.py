@@ -102,26 +102,25 @@ class SubwordModel:
         return 1 / (1 + np.exp(np.clip(-mean - self.bias, -500, 500)))
 
 
-def telling(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
+def telling(sums: np.ndarray, squares: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How far each subword's mean shares under the two labels are apart beyond :data:`CHANCE`, in standard errors.
 
-    Few texts cannot show so large a difference; the limit is then half of the largest one.
+    ``sums`` has the shares of each subword added up under each label, ``squares`` their squares under both,
+    ``counts`` the texts of each label.  Few texts cannot show so large a difference; the limit is then half of
+    the largest one.
     """
-    sums, squares = np.zeros((2, BUCKETS)), np.zeros(BUCKETS)
-    for (buckets, shares), label in zip(texts, labels):
-        sums[label, buckets] += shares
-        squares[buckets] += shares.astype(float) ** 2
-    counts = np.bincount(labels, minlength=2)
-    variance = squares / len(texts) - (sums.sum(axis=0) / len(texts)) ** 2
+    variance = squares / counts.sum() - (sums.sum(axis=0) / counts.sum()) ** 2
     apart = np.abs(sums[1] / counts[1] - sums[0] / counts[0]) / np.sqrt(np.maximum(variance, 1e-14) * (1 / counts).sum())
     return np.maximum(apart - min(CHANCE, apart.max() / 2), 0)
 
 
-def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int = 4, rounds: int = 10,
-        batch: int = 32, step: float = 0.5) -> SubwordModel:
-    """Learn embeddings of length ``size`` and the layer above them from :func:`bags`, by adaptive gradient steps."""
-    scale = telling(texts, labels)
-    texts = [(buckets[kept], shares[kept] * scale[buckets[kept]]) for buckets, shares in texts for kept in [scale[buckets] > 0]]
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, scale: np.ndarray, size: int = 4,
+        rounds: int = 10, batch: int = 32, step: float = 0.5) -> SubwordModel:
+    """Learn embeddings of length ``size`` and the layer above them by adaptive gradient steps.
+
+    Each text has its :func:`telling` subwords and their shares; ``scale`` is how much each subword tells.
+    """
+    texts = [(buckets, shares * scale[buckets]) for buckets, shares in texts]
     random = np.random.default_rng(3)
     embeddings = random.normal(0, 0.1, (BUCKETS, size))
     layer, bias = random.normal(0, 0.1, (size, 2)), np.zeros(2)
@@ -149,26 +148,56 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: in
     return SubwordModel(scale * (embeddings @ (layer[:, 1] - layer[:, 0])), float(bias[1] - bias[0]))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list, np.ndarray]:
-    """Bags and labels of up to about ``most`` documents of each label, chosen by a hash of their doc_id."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """(text, label) of up to about ``most`` documents of each label, chosen by a hash of their doc_id."""
     labels = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label"))
     counts = dict(labels.groupBy("label").count().collect())
     share = F.when(F.col("label") == 1, F.lit(most / max(counts.get(1, 1), most))).otherwise(
         F.lit(most / max(counts.get(0, 1), most)))
     chosen = stored(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000), "labelled-sample")
+    return stored(docs.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id", "label", F.xxhash64("text"))
+                  .select("text", "label"), "labelled-texts")
+
+
+def learned(sample: DataFrame) -> SubwordModel:
+    """The model of a bounded ``sample`` (text, label), neutral unless both labels occur.
+
+    Tasks add up the shares of all subwords first.  Then only the telling ones of each text are collected, so
+    the driver holds little however long the texts are.
+    """
+    counts = dict(sample.groupBy("label").count().collect())
+    if len(counts) < 2:
+        return SubwordModel(np.zeros(BUCKETS), 0.0)
+
+    def add_up(batches):
+        sums = np.zeros((3, BUCKETS))
+        for batch in batches:
+            labels = batch.column(1).to_numpy()
+            for part in slices(batch.column(0)):
+                for (buckets, shares), label in zip(bags(part), labels[part.first:]):
+                    sums[label, buckets] += shares
+                    sums[2, buckets] += shares ** 2
+        used = np.flatnonzero(sums[2])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, sums[:, used])], names=["bucket", "clean", "toxic", "squares"])
+
+    table = (sample.mapInArrow(add_up, "bucket bigint, clean double, toxic double, squares double").groupBy("bucket")
+             .agg(*[F.sum(name).alias(name) for name in ("clean", "toxic", "squares")]).toArrow())
+    sums = np.zeros((3, BUCKETS))
+    sums[:, table["bucket"].to_numpy()] = [table[name].to_numpy() for name in ("clean", "toxic", "squares")]
+    scale = telling(sums[:2], sums[2], np.array([counts[0], counts[1]]))
 
     def collect_bags(batches):
         for batch in batches:
-            found = [bag for part in slices(batch.column(0)) for bag in bags(part)]
+            found = [(buckets[scale[buckets] > 0], shares[scale[buckets] > 0])
+                     for part in slices(batch.column(0)) for buckets, shares in bags(part)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b.astype(np.int32) for b, _ in found], pa.list_(pa.int32())),
                  pa.array([w.astype(np.float32) for _, w in found], pa.list_(pa.float32())), batch.column(1)],
                 names=["buckets", "shares", "label"])
 
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id").select("text", "label").mapInArrow(
-        collect_bags, "buckets array<int>, shares array<float>, label int").toArrow()
-    return (list(zip([b.values.to_numpy() for b in sample["buckets"]], [w.values.to_numpy() for w in sample["shares"]])),
-            sample["label"].to_numpy().astype(int))
+    found = sample.mapInArrow(collect_bags, "buckets array<int>, shares array<float>, label int").toArrow()
+    texts = [(b.values.to_numpy(), w.values.to_numpy()) for b, w in zip(found["buckets"], found["shares"])]
+    return fit(texts, found["label"].to_numpy().astype(int), scale)
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, most_per_label: int = 2000) -> DataFrame:
@@ -182,8 +211,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, most_per_label: int = 20
     0 and 1, and labels of unknown documents, are ignored; unless both labels
     occur, every score is 0.5.  Rows that repeat a doc_id are scored one by one.
     """
-    texts, known = labelled_sample(docs, labels, most_per_label)
-    model = fit(texts, known) if len(set(known)) == 2 else SubwordModel(np.zeros(BUCKETS), 0.0)
+    model = learned(labelled_sample(docs, labels, most_per_label))
 
     def score(batches):
         for batch in batches:
