@@ -75,6 +75,20 @@ def first_arrivals(lines: DataFrame) -> DataFrame:
     return lines.where("usable").groupBy("entry_id").agg(first.alias("e")).select("entry_id", "e.*")
 
 
+def new_arrivals(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """(delivery_id, and the entry's columns) of each entry not in ``known`` (entry_id), at its first arrival.
+
+    Each delivery has one more row without an entry.  Its ``logged_at`` is the
+    latest of all usable lines, repeated ones included: how far time has come.
+    """
+    usable = lines.where("usable")
+    first = F.min_by(F.struct("delivery_id", *ENTRY_COLUMNS[1:]), F.struct("delivery_id", "line_id"))
+    entries = (usable.groupBy("entry_id").agg(first.alias("e")).join(known, "entry_id", "left_anti")
+               .select("e.delivery_id", "entry_id", *[f"e.{c}" for c in ENTRY_COLUMNS[1:]]))
+    latest = usable.groupBy("delivery_id").agg(F.max("logged_at").alias("logged_at"))
+    return entries.unionByName(latest, allowMissingColumns=True)
+
+
 def unusable_lines(lines: DataFrame) -> DataFrame:
     """(delivery_id, line_id, line) of the lines that give no entry."""
     return lines.where(~F.col("usable")).select("delivery_id", "line_id", "line")

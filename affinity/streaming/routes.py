@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from affinity.functions.timeparts import utc_date
 from affinity.operators import deliveries, logs
@@ -97,38 +98,53 @@ def route_log_incremental_ingest(spark: SparkSession, tables_dir: str, out_dir:
     return ingest_ratings(spark, table_path(tables_dir, "route_log"), folder)
 
 
+COUNTED = "entry_id bigint, day date, n int, stars double, batch bigint, entry_block bigint"
+
+DAY_TOTALS = "day date, n_entries bigint, n_ratings bigint, stars double, batch bigint"
+
+
 def daily_counts(spark: SparkSession, source: str, out_dir: str,
         max_files_per_trigger: int | None = None) -> DataFrame:
     """Per UTC day of event time: distinct entries, rated slots with a user and their mean stars.
 
-    Copies are removed by a stateful de-duplication on entry_id (state kept in
-    the checkpoint, so a restart does not count an entry twice); the day
-    aggregate is kept in state as well and rewritten in full after each
-    batch, so late rows of any age still count.
+    The stream keeps no state.  Each micro-batch writes the entries it is the
+    first to bring to ``<out_dir>/daily_entries`` and their totals per day to
+    ``<out_dir>/daily_totals``; the result adds up the totals of all batches,
+    so late rows of any age count.  Known entries are found in the written
+    table, of which a batch reads only the blocks of ``ENTRY_BLOCK`` entry ids
+    that it touches.  A replayed batch writes its own folders anew.
     """
-    stream = read_log_stream(spark, source, max_files_per_trigger)
-    entries = stream.dropDuplicates(["entry_id"])
+    entries, totals = f"{out_dir}/daily_entries", f"{out_dir}/daily_totals"
     s1 = F.col("user_stars1").isNotNull() & F.col("user_id1").isNotNull()
     s2 = F.col("user_stars2").isNotNull() & F.col("user_id2").isNotNull()
-    per_entry = entries.select(
-        utc_date("logged_at").alias("day"),
-        (s1.cast("int") + s2.cast("int")).alias("n"),
-        (F.when(s1, F.col("user_stars1")).otherwise(0.0) + F.when(s2, F.col("user_stars2")).otherwise(0.0)).alias("s"))
-    by_day = per_entry.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_entries"), F.sum("n").cast("bigint").alias("n_ratings"),
-        F.sum("s").alias("stars"))
-    result_path = f"{out_dir}/daily_counts"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("day", "n_entries", "n_ratings",
-                     F.try_divide(F.col("stars"), F.col("n_ratings")).alias("mean_stars")) \
-            .write.mode("overwrite").parquet(result_path)
-
-    query = (by_day.writeStream.outputMode("complete").foreachBatch(write_batch)
+        counted = logs.distinct_entries(batch).select(
+            "entry_id", utc_date("logged_at").alias("day"), (s1.cast("int") + s2.cast("int")).alias("n"),
+            (F.when(s1, F.col("user_stars1")).otherwise(0.0) + F.when(s2, F.col("user_stars2")).otherwise(0.0)).alias("stars"),
+            F.coalesce(F.floor(F.col("entry_id") / F.lit(ENTRY_BLOCK)).cast("bigint"), F.lit(-1)).alias("entry_block"))
+        if _exists(spark, entries):
+            blocks = [r.entry_block for r in counted.select("entry_block").distinct().collect()]
+            known = (spark.read.schema(COUNTED).parquet(entries)
+                     .where(F.col("entry_block").isin(blocks) & (F.col("batch") != batch_id))
+                     .select(F.col("entry_id").alias("known_id"), F.col("entry_block").alias("known_block")))
+            counted = counted.join(known, F.col("entry_id").eqNullSafe(F.col("known_id"))
+                                   & (F.col("entry_block") == F.col("known_block")), "left_anti")
+        own = f"{entries}/batch={batch_id}"
+        counted.repartition("entry_block").write.mode("overwrite").partitionBy("entry_block").parquet(own)
+        (spark.read.schema("day date, n int, stars double").parquet(own).groupBy("day")
+         .agg(F.count(F.lit(1)).alias("n_entries"), F.sum("n").alias("n_ratings"), F.sum("stars").alias("stars"))
+         .write.mode("overwrite").parquet(f"{totals}/batch={batch_id}"))
+
+    query = (read_log_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint_daily")
              .trigger(availableNow=True).start())
     _run(query)
-    return spark.read.parquet(result_path)
+    if not _exists(spark, totals):
+        return spark.createDataFrame([], "day date, n_entries bigint, n_ratings bigint, mean_stars double")
+    return (spark.read.schema(DAY_TOTALS).parquet(totals).groupBy("day")
+            .agg(F.sum("n_entries").alias("n_entries"), F.sum("n_ratings").alias("n_ratings"), F.sum("stars").alias("stars"))
+            .select("day", "n_entries", "n_ratings", F.try_divide("stars", "n_ratings").alias("mean_stars")))
 
 
 def daily_log_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -137,18 +153,16 @@ def daily_log_counts_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     return daily_counts(spark, table_path(tables_dir, "route_log"), folder)
 
 
-def close_hours(entries: DataFrame, out_dir: str, lateness: str) -> DataFrame:
+def close_hours(entries: DataFrame, out_dir: str) -> DataFrame:
     """Rated slots per hour of event time of a stream of log entries, each hour closed once the watermark passes it.
 
-    The watermark trails the newest event time by ``lateness``.  Rows older
-    than the watermark when they arrive are dropped (the allowance is the
-    trade of completeness for bounded state), copies are removed within the
-    watermark, and a closed hour is appended once and never revised.  Hours
-    still within the allowance at the end of the input stay open.  As in
-    every Spark query with more than one stateful step, a batch judges
-    lateness by the watermark the previous batch ended with.
+    ``entries`` has a watermark on ``logged_at`` and each entry once.  Rows of
+    an hour that the watermark has passed when they arrive are dropped (the
+    allowance is the trade of completeness for bounded state), and a closed
+    hour is appended once and never revised.  Hours still within the allowance
+    at the end of the input stay open.  A micro-batch drops late rows by the
+    watermark that the batch before it closed hours by.
     """
-    entries = entries.withWatermark("logged_at", lateness).dropDuplicatesWithinWatermark(["entry_id"])
     slots = entries.select(
         "logged_at",
         F.inline(F.array(F.struct(F.col("user_id1").alias("u"), F.col("user_stars1").alias("stars")),
@@ -167,25 +181,41 @@ def close_hours(entries: DataFrame, out_dir: str, lateness: str) -> DataFrame:
 
 def hourly_ratings(spark: SparkSession, source: str, out_dir: str, lateness: str = "2 hours",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """:func:`close_hours` over the route log at ``source``."""
-    return close_hours(read_log_stream(spark, source, max_files_per_trigger), out_dir, lateness)
+    """:func:`close_hours` over the route log at ``source``; the watermark trails the newest entry by ``lateness``.
+
+    Copies are removed within the watermark.
+    """
+    entries = read_log_stream(spark, source, max_files_per_trigger).withWatermark("logged_at", lateness)
+    return close_hours(entries.dropDuplicatesWithinWatermark(["entry_id"]), out_dir)
 
 
 def hourly_ratings_by_delivery(spark: SparkSession, delivered: DataFrame, out_dir: str,
                                lateness: str = "7 days") -> DataFrame:
     """:func:`close_hours` over delivered CSV lines, one delivery per micro-batch in the order of their ids.
 
-    The stream reads announcements, a small file for each delivery, and joins
-    them with the lines; so a delivery is one step however many files hold it.
-    A later run on the same ``out_dir`` announces and reads only new deliveries.
+    An entry counts at its first line, however often and with whatever times
+    it is sent again.  New entries are first written to ``<out_dir>/arrived``,
+    where later runs find them.  The stream reads announcements, a small file
+    for each delivery, and joins them with that table; so a delivery is one
+    step however many files hold it.  A later run on the same ``out_dir`` reads
+    and announces only new deliveries.
     """
-    announced = f"{out_dir}/announced"
-    for (delivery,) in delivered.select("delivery_id").distinct().orderBy("delivery_id").toLocalIterator():
-        if not _exists(spark, f"{announced}/{delivery}/_SUCCESS"):
-            spark.range(delivery, delivery + 1, 1, 1).write.mode("overwrite").parquet(f"{announced}/{delivery}")
+    announced, arrived = f"{out_dir}/announced", f"{out_dir}/arrived"
+    new = [delivery for (delivery,) in delivered.select("delivery_id").distinct().orderBy("delivery_id").toLocalIterator()
+           if not _exists(spark, f"{announced}/{delivery}/_SUCCESS")]
+    kept = StructType.fromDDL(f"delivery_id bigint, {LOG_SCHEMA}, run bigint")
+    if new:
+        # A run that stopped before its first announcement is written anew; one that stopped later has all its entries.
+        known = (spark.read.schema(kept).parquet(arrived).where(F.col("run") != new[0]) if _exists(spark, arrived)
+                 else spark.createDataFrame([], kept))
+        stopped = known.where(F.col("delivery_id").isin(new)).select("delivery_id").distinct()
+        lines = deliveries.parse_lines(delivered.where(F.col("delivery_id").isin(new)).join(stopped, "delivery_id", "left_anti"))
+        deliveries.new_arrivals(lines, known.select("entry_id")).write.mode("overwrite").parquet(f"{arrived}/run={new[0]}")
+    for delivery in new:
+        spark.range(delivery, delivery + 1, 1, 1).write.mode("overwrite").parquet(f"{announced}/{delivery}")
     news = spark.readStream.schema("id bigint").option("maxFilesPerTrigger", "1").parquet(f"{announced}/*")
-    lines = deliveries.parse_lines(delivered.join(F.broadcast(news), F.col("delivery_id") == F.col("id")))
-    return close_hours(lines.where("usable").select(*deliveries.ENTRY_COLUMNS), out_dir, lateness)
+    entries = spark.read.schema(kept).parquet(arrived).join(F.broadcast(news), F.col("delivery_id") == F.col("id"))
+    return close_hours(entries.withWatermark("logged_at", lateness), out_dir)
 
 
 def hourly_ratings_watermarked_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -62,3 +62,23 @@ def test_hours_close_delivery_by_delivery(spark, scratch):
     rows = routes.hourly_ratings_by_delivery(spark, spark.createDataFrame(first + later, SCHEMA).repartition(3), out).collect()
     got = {(r.hour.replace(tzinfo=None) - start) // dt.timedelta(hours=1): r.n_ratings for r in rows}
     assert len(rows) == len(got) and got == {0: 2, 700: 1, 720: 1}
+
+
+def test_an_entry_counts_at_its_first_line_only(spark, scratch):
+    start = dt.datetime(2024, 1, 1)
+    unrated = ("", "", "", "")
+
+    def lines(delivery, entries):
+        return [(100 * delivery + i, delivery, _line(entry, start + dt.timedelta(hours=hour), users))
+                for i, (entry, hour, users) in enumerate(entries)]
+
+    # Made-up arrivals: entry 1 is sent again with other hours, in its delivery and long after; the copy in
+    # delivery 2 also moves time on, so entry 3 arrives too late in delivery 4.
+    rated = ("7", "3.0", "8", "1.0")
+    rows = (lines(1, [(1, 5, rated), (1, 6, rated), (2, 7, unrated)]) + lines(2, [(1, 2000, rated)])
+            + lines(3, [(1, 1999, rated), (4, 1990, rated)]) + lines(4, [(3, 8, rated), (5, 3000, unrated)]))
+    out = tempfile.mkdtemp(dir=scratch)
+    for last in (1, 4):
+        log = spark.createDataFrame([r for r in rows if r[1] <= last], SCHEMA)
+        got = routes.hourly_ratings_by_delivery(spark, log, out).collect()
+    assert {(r.hour.replace(tzinfo=None) - start) // dt.timedelta(hours=1): r.n_ratings for r in got} == {5: 2, 1990: 2}

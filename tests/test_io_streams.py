@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -112,6 +113,18 @@ def test_daily_counts_survive_restart(spark, scratch, sf001):
     assert_same_rows(final, climbs.DAILY_LOG_COUNTS_SQL, sf001)
 
 
+def test_daily_counts_know_entries_of_earlier_runs(spark, scratch):
+    # Made-up log: entries 1 and null are sent again in a later file, entry 2 is new and late.
+    src, out = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    day = dt.datetime(2024, 1, 2, 12, tzinfo=dt.timezone.utc)
+    row = lambda entry, at: (entry, at, 5, "a", None, 7, 3.0, None, 1.0)
+    for rows in ([row(1, day), row(None, day)], [row(1, day), row(None, day), row(2, day - dt.timedelta(days=400))], [row(1, day)]):
+        spark.createDataFrame(rows, routes.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        got = routes.daily_counts(spark, src, out).collect()
+    assert sorted((str(r.day), r.n_entries, r.n_ratings, r.mean_stars) for r in got) == [
+        ("2022-11-28", 1, 1, 3.0), ("2024-01-02", 2, 2, 3.0)]
+
+
 def test_hourly_stream_closes_hours(spark, scratch, sf001):
     src = tempfile.mkdtemp(dir=scratch)
     out = tempfile.mkdtemp(dir=scratch)
@@ -124,7 +137,6 @@ def test_hourly_stream_closes_hours(spark, scratch, sf001):
 
 
 def test_hourly_stream_drops_rows_behind_the_watermark(spark, scratch):
-    import datetime as dt
     src = tempfile.mkdtemp(dir=scratch)
     out = tempfile.mkdtemp(dir=scratch)
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
