@@ -49,7 +49,8 @@ def scale_conf(largest_shuffle_bytes: int, total_cores: int,
     partitions that a hot key makes much larger.  Scans are split at the same
     size.  The largest shuffle is read from a previous run's metrics or
     estimated from the input (the member similarity pairs and the route-log
-    slots are the largest here).
+    slots are the largest here).  Factor models get a block for every core, at
+    least Spark's own 10.
     """
     if largest_shuffle_bytes < 0 or total_cores < 1 or target_bytes < 1:
         raise ValueError("need largest_shuffle_bytes >= 0, total_cores >= 1, target_bytes >= 1")
@@ -59,6 +60,7 @@ def scale_conf(largest_shuffle_bytes: int, total_cores: int,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
         "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.affinity.als.blocks": str(max(10, total_cores)),
     }
 
 

@@ -21,6 +21,11 @@ def test_small_shuffles_still_give_every_core_work():
     assert scale_conf(100 * TARGET_PARTITION_BYTES + 1, 1)["spark.sql.shuffle.partitions"] == "101"
 
 
+def test_factor_models_use_every_core():
+    assert scale_conf(0, 4000)["spark.affinity.als.blocks"] == "4000"
+    assert scale_conf(0, 4)["spark.affinity.als.blocks"] == "10"
+
+
 def test_rejects_nonsense():
     with pytest.raises(ValueError):
         scale_conf(1, 0)
