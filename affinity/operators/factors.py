@@ -12,10 +12,12 @@ same estimator serves the plain and the weighted-lambda jobs.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -181,6 +183,39 @@ def limited_to(model: ALSModel, allowed: DataFrame, folder: str) -> ALSModel:
     return ALSModel.load(folder)
 
 
+def fitted_users(ratings: DataFrame, item_factors: DataFrame, reg: float) -> DataFrame:
+    """(user, features) that explain each user's ``ratings`` (user, item, rating) best, the items' factors being given.
+
+    The same equations as one user step of explicit ALS: the squared error plus
+    ``reg`` times the number of ratings times the squared length.  Ratings of
+    items without factors are left out, and users with no others.  Each user
+    depends on their own ratings only.
+    """
+    first = item_factors.select(F.size("features")).first()
+    rank = first[0] if first else 0
+    y = [F.col("features")[i].cast("double") for i in range(rank)]
+    sums = (ratings.join(item_factors, "item").groupBy("user").agg(
+        F.count("item").alias("n"), F.array(*[F.sum(F.col("rating") * a) for a in y]).cast("array<double>").alias("right"),
+        F.array(*[F.sum(a * b) for a in y for b in y]).cast("array<double>").alias("left")))
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                left = np.stack(batch["left"]).reshape(-1, rank, rank) + reg * batch["n"].to_numpy()[:, None, None] * np.eye(rank)
+                solved = np.linalg.solve(left, np.stack(batch["right"])[:, :, None])[:, :, 0]
+                yield pd.DataFrame({"user": batch["user"], "features": list(solved)})
+
+    return sums.mapInPandas(solve, "user int, features array<double>")
+
+
+def with_users(model: ALSModel, users: DataFrame, folder: str) -> ALSModel:
+    """``model`` with ``users`` (user, features) in place of its own, saved in ``folder``, which must be new."""
+    model.save(folder)
+    (users.select(F.col("user").alias("id"), F.col("features").cast("array<float>").alias("features"))
+     .write.mode("overwrite").parquet(f"{folder}/userFactors"))
+    return ALSModel.load(folder)
+
+
 def recommend_unseen(model: ALSModel, users: DataFrame, seen: DataFrame, allowed: DataFrame, n: int) -> DataFrame:
     """Per user the n highest predictions among allowed items they have not seen (ties by smaller item).
 

@@ -24,7 +24,7 @@ another member also holds in train.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from affinity.sources.tables import NUM_CONDITIONS
@@ -170,3 +170,23 @@ def score_new_members(members: DataFrame, profiles: DataFrame, model: DataFrame,
     return sums.join(base, "h").select(
         "eci", F.col("h").cast("int").alias("hcc_id"),
         _denoise(F.col("base_rate") + (F.lit(1.0) - F.col("base_rate")) * s).alias("score"))
+
+
+def reasons(chosen: DataFrame, profiles: DataFrame, weights: DataFrame, k: int) -> DataFrame:
+    """The ``k`` recorded conditions that speak most for each of ``chosen`` (eci, hcc_id, ...), as (..., reason_rank, reason_id, weight).
+
+    ``chosen`` are conditions that the members lack, at most a few for each.
+    The weight of a recorded condition is its share of the similarity-weighted
+    neighbour average, so the weights of all of them add up to that average.
+    Weights are compared to 6 decimals, ties go to the smaller id; weights of 0 are no reasons.
+    """
+    model = F.broadcast(cooccurrence_weights(profiles, weights).withColumnRenamed("k", "reason_id"))
+    held = profiles.where(F.col("inv_norm") > 0).select("eci", "inv_norm", F.explode("train_ids").alias("reason_id"))
+    terms = chosen.join(held, "eci").join(model.withColumnRenamed("h", "hcc_id"), ["reason_id", "hcc_id"])
+    cell = Window.partitionBy("eci", "hcc_id")
+    similarity = F.sum(F.col("dk") - F.col("idf2") * F.col("inv_norm")).over(cell)
+    ranked = F.row_number().over(cell.orderBy(F.round("weight", 6).desc(), "reason_id"))
+    # A positive term comes from another member, so the similarity behind it is not 0.
+    return (terms.withColumn("similarity", similarity).where("w > 0").withColumn("weight", F.col("w") / F.col("similarity"))
+            .withColumn("reason_rank", ranked)
+            .where(F.col("reason_rank") <= k).select(*chosen.columns, "reason_rank", "reason_id", "weight"))

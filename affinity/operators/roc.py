@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from affinity.operators.conditions import condition_ids
 from affinity.sources.tables import NUM_CONDITIONS
 
 THRESHOLDS = 10_000
@@ -143,3 +144,28 @@ def auc_by_band(share: DataFrame, aucs: DataFrame, edges: tuple[float, ...] = PR
                     F.coalesce("n_with_auc", F.lit(0)).alias("n_with_auc"),
                     "mean_auc", "min_auc", "max_auc",
                     F.coalesce("n_below_half", F.lit(0)).alias("n_below_half")))
+
+
+SEPARATION_DECIMALS = 6
+
+
+def separation(cells: DataFrame) -> DataFrame:
+    """(hcc_id, positives, negatives, auc) for each condition 1..254: the untruncated area, from ranks instead of thresholds.
+
+    The area is the share of all pairs of a positive and a negative cell in
+    which the positive one scores higher, equal scores counting half.  Scores
+    are compared to 6 decimals, which also bounds the rows that one condition
+    brings to its task; a null is below every number.  It is null
+    for a condition without positive or without negative cells.
+    """
+    counts = (cells.where("positive or negative").groupBy("hcc_id", F.round("score", SEPARATION_DECIMALS).alias("score"))
+              .agg(F.count_if("positive").alias("p"), F.count_if("negative").alias("n")))
+    lower = Window.partitionBy("hcc_id").orderBy(F.col("score").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("n").over(lower), F.lit(0))
+    won = F.col("p").cast("double") * (below + F.col("n") / 2)
+    sums = (counts.withColumn("won", won).groupBy("hcc_id")
+            .agg(F.sum("p").alias("positives"), F.sum("n").alias("negatives"), F.sum("won").alias("won")))
+    pairs = F.nullif(F.col("positives").cast("double") * F.col("negatives"), F.lit(0.0))
+    return condition_ids(cells.sparkSession).join(sums, "hcc_id", "left").select(
+        "hcc_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("positives", "negatives")],
+        (F.col("won") / pairs).alias("auc"))

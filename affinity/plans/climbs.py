@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from affinity.functions.timeparts import utc_year
-from affinity.operators import deliveries, logs, ratings as R, recommend, route_similarity
+from affinity.operators import deliveries, fair_scores, history, logs, ratings as R, recommend, route_similarity
 from affinity.plans.outputs import run_folder, write_table
 from affinity.sources.csv import read_csv, write_csv
 from affinity.session import checkpoint_dir
@@ -686,3 +686,50 @@ select climb_id, cast(row_number() over (partition by climb_id order by round(si
        similar_id, n_common, sim
 from s qualify rank <= 10
 """
+
+
+# ---------------------------------------------------------------- scores and features for other models
+
+def fair_route_scores_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Route scores corrected for strict and generous raters, and kept near the average while ratings are few.
+
+    Writes the averaged ``pairs`` and the tables of each step of the solution under the run folder.
+    """
+    folder = run_folder(spark, "fair_route_scores_job", out_dir)
+    pairs = write_table(R.mean_per_pair(_ratings(spark, tables_dir)).drop("n"), f"{folder}/pairs")
+    return fair_scores.fair_scores(pairs, folder)
+
+
+def rating_features_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every logged rating with what was known of its route and climber before it, for training without a look ahead.
+
+    Copies of an entry count once.  Ratings of the same instant do not see each
+    other.  Writes the training table, ``features``.
+    """
+    folder = run_folder(spark, "rating_features_job", out_dir)
+    log = _log(spark, tables_dir, ["entry_id", "logged_at", "climb_id", "user_id1", "user_stars1", "user_id2", "user_stars2"])
+    ratings = logs.slot_rows(logs.distinct_entries(log), ["entry_id", "logged_at"]).where("rating is not null and user_id is not null")
+    rows = write_table(history.in_time_blocks(ratings, "logged_at", log.count()), f"{folder}/ratings")
+    one, rating = F.lit(1), F.col("rating")
+    rows = history.with_earlier(rows, ["climb_id"], "logged_at", sums={"climb_n": one, "climb_total": rating})
+    rows = history.with_earlier(rows, ["user_id"], "logged_at", sums={"user_n": one, "user_total": rating})
+    rows = history.with_earlier(rows, ["user_id", "climb_id"], "logged_at",
+                                latest={"own": F.struct("logged_at", "entry_id", "slot", "rating")})
+    number = lambda side: F.coalesce(f"{side}_n", F.lit(0)).cast("bigint").alias(f"{side}_n")
+    mean = lambda side: (F.col(f"{side}_total") / F.col(f"{side}_n")).alias(f"{side}_mean")
+    return write_table(rows.select("entry_id", "slot", "logged_at", "climb_id", "user_id", "rating", number("climb"), mean("climb"),
+                                   number("user"), mean("user"), F.col("own.rating").alias("own_last")), f"{folder}/features")
+
+
+RATING_FEATURES_JOB_SQL = """
+with e as (select distinct on (entry_id) * from route_log order by entry_id),
+r as (select entry_id, 1 as slot, logged_at, climb_id, user_id1 as user_id, user_stars1 as rating from e
+      union all select entry_id, 2, logged_at, climb_id, user_id2, user_stars2 from e),
+k as (select * from r where rating is not null and user_id is not null)
+select *, count(*) over climb as climb_n, avg(rating) over climb as climb_mean, count(*) over climber as user_n,
+       avg(rating) over climber as user_mean, arg_max(rating, (logged_at, entry_id, slot)) over own as own_last
+from k window
+  climb as (partition by climb_id order by logged_at range between unbounded preceding and interval 1 microsecond preceding),
+  climber as (partition by user_id order by logged_at range between unbounded preceding and interval 1 microsecond preceding),
+  own as (partition by user_id, climb_id order by logged_at range between unbounded preceding and interval 1 microsecond preceding)
+"""

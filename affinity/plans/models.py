@@ -17,6 +17,7 @@ from affinity.functions.text import ascii_only, display_title
 from affinity.operators import factors as FX
 from affinity.operators import ratings as R
 from affinity.operators.indexing import dense_id_map
+from affinity.operators.logs import entry_slots, split_userless
 from affinity.operators.recommend import top_n_for_one
 from affinity.plans.climbs import FOCUS_USER, TOP_N
 from affinity.plans.outputs import run_folder, write_table
@@ -160,6 +161,36 @@ def explicit_als_recommend_job(spark: SparkSession, tables_dir: str, out_dir: st
     return written
 
 
+def recommendation_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n: int = TOP_N) -> DataFrame:
+    """Top-n route lists of the climbers with newly logged ratings, fitted to stored route factors without a new training.
+
+    The model is trained on the ratings feed; the log brings the new ratings.
+    Each climber's factors come from all of their ratings, old and new.  Writes
+    ``climb_factors``, ``user_factors`` and ``recommendations``.
+    """
+    folder = run_folder(spark, "recommendation_refresh_job", out_dir)
+    model = _all_ratings_model(spark, tables_dir)
+    climbs = write_table(FX.factor_table(model, "item", "climb_id"), f"{folder}/climb_factors")
+
+    log = read_table(spark, tables_dir, "route_log", ["entry_id", "climb_id", "user_id1", "user_stars1", "user_id2", "user_stars2"])
+    fresh, _ = split_userless(entry_slots(log))
+    both = _rated(spark, tables_dir).unionByName(fresh.select("user_id", "climb_id", "rating"))
+    ratings = FX.als_input(both.join(fresh.select("user_id").distinct(), "user_id", "left_semi"), "user_id", "climb_id", "rating")
+    ratings = write_table(ratings, f"{folder}/ratings")
+    users = write_table(FX.fitted_users(ratings, climbs.withColumnRenamed("climb_id", "item"), EXPLICIT_CHOSEN["reg"]),
+                        f"{folder}/user_factors")
+
+    catalog = read_table(spark, tables_dir, "route_catalog")
+    seen = ratings.select("user", "item").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    recs = FX.recommend_unseen(FX.with_users(model, users, f"{folder}/model"), users.select("user"), seen,
+                               catalog.select(FX.int_id("climb_id").alias("item")), n)
+    titles = catalog.select("climb_id", display_title("climb_name", "climb_grade").alias("title"))
+    out = _back(recs).join(titles, "climb_id").select("user_id", "rank", "climb_id", "prediction", "title")
+    written = write_table(out, f"{folder}/recommendations")
+    seen.unpersist()
+    return written
+
+
 # ---------------------------------------------------------------- implicit ALS on member flags
 
 def _with_ids(flags: DataFrame) -> DataFrame:

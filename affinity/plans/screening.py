@@ -1,15 +1,15 @@
-"""Jobs for case review: conditions that go together, scores of newly arrived members, and worklists."""
+"""Jobs for case review: conditions that go together, scores of newly arrived members, worklists, reasons and risk scores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from affinity.operators import condition_rules, neighborhood, roc
+from affinity.operators import condition_rules, neighborhood, risk, roc
 from affinity.operators.conditions import recorded_ids
 from affinity.plans.members import CELLS_SQL, ROC_SQL, SCORES_SQL, MemberContext
 from affinity.plans.outputs import run_folder, write_table
-from affinity.sources.tables import NUM_CONDITIONS, read_table
+from affinity.sources.tables import NUM_CONDITIONS, condition_columns, read_table
 
 RULE_SUPPORT = 0.005
 """Share of all members a comorbidity rule must cover."""
@@ -19,6 +19,9 @@ RULE_CONFIDENCE = 0.3
 WORKLIST_CONDITIONS = 25
 WORKLIST_MEMBERS = 100
 
+EXPLAINED_CONDITIONS = 5
+REASONS = 3
+
 MERGE_TASKS = 64
 """Tasks that merge the partial lists of one condition before the last one does."""
 
@@ -132,3 +135,57 @@ select s.hcc_id, cast(row_number() over (partition by s.hcc_id order by round(sc
        eci, score, auc, hcc_title as title
 from s join best using (hcc_id) left join condition_labels l on l.hcc_id = s.hcc_id qualify rank <= 100
 """
+
+
+def propensity_reasons_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each member's 5 likeliest unrecorded conditions, with the 3 recorded ones that speak most for each.
+
+    Lets a case reviewer judge a suggestion by what it rests on.  Writes the
+    ``likeliest`` conditions and the ``reasons``.
+    """
+    folder = run_folder(spark, "propensity_reasons_job", out_dir)
+    members = MemberContext(spark, tables_dir, cache=True, hold_out=False)
+    order = Window.partitionBy("eci").orderBy(F.round("score", 6).desc(), "hcc_id")
+    likeliest = (members.scores().where("not is_train and score is not null").select("eci", "hcc_id", "score")
+                 .withColumn("condition_rank", F.row_number().over(order)).where(F.col("condition_rank") <= EXPLAINED_CONDITIONS))
+    likeliest = write_table(likeliest, f"{folder}/likeliest")
+    titles = _titles(spark, tables_dir)
+    found = (neighborhood.reasons(likeliest, members.profiles, members.weights, REASONS)
+             .join(titles, "hcc_id", "left")
+             .join(titles.select(F.col("hcc_id").alias("reason_id"), F.col("title").alias("reason_title")), "reason_id", "left")
+             .select("eci", "condition_rank", "hcc_id", "title", "score", "reason_rank", "reason_id", "reason_title", "weight"))
+    written = write_table(found, f"{folder}/reasons")
+    members.release()
+    return written
+
+
+PROPENSITY_REASONS_JOB_SQL = f"""with {_ALL_TRAIN_SQL},
+top as (select eci, hcc_id, score, cast(row_number() over (partition by eci order by round(score, 6) desc, hcc_id) as integer) as condition_rank
+        from scores where not recorded and score is not null qualify condition_rank <= 5),
+m as (select a.hcc_id as k, b.hcc_id as h, sum(inv_norm) as m from train a join train b using (eci) join norms2 using (eci) group by all),
+why as (select top.*, m.k as reason_id, w.idf * w.idf * m.m * n.inv_norm / den.den as weight
+        from top join train t using (eci) join m on m.k = t.hcc_id and m.h = top.hcc_id
+        join weights w on w.hcc_id = m.k join norms2 n on n.eci = top.eci join den on den.eci = top.eci)
+select eci, condition_rank, why.hcc_id, l.hcc_title as title, score,
+       cast(row_number() over (partition by eci, why.hcc_id order by round(weight, 6) desc, reason_id) as integer) as reason_rank,
+       reason_id, r.hcc_title as reason_title, weight
+from why left join condition_labels l on l.hcc_id = why.hcc_id left join condition_labels r on r.hcc_id = reason_id
+where weight > 0 qualify reason_rank <= 3
+"""
+
+
+def risk_score_audit_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The risk score that each member's conditions explain, and how far the supplied one is off.
+
+    What a condition adds is estimated from all members with a usable score.
+    Writes it as ``condition_weights`` (hcc_id, weight), with the base value of
+    a member without conditions as condition 0.
+    """
+    wide = read_table(spark, tables_dir, "member_conditions", ["eci", "hcc_raf", *condition_columns()])
+    members = wide.select("eci", F.col("hcc_raf").alias("score"), recorded_ids(wide).alias("conditions"))
+    base, weights = risk.fit_weights(members)
+    folder = run_folder(spark, "risk_score_audit_job", out_dir)
+    write_table(spark.createDataFrame(list(enumerate([base, *weights])), "hcc_id int, weight double"), f"{folder}/condition_weights")
+    gap = F.when(risk.finite(F.col("score")), F.col("score") - F.col("expected"))
+    return (members.withColumn("expected", risk.explained(F.col("conditions"), base, weights))
+            .select("eci", F.col("score").alias("hcc_raf"), "expected", gap.alias("gap")))

@@ -6,9 +6,10 @@ import math
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from affinity.operators import condition_rules, neighborhood
+from affinity.operators import condition_rules, neighborhood, risk
 from affinity.operators.neighborhood import member_profiles
 from affinity.operators.similarity import condition_weights, member_norms
 from affinity.plans import screening
@@ -78,6 +79,56 @@ def test_likeliest_members_equal_a_full_sort(spark):
     assert lists._jdf.queryExecution().executedPlan().toString().count("Partial") >= 2
 
 
-@pytest.mark.parametrize("name", ["new_member_scoring_job", "condition_worklist_job"])
+@pytest.mark.parametrize("name", ["new_member_scoring_job", "condition_worklist_job", "propensity_reasons_job"])
 def test_jobs_equal_the_pairwise_formulas(spark, sf001, name):
     assert_same_rows(getattr(screening, name)(spark, sf001), getattr(screening, f"{name.upper()}_SQL"), sf001)
+
+
+def test_reasons_add_up_to_the_neighbours_average(spark):
+    pick = random.Random(9)
+    held = {i: {c for c in range(1, 8) if pick.random() < 0.4} for i in range(40)} | {40: set(), 41: {9}}
+    members = spark.createDataFrame([(i,) for i in held], "eci bigint")
+    cells = spark.createDataFrame([(i, c, False) for i, cs in held.items() for c in cs], "eci bigint, hcc_id int, held_out boolean")
+    weights = condition_weights(cells, len(held))
+    profiles = member_profiles(members, cells, weights, member_norms(members, cells, weights))
+    chosen = spark.createDataFrame([(i, c) for i, cs in held.items() for c in range(1, 10) if c not in cs], "eci bigint, hcc_id int")
+    got = {}
+    for r in neighborhood.reasons(chosen, profiles, weights, 254).collect():
+        got.setdefault((r.eci, r.hcc_id), []).append((r.reason_rank, r.reason_id, r.weight))
+
+    w2 = {c: math.log(len(held) / n) ** 2 for c in range(1, 10) if (n := sum(c in cs for cs in held.values()))}
+    length = lambda cs: math.sqrt(sum(w2[c] for c in cs))
+    for (u, h) in ((i, c) for i, cs in held.items() for c in range(1, 10) if c not in cs):
+        others = [cs for v, cs in held.items() if v != u and cs & held[u]]
+        total = sum(w2[c] / length(held[u]) / length(cs) for cs in others for c in cs & held[u])
+        want = {k: sum(w2[k] / length(held[u]) / length(cs) for cs in others if {k, h} <= cs) / total for k in held[u]} if others else {}
+        want = sorted((-round(x, 6), k) for k, x in want.items() if x > 0)
+        found = sorted(got.get((u, h), []))
+        assert [k for _, k, _ in found] == [k for _, k in want]
+        assert [x for *_, x in found] == pytest.approx([-x for x, _ in want], abs=1e-6)
+
+
+def test_risk_weights_equal_a_dense_solution(spark):
+    """Made-up scores, some of them unusable."""
+    pick = random.Random(10)
+    held = [sorted(c for c in (1, 2, 3, 100, 254) if pick.random() < 0.4) for _ in range(60)]
+    scores = [1.5 + len(h) * 0.3 + pick.random() for h in held]
+    unusable = [([1, 7], None), ([2], math.nan), ([3], math.inf), ([], -math.inf)]
+    members = spark.createDataFrame([*zip(held, scores), *unusable], "conditions array<int>, score double")
+    base, weights = risk.fit_weights(members)
+
+    x = np.array([[1.0, *(c in h for c in range(1, 255))] for h in held])
+    penalty = np.eye(255)[1:]
+    want = np.linalg.lstsq(np.vstack([x, penalty]), np.array([*scores, *[0.0] * 254]), rcond=None)[0]
+    assert [base, *weights] == pytest.approx(want.tolist(), abs=1e-9)
+    assert weights[6] == 0
+    gaps = members.where(risk.finite(members.score)).select(members.score - risk.explained(members.conditions, base, weights))
+    assert sum(g for g, in gaps.collect()) == pytest.approx(0, abs=1e-9)
+
+
+def test_risk_audit_keeps_every_member(spark, scratch):
+    columns = ", ".join(f"hcc{i} int" for i in range(1, 255))
+    rows = [(1, None, 0, 1, *[None] * 253), (2, math.nan, 0, *[0] * 254)]
+    spark.createDataFrame(rows, f"eci bigint, hcc_raf double, hcc_count int, {columns}").write.parquet(f"{scratch}/unscored/member_conditions.parquet")
+    got = screening.risk_score_audit_job(spark, f"{scratch}/unscored").collect()
+    assert sorted((r.eci, r.expected, r.gap) for r in got) == [(1, None, None), (2, None, None)]
