@@ -63,3 +63,6 @@ def test_grid_with_empty_validation_keeps_the_first_point(spark):
     results, best, model = FX.grid_search(rows, rows.limit(0), points, parallelism=2)
     assert [e for _, e in results] == [None, None]
     assert best == 0 and model.rank == 2
+
+def test_every_iteration_lets_go_of_its_shuffle_files():
+    assert FX.estimator(4, 10, 0.1).getCheckpointInterval() == 1
