@@ -18,11 +18,13 @@ from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from affinity.operators import few_items
 from affinity.session import new_run_dir
 
 SEED = 123123
@@ -73,11 +75,24 @@ def estimator(rank: int, max_iter: int, reg: float, implicit: bool = False, alph
     return als
 
 
-def fit(train: DataFrame, rank: int, max_iter: int, reg: float, **kw) -> ALSModel:
-    """Fit ALS on (user, item, rating) rows; the block count comes from the rows' session unless given."""
+def fit(train: DataFrame, rank: int, max_iter: int, reg: float, **kw) -> ALSModel | few_items.FactorTables:
+    """Fit ALS on (user, item, rating) rows; the block count comes from the rows' session unless given.
+
+    Implicit models take ratings above 0.  Where these name few items, they are
+    fitted by :mod:`affinity.operators.few_items`, to the same factors.
+    """
     if kw.get("blocks") is None:
         kw["blocks"] = configured_blocks(train.sparkSession)
-    return estimator(rank, max_iter, reg, **kw).fit(train)
+    if not kw.get("implicit") or not max_iter:
+        return estimator(rank, max_iter, reg, **kw).fit(train)
+    kept = train.select("user", "item", "rating").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not 0 < kept.select("item").distinct().count() * rank**2 <= few_items.MOST_NUMBERS:
+            return estimator(rank, max_iter, reg, **kw).fit(kept)
+        start = estimator(rank, 0, reg, **kw).fit(kept).userFactors
+        return few_items.fit(kept, start, rank, max_iter, reg, kw.get("alpha", 1.0))
+    finally:
+        kept.unpersist()
 
 
 def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
