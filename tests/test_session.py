@@ -64,5 +64,7 @@ def test_grid_with_empty_validation_keeps_the_first_point(spark):
     assert [e for _, e in results] == [None, None]
     assert best == 0 and model.rank == 2
 
-def test_every_iteration_lets_go_of_its_shuffle_files():
+
+def test_every_iteration_lets_go_of_its_shuffle_files(spark):
+    from affinity.operators import factors as FX
     assert FX.estimator(4, 10, 0.1).getCheckpointInterval() == 1
