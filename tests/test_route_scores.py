@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -81,6 +82,7 @@ def test_refreshed_lists_equal_a_full_search(spark, sf001, scratch):
     got = {}
     for r in models.recommendation_refresh_job(spark, sf001, f"{scratch}/refresh").collect():
         got.setdefault(r.user_id, []).append((r.rank, r.climb_id, r.prediction))
+    assert not os.path.exists(f"{scratch}/refresh/model")  # the vectors are stored once, not in a second model
     routes = {r.climb_id: np.array(r.features) for r in spark.read.parquet(f"{scratch}/refresh/climb_factors").collect()}
     users = {r.user: np.array(r.features) for r in spark.read.parquet(f"{scratch}/refresh/user_factors").collect()}
     seen = {(r.user, r.item) for r in spark.read.parquet(f"{scratch}/refresh/ratings").collect()}
