@@ -132,6 +132,18 @@ def test_propensity_never_lists_recorded_conditions(spark, sf001):
     assert ranks.where("m <> n or n > 5").count() == 0
 
 
+def test_propensity_keeps_a_member_in_one_row(spark, scratch):
+    """Made-up flags: member 3 has an unknown condition only, member 4 has recorded all known ones."""
+    rows = [(1, 5, 1.0), (1, 9, 0.0), (2, 7, 1.0), (2, 5, 1.0), (3, 999, 1.0), (4, 5, 1.0), (4, 7, 1.0), (4, 9, 1.0)]
+    out = M.implicit_condition_propensity(spark, _flags_dir(spark, scratch, rows), 2)
+    # The lists are made without a row for each member and condition.
+    assert "Generate" not in out._jdf.queryExecution().optimizedPlan().toString()
+    listed = {(r.eci, r.rank): r.hcc_id for r in out.collect()}
+    assert listed.keys() == {(1, 1), (1, 2), (2, 1), (3, 1), (3, 2)}
+    assert {listed[1, 1], listed[1, 2]} == {7, 9}
+    assert (listed[2, 1], listed[3, 1], listed[3, 2]) == (9, 5, 7)
+
+
 def test_concurrent_grid_equals_sequential_grid(spark, sf001):
     train, validation, _ = M.rating_splits(spark, sf001)
     train = train.persist()
