@@ -119,8 +119,8 @@ def signatures(docs: DataFrame, settings: Settings) -> DataFrame:
     def sign_batches(batches):
         sign = _signer(settings)
         for batch in batches:
-            sizes, digests, keys, sketches = [], [], [], []
             for part in slices(batch.column(1)):
+                sizes, digests, keys, sketches = [], [], [], []
                 for shingles in shingle_sets(part.words(NOT_WHITE), settings.shingle_words):
                     sizes.append(len(shingles))
                     if len(shingles):
@@ -132,10 +132,10 @@ def signatures(docs: DataFrame, settings: Settings) -> DataFrame:
                         digests.append(None)
                         keys.append(None)
                         sketches.append(None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "keys", "sketch"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(part.first, len(sizes)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                     pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "digest", "keys", "sketch"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         sign_batches, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, sketch array<bigint>")
