@@ -112,7 +112,10 @@ def test_separation_counts_pairs(spark):
 def test_factor_scores_need_train_cells(spark):
     rows = [(1, [1, 2], [3]), (2, [1], []), (3, [2], []), (4, [], [1])]
     profiles = spark.createDataFrame(rows, "eci bigint, train_ids array<int>, held_ids array<int>")
-    cells = evaluation.factor_cells(profiles).collect()
+    table = evaluation.factor_cells(profiles)
+    # Members and conditions are multiplied as matrices, not cell by cell in a query expression.
+    assert "zip_with" not in table._jdf.queryExecution().optimizedPlan().toString()
+    cells = table.collect()
     assert len(cells) == 4 * 254 - 4
     assert sum(r.positive for r in cells) == 2 and all(r.positive != r.negative for r in cells)
     scored = [r.hcc_id for r in cells if r.score is not None]
