@@ -205,21 +205,29 @@ RARITY_BITS = 20
 """Shingles are counted in 2 ** RARITY_BITS groups of hashes, so that every task can hold the counts."""
 
 
-def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of a set of which any set at least ``percent`` similar has one among its own rarest.
 
     Both sets share ``percent`` of this one, so all but that many and one more are enough.  Any order of
     shingles will do if all sets use the same; here it is their group's count, then their hash.  Shingles
     whose group was counted once are in no other set and left out.
+
+    The second array tells how many shingles of the set are left from each of these on.  Two sets have no
+    more than that in common if it is the first one they share.
     """
     n = len(shingles)
     seen = counts[(shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]
     first = np.lexsort((shingles, seen))[:n + (-percent * n // 100) + 1]
-    return shingles[first[seen[first] > 1]]
+    places = np.flatnonzero(seen[first] > 1)
+    return shingles[first[places]], n - places
 
 
 def rare_shingles(docs: DataFrame, ids: DataFrame, settings: Settings) -> DataFrame:
-    """(key, id): the :func:`rarest` shingles of each document in ``ids``, counted among these documents."""
+    """(key, id, n, left): the :func:`rarest` shingles of each document in ``ids``, counted among these documents.
+
+    ``n`` is the size of the document's set, ``left`` what it has from this shingle on.  Shingles from which on
+    too little is left for a link with any set of their key are not listed.
+    """
 
     def count(found):
         counts = np.zeros(2**RARITY_BITS, np.int64)
@@ -235,20 +243,29 @@ def rare_shingles(docs: DataFrame, ids: DataFrame, settings: Settings) -> DataFr
 
     def choose(found):
         for doc_ids, sets in found:
-            yield pa.RecordBatch.from_arrays([doc_ids, _listed(rarest(s, counts, settings.percent) for s in sets)],
-                                             names=["doc_id", "shingles"])
-
-    chosen = _sets_of(docs, ids, settings, choose, "doc_id bigint, shingles array<bigint>")
-    return chosen.join(ids, "doc_id", "left_semi").select(F.explode("shingles").alias("key"), F.col("doc_id").alias("id"))
+            chosen = [rarest(s, counts, settings.percent) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, pa.array([len(s) for s in sets], pa.int64()), _listed(s for s, _ in chosen), _listed(left for _, left in chosen)],
+                names=["doc_id", "n", "shingles", "left"])
+
+    chosen = _sets_of(docs, ids, settings, choose, "doc_id bigint, n bigint, shingles array<bigint>, left array<bigint>")
+    rare = (chosen.join(ids, "doc_id", "left_semi")
+            .select(F.col("doc_id").alias("id"), "n", F.explode(F.arrays_zip("shingles", "left")).alias("shingle"))
+            .select(F.col("shingle.shingles").alias("key"), "id", "n", F.col("shingle.left").alias("left")))
+    rare = stored(rare, "near-duplicate-rare")
+    smallest = rare.groupBy("key").agg(F.min("n").alias("smallest"))
+    p = settings.percent
+    return rare.join(smallest, "key").where(
+        (100 + p) * F.col("left") >= p * (F.col("n") + F.greatest("smallest", F.ceil(p * F.col("n") / 100)))).drop("smallest")
 
 
 def _with_parts(members: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``members`` (key, id) with the component of each id, and the keys whose documents lie in several.
+    """``members`` (key, id, ...) with the component of each id as ``part``, and the keys whose documents lie in several.
 
     Of these keys, ``main`` is the largest component and ``others`` the number of documents outside it.
     """
     members = (members.join(found.withColumnRenamed("node", "id"), "id", "left")
-               .select("key", "id", F.coalesce("component", "id").alias("part")))
+               .select(*members.columns, F.coalesce("component", "id").alias("part")))
     keys = (members.groupBy("key", "part").agg(F.count("id").alias("n")).groupBy("key")
             .agg(F.max_by("part", F.struct("n", "part")).alias("main"), (F.sum("n") - F.max("n")).alias("others"))
             .where("others > 0"))
@@ -284,11 +301,10 @@ def _remaining_pairs(members: DataFrame, found: DataFrame, signs: DataFrame, doc
                      "near-duplicate-crowds")
     if crowded.isEmpty():
         return near
-    rare, keys = _with_parts(stored(rare_shingles(docs, crowded, settings), "near-duplicate-rare"), found)
-    rare = rare.join(keys.drop("others"), "key").join(signs.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")), "id")
-    close = 100 * F.least("n_a", "n_b") >= settings.percent * F.greatest("n_a", "n_b")
-    far = _with_signs(_pairs_apart(rare, close), signs).where(_may_be_similar(settings)).select("a", "b")
-    return near.unionByName(far).distinct()
+    rare, keys = _with_parts(rare_shingles(docs, crowded, settings), found)
+    rare = rare.join(keys.drop("others"), "key").join(signs.select(F.col("doc_id").alias("id"), "sketch"), "id")
+    enough = (100 + settings.percent) * F.least("left_a", "left_b") >= settings.percent * (F.col("n_a") + F.col("n_b"))
+    return near.unionByName(_pairs_apart(rare, enough & _may_be_similar(settings))).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -44,3 +44,17 @@ def test_rare_shingles_pair_few_pages_of_a_template(spark):
     rare = near_duplicates.rare_shingles(docs, docs.select("doc_id"), settings)
     assert pairs(bands) > 600 * 20
     assert pairs(rare) < 600 * 5
+
+
+def test_rare_shingles_do_not_pair_variants_that_differ_too_much(spark):
+    pick = random.Random(4)
+    text = [f"t{i}" for i in range(200)]
+    variants = []
+    for i in range(300):
+        changed = set(pick.sample(range(200), 15))
+        variants.append(" ".join(f"v{i}x{j}" if j in changed else word for j, word in enumerate(text)))
+    docs = frame(spark, variants)
+    rare = near_duplicates.rare_shingles(docs, docs.select("doc_id"), Settings(shingle_words=2))
+    # Each has some 30 shingles of its own, so two have too few in common, though every other shingle is in most of them.
+    n = F.col("count")
+    assert (rare.groupBy("key").count().agg(F.coalesce(F.sum(n * (n - 1) / 2), F.lit(0))).first()[0]) < 300
