@@ -37,6 +37,9 @@ class FactorTables:
     rank: int
     userFactors: DataFrame
     itemFactors: DataFrame
+    reg: float | None = None
+    """Regularization of the fit, with ``alpha`` what :func:`predicted` needs."""
+    alpha: float | None = None
 
 
 @dataclass(frozen=True)
@@ -116,13 +119,49 @@ class ItemSums:
                                           names=["item", "n", "right", "left"])
 
 
+def _cell_lists(cells: DataFrame) -> DataFrame:
+    """(user, cells): the items of each user with the sum and number of their ratings."""
+    tasks = cells.sparkSession.sparkContext.defaultParallelism
+    return (cells.groupBy("user", "item").agg(F.sum("rating").alias("total"), F.count("rating").alias("n"))
+            .repartition(tasks, "user").groupBy("user").agg(F.collect_list(F.struct("item", "total", "n")).alias("cells")))
+
+
+def predicted(model: FactorTables, cells: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` (user, item, ...) with the model's ``prediction``, 0 where a side is not in the model.
+
+    ``cells`` are those that the model was fitted to.  A user's factors are solved again from
+    them, next to the user's rows, as they are many times larger than both.
+    """
+    found = model.itemFactors.orderBy("id").toPandas()
+    item_ids, items = found["id"].to_numpy(np.int32), np.stack(found["features"]).astype(float)
+    reg, alpha = model.reg, model.alpha
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            users = solved_users(Histories.of(batch, item_ids, alpha), items, reg).astype(float)
+            asked = batch.column("asked")
+            owners, flat = np.repeat(np.arange(len(batch)), asked.value_lengths().to_numpy(zero_copy_only=False)), asked.flatten()
+            wanted = flat.field("item").to_numpy(zero_copy_only=False)
+            places = np.minimum(np.searchsorted(item_ids, wanted), len(item_ids) - 1)
+            scores = np.zeros(len(flat), np.float32)
+            for i in range(0, len(flat), SLICE_NUMBERS // model_rank):
+                part = slice(i, i + SLICE_NUMBERS // model_rank)
+                scores[part] = np.einsum("ij,ij->i", users[owners[part]], items[places[part]])
+            scores[item_ids[places] != wanted] = 0
+            yield pa.RecordBatch.from_arrays([*(flat.field(c) for c in columns), pa.array(scores.astype(float))], names=[*columns, "prediction"])
+
+    columns, model_rank = rows.columns, model.rank
+    schema = rows.withColumn("prediction", F.lit(0.0)).schema
+    # Rows without a user would all be one user's.
+    asked = rows.where("user is not null").groupBy("user").agg(F.collect_list(F.struct(*columns)).alias("asked"))
+    lists = asked.join(_cell_lists(cells), "user", "left").withColumn("cells", F.coalesce("cells", F.array()))
+    return lists.mapInArrow(score, schema).unionByName(rows.where("user is null").withColumn("prediction", F.lit(0.0)))
+
+
 def fit(cells: DataFrame, start: DataFrame, rank: int, max_iter: int, reg: float, alpha: float) -> FactorTables:
     """The implicit model of ``cells`` (user, item, rating above 0) after ``max_iter`` iterations from the users' ``start`` (id, features)."""
     spark = cells.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    lists = (cells.groupBy("user", "item").agg(F.sum("rating").alias("total"), F.count("rating").alias("n"))
-             .repartition(tasks, "user").groupBy("user").agg(F.collect_list(F.struct("item", "total", "n")).alias("cells"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    lists = _cell_lists(cells).persist(StorageLevel.MEMORY_AND_DISK)
     item_ids = np.array(sorted(row.item for row in cells.select("item").distinct().collect()), np.int32)
 
     def item_step(rows: DataFrame, items: np.ndarray | None) -> np.ndarray:
@@ -159,4 +198,4 @@ def fit(cells: DataFrame, start: DataFrame, rank: int, max_iter: int, reg: float
     users = write_table(lists.mapInArrow(last_users, "id int, features array<float>"), f"{new_run_dir(spark, 'few-item-factors')}/users")
     lists.unpersist()
     table = spark.createDataFrame(list(zip(item_ids.tolist(), items.tolist())), "id int, features array<float>")
-    return FactorTables(rank, users, table)
+    return FactorTables(rank, users, table, reg, alpha)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from affinity.functions.hashing import split_digit, three_way_split
 from affinity.functions.text import ascii_only, display_title
 from affinity.operators import factors as FX
+from affinity.operators import few_items
 from affinity.operators import ratings as R
 from affinity.operators.few_items import FactorTables
 from affinity.operators.indexing import dense_id_map
@@ -233,7 +234,11 @@ def implicit_predictions(model, train_rows: DataFrame, rows: DataFrame) -> DataF
     """
     known_m = train_rows.select("eci").distinct()
     known_h = train_rows.select("hcc_id").distinct()
-    return _scored(model, rows.join(known_m, "eci", "left_semi").join(known_h, "hcc_id", "left_semi"))
+    rows = rows.join(known_m, "eci", "left_semi").join(known_h, "hcc_id", "left_semi")
+    if isinstance(model, FactorTables):
+        rows = rows.withColumns({"user": F.col("dense_id").cast("int"), "item": F.col("hcc_id")})
+        return few_items.predicted(model, positive_flags(train_rows), rows).drop("user", "item")
+    return _scored(model, rows)
 
 
 def _scored(model, rows: DataFrame) -> DataFrame:
