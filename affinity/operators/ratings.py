@@ -17,6 +17,10 @@ OBSERVED_ABOVE = 0.5
 """A cell is observed when its (mean) rating exceeds this value."""
 
 
+PAIR_TASK_ROWS = 500_000
+"""Ratings of one task that compares repeated ratings."""
+
+
 class EmptyRatings(ValueError):
     """Raised when a training input holds no usable rating."""
 
@@ -63,8 +67,15 @@ def observed_counts(ratings: DataFrame) -> DataFrame:
 
 
 def repeated_pairs(ratings: DataFrame) -> DataFrame:
-    """Pairs rated more than once, with how far their ratings disagree."""
-    return (rated(ratings).groupBy("user_id", "climb_id")
+    """Pairs rated more than once, with how far their ratings disagree.
+
+    Most pairs occur once, so adding them up where they are read would fill
+    a task's memory without making the rows fewer.  They are dealt by pair
+    first, to tasks of limited size.
+    """
+    rows = rated(ratings)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // PAIR_TASK_ROWS))
+    return (rows.repartition(tasks, "user_id", "climb_id").groupBy("user_id", "climb_id")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count_distinct("rating").alias("n_distinct"),
                  F.min("rating").alias("min_rating"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from affinity.operators import ratings
 from affinity.plans import climbs, members
 
 
@@ -29,3 +30,11 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     df = members.member_neighbours_top_k(spark, sf001)
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_repeated_pairs_are_dealt_to_tasks_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "PAIR_TASK_ROWS", 10)
+    rows = spark.range(200).selectExpr("id % 90 as user_id", "id % 9 as climb_id", "cast(id as double) as rating")
+    report = ratings.repeated_pairs(rows)
+    assert "hashpartitioning(user_id" in _plan(report) and ", 20), REPARTITION_BY_NUM" in _plan(report)
+    assert {(r.user_id, r.n, r.n_distinct) for r in report.collect()} == {(i, 3 if i < 20 else 2, 3 if i < 20 else 2) for i in range(90)}
