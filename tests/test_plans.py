@@ -32,6 +32,10 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in _plan(df)
 
 
+def test_lists_need_no_row_for_each_rated_route(spark, sf001):
+    assert "LeftAnti" not in _plan(climbs.popularity_top_n_unseen(spark, sf001))
+
+
 def test_repeated_pairs_are_dealt_to_tasks_of_limited_size(spark, monkeypatch):
     monkeypatch.setattr(ratings, "PAIR_TASK_ROWS", 10)
     rows = spark.range(200).selectExpr("id % 90 as user_id", "id % 9 as climb_id", "cast(id as double) as rating")
