@@ -32,6 +32,12 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in _plan(df)
 
 
+def test_members_stay_one_row_until_they_are_scored(spark, sf001):
+    plan = _plan(members.neighborhood_scores(spark, sf001))
+    assert "MapInArrow" in plan and "keys=[eci#" in plan
+    assert not [line for line in plan.splitlines() if "keys=[eci#" in line and "hcc_id#" in line.split("]")[0]]
+
+
 def test_lists_need_no_row_for_each_rated_route(spark, sf001):
     assert "LeftAnti" not in _plan(climbs.popularity_top_n_unseen(spark, sf001))
 
